@@ -12,6 +12,12 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Binds ``value`` to a lambda variable so that ``body`` can use it many times
+    without copying its expression tree."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def finite(c: str | Column) -> Column:
     """The value if it is a finite number, else NULL (NaN and infinities become NULL)."""
     x = col_of(c)
