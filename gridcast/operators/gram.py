@@ -93,15 +93,24 @@ def _gram_partials(rows: DataFrame, groups: list[str], features: list[str]) -> D
     )
 
 
-def min_norm_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, int]:
-    """Minimum-norm solution of the normal equations and the numerical rank."""
-    w, v = np.linalg.eigh(xtx)
-    top = w.max() if w.size else 0.0
-    keep = w > rcond * top if top > 0 else np.zeros_like(w, dtype=bool)
-    inv = np.zeros_like(w)
-    inv[keep] = 1.0 / w[keep]
-    beta = v @ (inv * (v.T @ xty))
-    return beta, int(keep.sum())
+def _make_solver():
+    """Builds the solver as a nested function, so executor-side closures carry
+    it along by value and executors need only numpy."""
+
+    def min_norm_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, int]:
+        """Minimum-norm solution of the normal equations and the numerical rank."""
+        w, v = np.linalg.eigh(xtx)
+        top = w.max() if w.size else 0.0
+        keep = w > rcond * top if top > 0 else np.zeros_like(w, dtype=bool)
+        inv = np.zeros_like(w)
+        inv[keep] = 1.0 / w[keep]
+        beta = v @ (inv * (v.T @ xty))
+        return beta, int(keep.sum())
+
+    return min_norm_solve
+
+
+min_norm_solve = _make_solver()
 
 
 def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFrame:
@@ -120,6 +129,8 @@ def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFra
         ]
     )
 
+    solver = _make_solver()
+
     def run(batches):
         for pdf in batches:
             out = []
@@ -128,7 +139,7 @@ def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFra
                 b = np.asarray(d["xty"], dtype=float)
                 p1 = b.size
                 g = np.asarray(d["xtx"], dtype=float).reshape(p1, p1)
-                beta, rank = min_norm_solve(g, b)
+                beta, rank = solver(g, b)
                 sse = float(d["yty"] - 2.0 * beta @ b + beta @ g @ beta)
                 rec = {k: d[k] for k in groups}
                 rec.update(n=int(d["n"]), coef=beta.tolist(), rank=rank, sse=max(sse, 0.0))
