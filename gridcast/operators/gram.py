@@ -134,8 +134,7 @@ def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFra
     def run(batches):
         for pdf in batches:
             out = []
-            for row in pdf.itertuples(index=False):
-                d = row._asdict()
+            for d in pdf.to_dict("records"):
                 b = np.asarray(d["xty"], dtype=float)
                 p1 = b.size
                 g = np.asarray(d["xtx"], dtype=float).reshape(p1, p1)

@@ -422,3 +422,27 @@ def multivariate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def univariate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 111-column price-only feature table, complete rows only."""
     return TB.univariate_table(spark, data_dir)
+
+
+def seasonal_naive_accuracy(spark: SparkSession, data_dir: str, horizons=(14, 24, 38), tz: str = DEFAULT_TZ) -> DataFrame:
+    """How well the same hour on the latest known day predicts each series h hours ahead.
+
+    For origin t and horizon h the forecast is the price ``(-h mod 24)`` hours
+    before the origin (the target's hour of day on the latest day known at t);
+    accuracy is pooled per series and horizon over every origin of the grid.
+    """
+    panel = read_panel(spark, data_dir)
+    g = G.hourly_grid(panel, KEYS, [PRICE], before=23, after=max(horizons))
+    w = FT.bw(KEYS)
+    items = F.array(
+        *[
+            F.struct(
+                F.lit(h).alias("horizon"),
+                (F.lag(PRICE, (-h) % 24).over(w) if (-h) % 24 else F.col(PRICE)).alias("predicted"),
+                F.lead(PRICE, h).over(w).alias("actual"),
+            )
+            for h in horizons
+        ]
+    )
+    rows = G.own_rows(g.select(*KEYS, "_own", "_blk", "ts", items.alias("_f"))).select(*KEYS, "ts", F.inline("_f"))
+    return E.point_metrics(rows, [*KEYS, "horizon"])

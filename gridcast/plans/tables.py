@@ -134,7 +134,7 @@ def univariate_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, d
     cols.update(FT.sma_trend_columns(PRICE, FT.SHORT_WINDOWS, w))
     cols["current_price"] = F.col(PRICE)
     cols.update(FT.lead_columns(PRICE, FT.HORIZON, w))
-    sel = G.own_rows(g.select("*", *FT.named(cols)))
+    sel = G.own_rows(g.select(*KEYS, "_blk", "_own", "ts", *FT.named(cols)))
     ema = FT.ewma(g, KEYS, PRICE, FT.EWMA_SPANS, G.BLOCK).select(*KEYS, "ts", *[f"trend_ema_{s}h" for s in FT.EWMA_SPANS])
     out = sel.select(*KEYS, "ts", *cols).join(ema, [*KEYS, "ts"])
     ordered = [*KEYS, "ts"] + [c for c in cols if not c.startswith("target_t")] + [f"trend_ema_{s}h" for s in FT.EWMA_SPANS] + [
