@@ -125,15 +125,12 @@ def spine_local_days(
     """Every hourly instant from local midnight of ``start_date`` to local midnight of ``end_date``.
 
     Per area in its own zone; days around clock changes have 23 or 25 rows.
-    Areas whose zone is unknown give no rows. The hours are generated per
+    The caller keeps only areas with a known zone. The hours are generated per
     (area, local day), so a long range is spread across tasks.
     """
     from gridcast.functions.timecols import local_midnight_instant
 
-    valid = areas.filter(F.col(tz).isNotNull()).filter(
-        F.convert_timezone(F.col(tz), F.lit("UTC"), F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")).isNotNull()
-    )
-    days = valid.select(
+    days = areas.filter(F.col(tz).isNotNull()).select(
         F.col(area).alias("area"),
         F.col(tz).alias("_tz"),
         F.explode(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import finite, is_infinite, is_nan_or_null, is_present, safe_corr
-from gridcast.functions.timecols import DEFAULT_TZ, hour_index, local_date, local_wall_clock
+from gridcast.functions.timecols import DEFAULT_TZ, local_date, local_wall_clock
 from gridcast.operators import grid as G
 from gridcast.operators.ranking import top_k
 
@@ -394,7 +394,3 @@ def rank_correlations(features: DataFrame, keys: Sequence[str], target: str, gro
     w = Window.partitionBy(*keys, "grp").orderBy(F.col("corr").desc_nulls_last(), F.col("feature"))
     ranked = long.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= n)
     return ranked.select(*keys, "grp", "rank", "feature", "corr")
-
-
-def hour_of(ts: str) -> Column:
-    return hour_index(ts)
