@@ -153,11 +153,14 @@ def interpolate_linear(g: DataFrame, keys: Sequence[str], cols: Sequence[str], l
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keeps rows whose columns are all present and finite; values unchanged."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_present(c)
-    return df.filter(cond)
+    """Keeps rows whose columns are all present and finite; values unchanged.
+
+    The test is one ``forall`` over an array of the values rather than a long
+    conjunction, which keeps planning fast for tables with hundreds of columns.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in cols])
+    ok = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return df.filter(ok)
 
 
 def clip_labels(df: DataFrame, col: str, lower: float = 0.0) -> DataFrame:
