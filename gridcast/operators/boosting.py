@@ -1,0 +1,128 @@
+"""Boosted-tree forecasters on MLlib: point, quantile, Gaussian and bagged models.
+
+- Point forecasts: one ``GBTRegressor`` (squared error) per horizon, pooled over
+  series. The horizon models are independent MLlib jobs submitted from a small
+  thread pool over one cached, assembled training frame.
+- Quantile and Gaussian forecasts need losses MLlib does not offer, so they are
+  boosted here round by round: each round fits an MLlib ``DecisionTreeRegressor``
+  to the loss gradient and sets the step per leaf with Spark aggregates
+  (``leafCol`` + ``groupBy``). Horizons are pooled into one model with
+  ``horizon`` as an input, which keeps the number of Spark jobs independent of
+  the number of horizons.
+- Bagged forecasts: a random forest with bootstrap resampling and all features
+  per split is exactly an average of trees fitted on resampled rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+VEC = "_features"
+
+
+def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    typed = df.withColumns({c: F.col(c).cast("double") for c in features})
+    return VectorAssembler(inputCols=list(features), outputCol=VEC, handleInvalid="keep").transform(typed)
+
+
+def gbt(params: dict | None = None, label: str = "label") -> GBTRegressor:
+    """Squared-error boosted trees with modest defaults suited to per-horizon fits."""
+    p = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "subsamplingRate": 0.8, "minInstancesPerNode": 4, "seed": 7}
+    p.update(params or {})
+    return GBTRegressor(featuresCol=VEC, labelCol=label, predictionCol="_pred", **p)
+
+
+def fit_per_horizon(
+    train: DataFrame, horizons: Sequence[int], make: Callable[[int], object], label_of: Callable[[int], str], workers: int = 8
+) -> dict[int, object]:
+    """Fits one model per horizon on rows whose label is present; fits run concurrently."""
+
+    def one(h: int):
+        rows = train.filter(F.col(label_of(h)).isNotNull())
+        return h, make(h).fit(rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(horizons)))) as pool:
+        return dict(pool.map(one, horizons))
+
+
+def predict_per_horizon(models: dict[int, object], test: DataFrame, label_of: Callable[[int], str], keep: Sequence[str]) -> DataFrame:
+    """Union of every horizon model's predictions on the test rows with that label present."""
+    parts = []
+    for h, m in sorted(models.items()):
+        rows = test.filter(F.col(label_of(h)).isNotNull())
+        scored = m.transform(rows)
+        parts.append(scored.select(*keep, F.lit(h).alias("horizon"), F.col("_pred").alias("predicted"), F.col(label_of(h)).alias("actual")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def importances(models: dict[int, object], features: Sequence[str]) -> list[tuple[int, str, float]]:
+    """Normalised split-gain importance of each feature per horizon model (a few hundred values per model)."""
+    rows = []
+    for h, m in sorted(models.items()):
+        imp = m.featureImportances.toArray()
+        rows += [(int(h), f, float(v)) for f, v in zip(features, imp)]
+    return rows
+
+
+def leaf_boost(
+    train: DataFrame,
+    score: DataFrame,
+    label: str,
+    rounds: int,
+    depth: int,
+    step: float,
+    init: Column,
+    gradient: Callable[[object, object], object],
+    leaf_value: Callable[[object, object], object],
+    seed: int = 11,
+    checkpoint_every: int = 4,
+) -> tuple[DataFrame, DataFrame]:
+    """Generic leaf-wise boosting of one additive score ``_f``.
+
+    Each round fits a regression tree to ``gradient(label, _f)``, then gives each
+    leaf the value ``leaf_value(label, _f)`` aggregated over its training rows,
+    and adds ``step`` times that value to the score of training and scoring
+    rows. Lineage is cut with ``checkpoint`` every few rounds.
+    """
+    tr = train.withColumn("_f", init)
+    sc = score.withColumn("_f", init)
+    for r in range(rounds):
+        tr = tr.withColumn("_g", gradient(F.col(label), F.col("_f")))
+        tree = DecisionTreeRegressor(featuresCol=VEC, labelCol="_g", maxDepth=depth, minInstancesPerNode=8, seed=seed + r, leafCol="_leaf", predictionCol="_tp")
+        model = tree.fit(tr)
+        ltr = model.transform(tr)
+        values = ltr.groupBy("_leaf").agg(leaf_value(F.col(label), F.col("_f")).alias("_lv"))
+        values = F.broadcast(values)
+        tr = ltr.join(values, "_leaf", "left").withColumn("_f", F.col("_f") + step * F.coalesce(F.col("_lv"), F.lit(0.0))).drop("_leaf", "_tp", "_lv", "_g")
+        lsc = model.transform(sc)
+        sc = lsc.join(values, "_leaf", "left").withColumn("_f", F.col("_f") + step * F.coalesce(F.col("_lv"), F.lit(0.0))).drop("_leaf", "_tp", "_lv")
+        if (r + 1) % checkpoint_every == 0:
+            tr = tr.checkpoint()
+            sc = sc.checkpoint()
+    return tr, sc
+
+
+
+def bagged_trees(train: DataFrame, label: str, n_models: int = 20, depth: int = 5, seed: int = 5) -> RandomForestRegressor:
+    """Bootstrap-resampled trees using every feature at every split: bagging of ``n_models`` trees."""
+    return RandomForestRegressor(
+        featuresCol=VEC,
+        labelCol=label,
+        predictionCol="_pred",
+        numTrees=n_models,
+        maxDepth=depth,
+        bootstrap=True,
+        subsamplingRate=1.0,
+        featureSubsetStrategy="all",
+        minInstancesPerNode=5,
+        seed=seed,
+    )
