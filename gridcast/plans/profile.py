@@ -165,6 +165,11 @@ def kpss_test(spark: SparkSession, data_dir: str, nlags: int = 24) -> DataFrame:
     return D.kpss(_price_sequence(spark, data_dir), KEYS, nlags)
 
 
+def adf_test(spark: SparkSession, data_dir: str, maxlag: int | None = None) -> DataFrame:
+    """Augmented Dickey-Fuller test of present prices with the lag count chosen by AIC."""
+    return D.adf_test(_price_sequence(spark, data_dir), KEYS, maxlag)
+
+
 def ks_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kolmogorov-Smirnov distance of present prices to a fitted normal, with asymptotic p-value."""
     return D.ks_normality(_price_sequence(spark, data_dir), KEYS)
