@@ -245,3 +245,134 @@ def rolling_window_regression(
         return res[[f.name for f in schema.fields]]
 
     return cand.groupBy(*keys, "_ob").applyInPandas(solve_block, schema)
+
+
+def contiguous_fold(pos: Column, n: Column, folds: int) -> Column:
+    """0-based fold of 1-based row ``pos`` out of ``n`` when rows are cut into ``folds`` contiguous
+    parts, the first ``n % folds`` parts one row longer (the usual unshuffled k-fold split)."""
+    i = pos - 1
+    q = F.floor(n / folds)
+    r = n - q * folds
+    big = r * (q + 1)
+    return F.when(i < big, F.floor(i / (q + 1))).otherwise(r + F.floor((i - big) / F.greatest(q, F.lit(1)))).cast("int")
+
+
+def _rfe_solver():
+    """Executor-side numpy steps of recursive feature elimination, built as a closure so executors need only numpy."""
+
+    def standardiser(g: np.ndarray, n: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Means, scales (population deviation, 1 where it vanishes) and the map ``[1, x] -> [1, z]``."""
+        m = g[0, 1:] / n
+        var = np.maximum(np.diag(g)[1:] / n - m * m, 0.0)
+        s = np.sqrt(var)
+        s[s <= 1e-12 * np.maximum(np.abs(m), 1.0)] = 1.0
+        t = np.eye(g.shape[0])
+        t[0, 1:] = -m / s
+        t[np.arange(1, g.shape[0]), np.arange(1, g.shape[0])] = 1.0 / s
+        return m, s, t
+
+    def fit(g: np.ndarray, b: np.ndarray, active: list[int]) -> np.ndarray:
+        """Minimum-norm least squares from a symmetric block of the normal equations."""
+        idx = [0] + [j + 1 for j in active]
+        w, v = np.linalg.eigh(g[np.ix_(idx, idx)])
+        top = w.max() if w.size else 0.0
+        inv = np.where(w > 1e-12 * top, 1.0 / np.where(w > 0, w, 1.0), 0.0) if top > 0 else np.zeros_like(w)
+        return v @ (inv * (v.T @ b[idx]))
+
+    def eliminate(g: np.ndarray, b: np.ndarray, p: int):
+        """Fits for every size p..1, dropping the smallest |coefficient| each step.
+        Yields (active features, coefficients) and finally the removal order."""
+        active = list(range(p))
+        order = []
+        fits = []
+        while active:
+            beta = fit(g, b, active)
+            fits.append((list(active), beta))
+            drop = int(np.argmin(np.abs(beta[1:])))
+            order.append(active.pop(drop))
+        return fits, order
+
+    def sse(g: np.ndarray, b: np.ndarray, yty: float, active: list[int], beta: np.ndarray) -> float:
+        idx = [0] + [j + 1 for j in active]
+        gs, bs = g[np.ix_(idx, idx)], b[idx]
+        return float(yty - 2.0 * beta @ bs + beta @ gs @ beta)
+
+    def run(parts: list[dict], p: int) -> dict:
+        p1 = p + 1
+        mats = [(np.asarray(d["xtx"], float).reshape(p1, p1), np.asarray(d["xty"], float), float(d["yty"]), float(d["n"])) for d in parts]
+        g = sum(m[0] for m in mats)
+        b = sum(m[1] for m in mats)
+        yty = sum(m[2] for m in mats)
+        n = sum(m[3] for m in mats)
+        mean, scale, t = standardiser(g, n)
+        z = [(t.T @ gm @ t, t.T @ bm, ym, nm) for gm, bm, ym, nm in mats]
+        gz, bz = t.T @ g @ t, t.T @ b
+        cv = np.zeros(p)
+        used = 0
+        for k, (gk, bk, yk, nk) in enumerate(z):
+            if nk <= 0 or len(z) < 2:
+                continue
+            fits, _ = eliminate(gz - gk, bz - bk, p)
+            for active, beta in fits:
+                cv[len(active) - 1] += sse(gk, bk, yk, active, beta) / nk
+            used += 1
+        cv = cv / max(used, 1)
+        size = int(np.argmin(cv)) + 1 if used else p
+        fits, order = eliminate(gz, bz, p)
+        active, beta_z = next((a, bb) for a, bb in fits if len(a) == size)
+        coef = np.zeros(p1)
+        for j, c in zip(active, beta_z[1:]):
+            coef[j + 1] = c / scale[j]
+        coef[0] = beta_z[0] - float(np.sum(coef[1:] * mean))
+        return {"n": int(n), "n_selected": size, "coef": coef.tolist(), "elimination": [int(j) for j in order], "cv_mse": cv.tolist() if used else None}
+
+    return run
+
+
+def rfe_fit(train: DataFrame, keys: Sequence[str], features: Sequence[str], fold: str = "fold") -> DataFrame:
+    """Linear regression with recursive feature elimination chosen by k-fold validation, per (keys, horizon).
+
+    Inputs are standardised with the training rows' mean and population
+    deviation. Inside each fold the elimination refits on the other folds and
+    drops the smallest standardised coefficient one at a time; each feature
+    count is scored by the mean squared error on the held-out fold, averaged
+    over folds, and the count with the lowest error (the smaller on ties) is
+    refitted on all training rows. Only one Gram matrix per (keys, horizon,
+    fold) is computed from the rows; every fit along the way solves a block of
+    those small matrices on an executor.
+
+    Output per (keys, horizon): ``n``, ``n_selected``, ``coef`` (intercept
+    first, on the raw inputs, zero for dropped inputs), ``elimination`` (input
+    indices in the order removed on all training rows) and ``cv_mse`` (mean
+    validation error by feature count, index 0 for one feature).
+    """
+    keys, features = list(keys), list(features)
+    groups = [*keys, "horizon"]
+    stats = gram.gram_stats(train, [*groups, fold], features, "label")
+    packed = stats.groupBy(*groups).agg(F.collect_list(F.struct(F.col(fold).alias("fold"), "n", "xtx", "xty", "yty")).alias("_parts"))
+    # Each group costs hundreds of small solves, so groups are spread over all
+    # task slots instead of being coalesced into a few partitions.
+    packed = packed.repartition(train.sparkSession.sparkContext.defaultParallelism, *groups)
+    key_fields = [f for f in stats.schema.fields if f.name in groups]
+    schema = T.StructType(
+        key_fields
+        + [
+            T.StructField("n", T.LongType()),
+            T.StructField("n_selected", T.IntegerType()),
+            T.StructField("coef", T.ArrayType(T.DoubleType())),
+            T.StructField("elimination", T.ArrayType(T.IntegerType())),
+            T.StructField("cv_mse", T.ArrayType(T.DoubleType())),
+        ]
+    )
+    run = _rfe_solver()
+    p = len(features)
+
+    def apply(batches):
+        for pdf in batches:
+            rows = []
+            for d in pdf.to_dict("records"):
+                parts = sorted((x if isinstance(x, dict) else x.asDict() for x in d["_parts"]), key=lambda x: x["fold"])
+                rows.append({**{c: d[c] for c in groups}, **run(parts, p)})
+            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+
+    return packed.mapInPandas(apply, schema)

@@ -72,6 +72,66 @@ def top_features(spark: SparkSession, data_dir: str, n: int = 20, tz: str = DEFA
     return E.top_importances(coefficient_importance(spark, data_dir, tz), [*KEYS, "horizon"], n)
 
 
+RFE_HORIZONS = (14, 24, 38)
+RFE_INPUTS = [
+    "hour_sin", "hour_cos", "day_of_week_sin", "day_of_week_cos", "month_sin", "month_cos",
+    "is_weekend", "is_holiday", "is_morning", "is_evening",
+] + [f"{PRICE}_lag_{k}h" for k in range(1, 169)]
+
+
+def rfe_fit(spark: SparkSession, data_dir: str, horizons=RFE_HORIZONS, folds: int = 5, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
+    """(long feature rows with ``split``, elimination fits per series and horizon).
+
+    Training rows are the complete multivariate rows before the cut, numbered in
+    time order per series and cut into ``folds`` contiguous validation folds.
+    """
+    t = TB.with_split(TB.multivariate_table(spark, data_dir, tz), read_panel(spark, data_dir))
+    t = t.select(*KEYS, "ts", "split", *[F.col(c).cast("double").alias(c) for c in RFE_INPUTS], *[f"target_t{h}" for h in horizons])
+    train_pos = E.row_positions(t.filter(F.col("split") == "train"), KEYS)
+    t = t.join(train_pos, [*KEYS, "ts"], "left").withColumn("fold", L.contiguous_fold(F.col("pos"), F.col("n"), folds))
+    long = L.long_by_horizon(t.drop("pos", "n"), KEYS, list(horizons))
+    ok = L.complete([*RFE_INPUTS, "label"])
+    fits = L.rfe_fit(long.filter((F.col("split") == "train") & ok), KEYS, RFE_INPUTS)
+    return long.filter(ok), fits
+
+
+def rfe_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Direct linear forecasts 14, 24 and 38 hours ahead on the standardised calendar columns and price
+    lags 1..168 kept by recursive elimination with 5-fold validation; train and test rows."""
+    long, fits = rfe_fit(spark, data_dir, tz=tz)
+    groups = [*KEYS, "horizon"]
+    pred = long.join(fits.select(*groups, "coef", "n_selected"), groups).withColumn("predicted", gram.predict("coef", RFE_INPUTS))
+    return pred.select(
+        *KEYS,
+        F.col("ts").alias("origin"),
+        (F.col("ts") + F.make_dt_interval(hours=F.col("horizon"))).alias("target_ts"),
+        F.col("horizon").cast("int").alias("horizon"),
+        "predicted",
+        F.col("label").alias("actual"),
+        "split",
+        "n_selected",
+    )
+
+
+def rfe_feature_ranking(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each input's removal step in the elimination on all training rows (1 = removed first) and its
+    rank: 1 for the kept inputs, then 2 for the last one removed, 3 for the one before, and so on."""
+    _, fits = rfe_fit(spark, data_dir, tz=tz)
+    names = F.array(*[F.lit(n) for n in RFE_INPUTS])
+    p = len(RFE_INPUTS)
+    x = fits.select(*KEYS, "horizon", "n_selected", F.posexplode("elimination").alias("_i", "_f"))
+    step = F.col("_i") + 1
+    removed = step <= F.lit(p) - F.col("n_selected")
+    return x.select(
+        *KEYS,
+        F.col("horizon").cast("int").alias("horizon"),
+        F.element_at(names, F.col("_f") + 1).alias("feature"),
+        step.cast("int").alias("removal_step"),
+        F.when(removed, F.lit(p) - F.col("n_selected") - step + 2).otherwise(F.lit(1)).cast("int").alias("rank"),
+        (~removed).alias("selected"),
+    )
+
+
 def point_metrics(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Accuracy of the calendar regression per series and horizon."""
     return E.point_metrics(calendar_regression(spark, data_dir, tz), [*KEYS, "horizon"])
