@@ -32,8 +32,13 @@ def assemble(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def gbt(params: dict | None = None, label: str = "label") -> GBTRegressor:
-    """Squared-error boosted trees with modest defaults suited to per-horizon fits."""
-    p = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.2, "subsamplingRate": 0.8, "minInstancesPerNode": 4, "seed": 7}
+    """Squared-error boosted trees with defaults suited to per-horizon fits on a few thousand rows.
+
+    Shallow trees, a small step, a minimum of 30 rows per leaf and a square-root
+    share of the inputs per split keep a few hundred correlated lag columns from
+    being fitted to noise.
+    """
+    p = {"maxIter": 30, "maxDepth": 2, "stepSize": 0.1, "subsamplingRate": 0.8, "minInstancesPerNode": 30, "featureSubsetStrategy": "sqrt", "seed": 7}
     p.update(params or {})
     return GBTRegressor(featuresCol=VEC, labelCol=label, predictionCol="_pred", **p)
 

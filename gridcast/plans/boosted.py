@@ -31,14 +31,24 @@ def _label(h: int) -> str:
     return f"target_t{h}"
 
 
+def split_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The multivariate feature table with ``split``, written once to the shared checkpoint folder.
+
+    Every model fit reads these rows instead of recomputing the feature
+    windows. Filters over hundreds of columns are applied on top of the stored
+    rows, where the plan no longer carries the window aliases (inferring
+    constraints through them grows exponentially with the column count).
+    """
+    t = TB.with_split(TB.multivariate_table(spark, data_dir, tz, drop_incomplete=False), read_panel(spark, data_dir))
+    return t.checkpoint()
+
+
 def feature_frame(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, features: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Complete multivariate feature rows with ``split``, assembled into a vector; and the feature names."""
-    t = TB.with_split(TB.multivariate_table(spark, data_dir, tz, drop_incomplete=False), read_panel(spark, data_dir))
+    t = split_table(spark, data_dir, tz)
     feats = features or TB.feature_columns(t)
     rows = CL.drop_incomplete(t, feats)
-    # Materialised once to the shared checkpoint folder: every model fit reads
-    # these rows instead of recomputing the feature windows.
-    return B.assemble(rows, feats).checkpoint(), feats
+    return B.assemble(rows, feats).persist(), feats
 
 
 def _has_rows(df: DataFrame) -> bool:
@@ -133,11 +143,11 @@ def feature_set_ablation(spark: SparkSession, data_dir: str, horizons=HORIZONS,
 
 def _long_frames(spark: SparkSession, data_dir: str, tz: str, horizons=HORIZONS):
     """Train and test frames in long form (one row per origin and horizon) with ``horizon`` among the inputs."""
-    t = TB.with_split(TB.multivariate_table(spark, data_dir, tz, drop_incomplete=False), read_panel(spark, data_dir))
+    t = split_table(spark, data_dir, tz)
     feats = TB.feature_columns(t)
     rows = CL.drop_incomplete(t, feats)
     long = L.long_by_horizon(rows, KEYS, horizons)
-    long = B.assemble(long, [*feats, "horizon"]).checkpoint()
+    long = B.assemble(long, [*feats, "horizon"]).select(*KEYS, "ts", "split", "horizon", "label", B.VEC).checkpoint()
     train = long.filter((F.col("split") == "train") & F.col("label").isNotNull())
     test = long.filter((F.col("split") == "test") & F.col("label").isNotNull())
     return train, test, feats
@@ -175,14 +185,14 @@ def quantile_forecast(
             leaf_value=lambda y, f: F.percentile_approx(y - f, q, 10000),
             seed=int(q * 1000),
         )
-        return scored.select(*KEYS, "ts", "horizon", "label", F.col("_f").alias(f"_q{q}"))
+        return scored.select(*KEYS, "ts", "horizon", "label", F.col("_f").alias(f"_q{int(round(q * 1000))}"))
 
     with ThreadPoolExecutor(max_workers=len(quantiles)) as pool:
         results = list(pool.map(run, quantiles))
     out = results[0]
     for q, r in zip(quantiles[1:], results[1:]):
         out = out.join(r, [*KEYS, "ts", "horizon", "label"])
-    ordered = F.array_sort(F.array(*[F.col(f"_q{q}") for q in quantiles]))
+    ordered = F.array_sort(F.array(*[F.col(f"_q{int(round(q * 1000))}") for q in quantiles]))
     out = out.withColumn("_qs", ordered)
     median = names[len(names) // 2]
     cols = {n: F.element_at("_qs", i + 1) for i, n in enumerate(names)}

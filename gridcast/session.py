@@ -49,7 +49,6 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     made = tempfile.mkdtemp(prefix="gridcast-work-")
-    spark.conf.set("spark.checkpoint.dir", made)
     sc.setCheckpointDir(made)
     return sc.getCheckpointDir() or made
 
