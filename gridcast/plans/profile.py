@@ -170,6 +170,16 @@ def adf_test(spark: SparkSession, data_dir: str, maxlag: int | None = None) -> D
     return D.adf_test(_price_sequence(spark, data_dir), KEYS, maxlag)
 
 
+def spline_response(spark: SparkSession, data_dir: str, knots: int = 10, grid: int = 50) -> DataFrame:
+    """Penalised spline curve of price on each driver per series, with a 95% band, R-squared and effective
+    degrees of freedom; one row per series, driver and grid point."""
+    from gridcast.operators import splines as SP
+
+    panel = read_panel(spark, data_dir)
+    long = panel.select(*KEYS, F.col(PRICE).alias("price"), F.inline(F.array(*[F.struct(F.lit(d).alias("driver"), F.col(d).alias("value")) for d in DRIVERS])))
+    return SP.spline_response(long, [*KEYS, "driver"], "value", "price", knots=knots, grid=grid)
+
+
 def ks_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kolmogorov-Smirnov distance of present prices to a fitted normal, with asymptotic p-value."""
     return D.ks_normality(_price_sequence(spark, data_dir), KEYS)
