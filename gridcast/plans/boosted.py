@@ -158,7 +158,7 @@ def quantile_forecast(
 ) -> DataFrame:
     """Boosted pinball-loss forecasts at the 5th, 50th and 95th percentiles.
 
-    Each quantile starts from its train quantile; every round fits a tree to the
+    Each quantile starts from the pooled train quantile; every round fits a tree to the
     pinball gradient ``q - 1[y < f]`` and moves each leaf by the q-quantile of its
     residuals. Crossing quantiles are sorted; ``predicted`` is the median.
     """
@@ -172,6 +172,8 @@ def quantile_forecast(
     test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
 
     def run(q: float):
+        # All series start from the pooled training quantile, which holds up better than
+        # per-series starts when a short series' test period shifts away from its training level.
         start = train.agg(F.percentile_approx("label", q, 10000)).first()[0]
         _, scored = B.leaf_boost(
             train,
@@ -205,6 +207,7 @@ def gaussian_forecast(
 ) -> DataFrame:
     """Boosted Gaussian forecasts: a mean and a log standard deviation fitted jointly by the likelihood.
 
+    Mean and log scale start from each series' training mean and deviation.
     Each round fits one tree to the mean gradient ``y - mu`` and one to the
     log-scale gradient ``z^2 - 1`` (``z = (y - mu)/sigma``); a leaf moves the mean
     by the mean residual and the log scale by ``log(mean z^2)/2``, the
@@ -219,12 +222,10 @@ def gaussian_forecast(
     if not _has_rows(train):
         return spark.createDataFrame([], schema)
     test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
-    st = train.agg(F.avg("label").alias("m"), F.stddev_pop("label").alias("s")).first()
-    mu0, s0 = float(st["m"]), max(float(st["s"] or 1.0), 1e-6)
-    import math
-
-    tr = train.withColumns({"_mu": F.lit(mu0), "_ls": F.lit(math.log(s0))})
-    sc = test.withColumns({"_mu": F.lit(mu0), "_ls": F.lit(math.log(s0))})
+    # Each series starts from the normal fitted to its own training labels.
+    start = train.groupBy(*KEYS).agg(F.avg("label").alias("_mu"), F.log(F.greatest(F.coalesce(F.stddev_pop("label"), F.lit(1.0)), F.lit(1e-6))).alias("_ls"))
+    tr = train.join(start, KEYS)
+    sc = test.join(start, KEYS)
     z = (F.col("label") - F.col("_mu")) / F.exp(F.col("_ls"))
     for r in range(rounds):
         tr = tr.withColumns({"_gm": F.col("label") - F.col("_mu"), "_gs": z * z - 1.0})
