@@ -1,0 +1,134 @@
+"""Exact interventional Shapley values of additive tree ensembles, computed with Spark aggregates.
+
+A tree's output is a sum over leaves of ``value * prod_j 1[x_j in I_j]``, where
+``I_j`` is the interval that the leaf's path allows for feature ``j``. With a
+background set ``B``, the value of a coalition ``S`` for one leaf is
+
+    prod_{j in S} 1[x_j in I_j] * P_B(b_j in I_j for every path feature j not in S)
+
+so a leaf only involves the few features on its path (at most the tree depth),
+and its Shapley values follow from all subsets of those features. The
+background probabilities for every subset are one grouped aggregate over the
+background rows; the per-row values are plain column arithmetic. Permutation
+sampling estimates the same quantity, so this is exact where sampling is not.
+
+The values of each row add up to its prediction minus the mean prediction of
+its background group.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Leaf = tuple[float, dict[int, tuple[float, float]]]
+
+
+def tree_leaves(model) -> list[Leaf]:
+    """Each leaf's value and, per feature on its path, the interval ``(lo, hi]`` of rows reaching it."""
+    leaves: list[Leaf] = []
+
+    def walk(node, box):
+        if node.getClass().getSimpleName() == "LeafNode":
+            leaves.append((float(node.prediction()), dict(box)))
+            return
+        split = node.split()
+        j, t = int(split.featureIndex()), float(split.threshold())
+        lo, hi = box.get(j, (-math.inf, math.inf))
+        walk(node.leftChild(), {**box, j: (lo, min(hi, t))})
+        walk(node.rightChild(), {**box, j: (max(lo, t), hi)})
+
+    walk(model._java_obj.rootNode(), {})
+    return leaves
+
+
+def _inside(x: Column, lo: float, hi: float) -> Column:
+    cond = F.lit(True)
+    if lo > -math.inf:
+        cond = cond & (x > F.lit(lo))
+    if hi < math.inf:
+        cond = cond & (x <= F.lit(hi))
+    return cond.cast("double")
+
+
+def _weight(t: int, k: int) -> float:
+    return math.factorial(t) * math.factorial(k - t - 1) / math.factorial(k)
+
+
+def shapley_values(
+    rows: DataFrame, vec: str, keys: Sequence[str], trees: Sequence[tuple[float, object]]
+) -> tuple[DataFrame, list[int]]:
+    """Per-row Shapley values of ``sum(weight * tree(x))`` against the rows of the same ``keys`` group.
+
+    ``trees`` holds ``(weight, DecisionTreeRegressionModel)`` pairs. Returns the
+    rows with one column ``_phi_<j>`` per feature index used by any tree, a
+    column ``_fx`` (the ensemble output) and ``_fmean`` (its mean over the
+    group), and the list of used indices.
+    """
+    x = F.col("_x")
+    leaves = [(w, leaf) for w, m in trees for leaf in tree_leaves(m)]
+    # Background probability of every non-empty subset of each leaf's path conditions.
+    prob_cols = {}
+    for li, (w, (v, box)) in enumerate(leaves):
+        feats = sorted(box)
+        for size in range(1, len(feats) + 1):
+            for sub in combinations(feats, size):
+                term = F.lit(1.0)
+                for j in sub:
+                    term = term * _inside(x[j], *box[j])
+                prob_cols[(li, sub)] = (f"_p{li}_{'_'.join(map(str, sub))}", term)
+    with_x = rows.withColumn("_x", vector_to_array(F.col(vec)))
+    fx = F.lit(0.0)
+    for w, (v, box) in leaves:
+        ind = F.lit(1.0)
+        for j, (lo, hi) in box.items():
+            ind = ind * _inside(x[j], lo, hi)
+        fx = fx + F.lit(w * v) * ind
+    with_x = with_x.withColumn("_fx", fx)
+    # One partial-then-final aggregate per group; the result has one row per group.
+    probs = with_x.groupBy(*keys).agg(F.avg("_fx").alias("_fmean"), *[F.avg(t).alias(n) for n, t in prob_cols.values()])
+    joined = with_x.join(probs, list(keys))
+
+    def p(li: int, sub) -> Column:
+        if not sub:
+            return F.lit(1.0)
+        return F.col(prob_cols[(li, tuple(sorted(sub)))][0])
+
+    phi: dict[int, Column] = {}
+    for li, (w, (v, box)) in enumerate(leaves):
+        feats = sorted(box)
+        k = len(feats)
+        for j in feats:
+            others = [f for f in feats if f != j]
+            contrib = F.lit(0.0)
+            for size in range(len(others) + 1):
+                for sub in combinations(others, size):
+                    inx = F.lit(1.0)
+                    for s in sub:
+                        inx = inx * _inside(x[s], *box[s])
+                    rest_without = [f for f in feats if f not in sub and f != j]
+                    rest_with_j = [f for f in feats if f not in sub]
+                    gain = _inside(x[j], *box[j]) * p(li, rest_without) - p(li, rest_with_j)
+                    contrib = contrib + F.lit(_weight(size, k)) * inx * gain
+            phi[j] = phi.get(j, F.lit(0.0)) + F.lit(w * v) * contrib
+    used = sorted(phi)
+    out = joined.select(*rows.columns, "_fx", "_fmean", *[phi[j].alias(f"_phi_{j}") for j in used])
+    return out, used
+
+
+def mean_abs_importance(values: DataFrame, keys: Sequence[str], used: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Mean absolute Shapley value per group and feature; features no tree uses get zero.
+
+    Only the aggregated rows (one per group) are turned into one row per feature.
+    """
+    agg = values.groupBy(*keys).agg(*[F.avg(F.abs(F.col(f"_phi_{j}"))).alias(f"_m{j}") for j in used])
+    used_set = set(used)
+    entries = F.array(
+        *[F.struct(F.lit(n).alias("feature"), (F.col(f"_m{j}") if j in used_set else F.lit(0.0)).alias("importance")) for j, n in enumerate(names)]
+    )
+    return agg.select(*keys, F.inline(entries))

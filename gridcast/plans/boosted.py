@@ -202,31 +202,21 @@ def quantile_forecast(
     return _forecast_rows(out).join(out.select(*KEYS, F.col("ts").alias("origin"), "horizon", *names), [*KEYS, "origin", "horizon"])
 
 
-def gaussian_forecast(
-    spark: SparkSession, data_dir: str, rounds: int = 10, depth: int = 3, step: float = 0.3, tz: str = DEFAULT_TZ
-) -> DataFrame:
-    """Boosted Gaussian forecasts: a mean and a log standard deviation fitted jointly by the likelihood.
+def _gaussian_boost(train: DataFrame, test: DataFrame, rounds: int, depth: int, step: float) -> tuple[DataFrame, list]:
+    """Fits the Gaussian model on ``train`` and scores ``test``; also returns the mean-model trees.
 
-    Mean and log scale start from each series' training mean and deviation.
-    Each round fits one tree to the mean gradient ``y - mu`` and one to the
-    log-scale gradient ``z^2 - 1`` (``z = (y - mu)/sigma``); a leaf moves the mean
-    by the mean residual and the log scale by ``log(mean z^2)/2``, the
-    likelihood optimum for a shift within that leaf.
+    Each mean tree is fitted to ``y - mu`` with squared error, so its leaf
+    prediction is the leaf's mean residual, the value the mean moves by. The mean
+    is therefore the series start plus ``step`` times the sum of the trees.
     """
     from pyspark.ml.regression import DecisionTreeRegressor
 
-    work_dir(spark)
-    train, test, _ = _long_frames(spark, data_dir, tz)
-    schema = FORECAST_SCHEMA + ", predicted_std double"
-    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
-    if not _has_rows(train):
-        return spark.createDataFrame([], schema)
-    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
     # Each series starts from the normal fitted to its own training labels.
     start = train.groupBy(*KEYS).agg(F.avg("label").alias("_mu"), F.log(F.greatest(F.coalesce(F.stddev_pop("label"), F.lit(1.0)), F.lit(1e-6))).alias("_ls"))
     tr = train.join(start, KEYS)
     sc = test.join(start, KEYS)
     z = (F.col("label") - F.col("_mu")) / F.exp(F.col("_ls"))
+    mean_trees = []
     for r in range(rounds):
         tr = tr.withColumns({"_gm": F.col("label") - F.col("_mu"), "_gs": z * z - 1.0})
         tm = DecisionTreeRegressor(featuresCol=B.VEC, labelCol="_gm", maxDepth=depth, minInstancesPerNode=8, seed=31 + r, leafCol="_lm", predictionCol="_pm").fit(tr)
@@ -254,10 +244,59 @@ def gaussian_forecast(
         if (r + 1) % 3 == 0:
             tr = tr.checkpoint()
             sc = sc.checkpoint()
+        mean_trees.append(tm)
+    return sc, mean_trees
+
+
+def gaussian_forecast(
+    spark: SparkSession, data_dir: str, rounds: int = 10, depth: int = 3, step: float = 0.3, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Boosted Gaussian forecasts: a mean and a log standard deviation fitted jointly by the likelihood.
+
+    Mean and log scale start from each series' training mean and deviation.
+    Each round fits one tree to the mean gradient ``y - mu`` and one to the
+    log-scale gradient ``z^2 - 1`` (``z = (y - mu)/sigma``); a leaf moves the mean
+    by the mean residual and the log scale by ``log(mean z^2)/2``, the
+    likelihood optimum for a shift within that leaf.
+    """
+    work_dir(spark)
+    train, test, _ = _long_frames(spark, data_dir, tz)
+    schema = FORECAST_SCHEMA + ", predicted_std double"
+    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
+    if not _has_rows(train):
+        return spark.createDataFrame([], schema)
+    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
+    sc, _ = _gaussian_boost(train, test, rounds, depth, step)
     out = sc.withColumns({"predicted": F.col("_mu"), "actual": F.col("label"), "predicted_std": F.exp("_ls")})
     return _forecast_rows(out).join(out.select(*KEYS, F.col("ts").alias("origin"), "horizon", "predicted_std"), [*KEYS, "origin", "horizon"])
 
 
+def shapley_importance(
+    spark: SparkSession, data_dir: str, rounds: int = 10, depth: int = 3, step: float = 0.3, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Mean absolute Shapley value of each feature for the Gaussian model's mean, per series and horizon.
+
+    The mean model of ``gaussian_forecast`` is refitted with the same settings;
+    its values are computed exactly (interventional Shapley against the test rows
+    of the same series and horizon, see ``operators.shapley``), so they add up to
+    each prediction minus the group's mean prediction. ``horizon`` is constant
+    within a group and gets no share.
+    """
+    from gridcast.operators import shapley as SH
+
+    work_dir(spark)
+    train, test, feats = _long_frames(spark, data_dir, tz)
+    schema = "series_id string, horizon int, feature string, importance double"
+    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
+    if not _has_rows(train):
+        return spark.createDataFrame([], schema)
+    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
+    _, trees = _gaussian_boost(train, test, rounds, depth, step)
+    values, used = SH.shapley_values(test, B.VEC, [*KEYS, "horizon"], [(step, t) for t in trees])
+    imp = SH.mean_abs_importance(values, [*KEYS, "horizon"], [j for j in used if j < len(feats)], feats)
+    return imp.select(*KEYS, F.col("horizon").cast("int").alias("horizon"), "feature", F.col("importance").cast("double").alias("importance"))
+
+
 def gaussian_interval(spark: SparkSession, data_dir: str, level: int = 90, tz: str = DEFAULT_TZ) -> DataFrame:
     """Symmetric intervals ``mean -/+ z*std`` of the Gaussian forecasts (z = 1.28, 1.645, 1.96 for 80, 90, 95%)."""
     return E.gaussian_interval(gaussian_forecast(spark, data_dir, tz=tz), level)

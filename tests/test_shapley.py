@@ -1,0 +1,79 @@
+"""Exact tree Shapley values checked against brute force over every coalition, on made-up data."""
+
+from __future__ import annotations
+
+from itertools import combinations
+from math import factorial
+
+import numpy as np
+from pyspark.ml.regression import DecisionTreeRegressor
+
+from gridcast.operators import boosting as B
+from gridcast.operators import shapley as SH
+
+
+def _brute_force(trees, x, background, n):
+    """Shapley values of ``sum(w * tree)`` for one row by enumerating all coalitions of ``n`` features."""
+
+    def value(s):
+        mixed = background.copy()
+        mixed[:, list(s)] = x[list(s)]
+        return sum(w * np.array([_leaf_value(t, r) for r in mixed]) for w, t in trees).mean()
+
+    phi = np.zeros(n)
+    for j in range(n):
+        others = [i for i in range(n) if i != j]
+        for size in range(n):
+            for s in combinations(others, size):
+                wt = factorial(size) * factorial(n - size - 1) / factorial(n)
+                phi[j] += wt * (value((*s, j)) - value(s))
+    return phi
+
+
+def _leaf_value(leaves, row):
+    for v, box in leaves:
+        if all(lo < row[j] <= hi for j, (lo, hi) in box.items()):
+            return v
+    raise AssertionError("row reaches no leaf")
+
+
+def test_shapley_matches_brute_force_and_adds_up(spark):
+    rng = np.random.default_rng(3)
+    n, k = 160, 4
+    x = rng.normal(size=(n, k))
+    y = 2 * x[:, 0] * (x[:, 1] > 0) + x[:, 2] + rng.normal(scale=0.1, size=n)
+    # Two groups; the second repeats a feature value on many rows to give ties at split points.
+    x[n // 2 :, 3] = 0.5
+    rows = [("a" if i < n // 2 else "b", *map(float, x[i]), float(y[i])) for i in range(n)]
+    df = B.assemble(spark.createDataFrame(rows, "g string, x0 double, x1 double, x2 double, x3 double, label double"), ["x0", "x1", "x2", "x3"])
+    trees = [(0.5, DecisionTreeRegressor(featuresCol=B.VEC, labelCol="label", maxDepth=d, seed=d).fit(df)) for d in (2, 3)]
+    values, used = SH.shapley_values(df, B.VEC, ["g"], trees)
+    got = values.orderBy("g", "x0").collect()
+    leaf_sets = [(w, SH.tree_leaves(t)) for w, t in trees]
+    for g in ("a", "b"):
+        rows_g = [r for r in got if r["g"] == g]
+        bg = np.array([[r["x0"], r["x1"], r["x2"], r["x3"]] for r in rows_g])
+        for r in rows_g[:6]:
+            want = _brute_force(leaf_sets, np.array([r["x0"], r["x1"], r["x2"], r["x3"]]), bg, k)
+            have = np.array([r[f"_phi_{j}"] if j in used else 0.0 for j in range(k)])
+            np.testing.assert_allclose(have, want, atol=1e-9)
+        for r in rows_g:
+            total = sum(r[f"_phi_{j}"] for j in used)
+            assert abs(total - (r["_fx"] - r["_fmean"])) < 1e-9
+    # The ensemble output matches MLlib's own predictions.
+    pred = trees[0][1].transform(df).select("prediction").toPandas()["prediction"] * 0.5
+    pred += trees[1][1].transform(df).select("prediction").toPandas()["prediction"] * 0.5
+    fx = values.select("_fx").toPandas()["_fx"]
+    np.testing.assert_allclose(sorted(fx), sorted(pred), atol=1e-9)
+
+
+def test_mean_abs_importance_lists_every_feature(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(80, 3))
+    rows = [("s", *map(float, r), float(r[0])) for r in x]
+    df = B.assemble(spark.createDataFrame(rows, "g string, x0 double, x1 double, x2 double, label double"), ["x0", "x1", "x2"])
+    tree = DecisionTreeRegressor(featuresCol=B.VEC, labelCol="label", maxDepth=2).fit(df)
+    values, used = SH.shapley_values(df, B.VEC, ["g"], [(1.0, tree)])
+    imp = {r["feature"]: r["importance"] for r in SH.mean_abs_importance(values, ["g"], used, ["x0", "x1", "x2"]).collect()}
+    assert set(imp) == {"x0", "x1", "x2"}
+    assert imp["x0"] > 0 and imp["x1"] == 0.0 and imp["x2"] == 0.0
