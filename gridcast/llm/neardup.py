@@ -99,3 +99,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
     ids = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = named.join(ids, "root").select("fp", "component_id")
     return marked.join(classes, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
+    """The row of each near-duplicate group with the smallest doc_id, with all its columns.
+
+    Rows are told apart by doc_id and text, so texts that share a doc_id are judged apart.
+    """
+    row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, radius)
+    first = groups.where("doc_id = component_id").select("doc_id.*").distinct()
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    chosen = keyed.join(first, keyed["doc_id"].eqNullSafe(first["id"]) & (keyed["text_key"] == first["key"]), "left_semi")
+    return chosen.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.columns import bring_back, set_aside
+from gridcast.session import work_dir
+
 # Possessive quantifiers and look-behinds keep the matches of the plain patterns
 # [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+ and so on, without rescanning long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -108,15 +111,18 @@ def trusted_contexts(seen: DataFrame, rounds: int = 3, least_score: float = 0.6,
     return last.where((F.col("score") >= least_score) & (F.col("n_seeds") >= least_seeds)).select("context", "score")
 
 
-def personal_data(docs: DataFrame, rounds: int = 3, least_score: float = 0.6, least_seeds: int = 5) -> DataFrame:
+def personal_data(
+    docs: DataFrame, rounds: int = 3, least_score: float = 0.6, least_seeds: int = 5, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Personal data spans of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, text and one array of (start, end, value) per kind: email, ip, card, phone
     and context, the identifiers found by their context alone. Positions count code points, end
-    exclusive. A null text is empty. Repeated rows stay repeated; other columns are left out.
+    exclusive. A null text is empty. Repeated rows stay repeated; of the other columns only those in ``carry`` are kept.
     """
+    work_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    base = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
+    base = docs.select("doc_id", "text", *carry).withColumn("text_key", F.xxhash64("text"))
     base = base.withColumns(base_spans(text)).withColumn("other", found(text, IDENTIFIER, "[0-9]"))
     free = F.filter(
         "other",
@@ -135,7 +141,7 @@ def personal_data(docs: DataFrame, rounds: int = 3, least_score: float = 0.6, le
     revealed = revealed.withColumnsRenamed({"doc_id": "id", "text_key": "key"})
     on = base["doc_id"].eqNullSafe(revealed["id"]) & (base["text_key"] == revealed["key"])
     whole = base.withColumns(spans).join(revealed, on, "left")
-    return whole.select("doc_id", "text", *KINDS, F.coalesce("context", F.array()).alias("context"))
+    return whole.select("doc_id", "text", *carry, *KINDS, F.coalesce("context", F.array()).alias("context"))
 
 
 def _mark(span: Column, seed: bool) -> Column:
@@ -171,3 +177,10 @@ def span_digest(spans: dict[str, Column]) -> Column:
         return F.transform(found_spans, lambda x: F.concat_ws(":", F.lit(kind), x["start"].cast("string"), x["end"].cast("string")))
 
     return F.array_join(F.concat(*[written(k, s) for k, s in spans.items()]), ",")
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns and every personal detail in ``text`` replaced by its kind."""
+    found_in = personal_data(set_aside(docs, ["doc_id", "text"]), carry=("rest",))
+    spans = {k: F.col(k) for k in (*KINDS, "context")}
+    return bring_back(found_in, docs.columns, {"text": redacted(F.col("text"), spans)})

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.columns import bring_back, set_aside
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -76,36 +78,32 @@ def text_counts(docs: DataFrame) -> DataFrame:
     windows = F.transform(
         pairs, lambda i: F.xxhash64(F.element_at("words", i), F.element_at("words", i + 1), F.element_at("words", i + 2))
     )
-    counted = (
-        docs.withColumn("words", words_of(F.col("text")))
-        .withColumn("windows", windows)
-        .withColumns(
-            {
-                "n_words": F.size("words").cast("long"),
-                "word_chars": F.length(F.array_join("words", "")).cast("long"),
-                "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
-                "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-                "n_repeat_words": repeated_words(F.col("words"), F.col("windows")),
-            }
-        )
-        .drop("words", "windows")
-    )
+    counts = {
+        "n_words": F.size("words").cast("long"),
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
+        "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        "n_repeat_words": repeated_words(F.col("words"), F.col("windows")),
+    }
+    # A generator keeps later filters from being pushed below the counts and repeating them.
+    row = F.inline(F.array(F.struct(*[c.alias(name) for name, c in counts.items()])))
+    counted = docs.withColumn("words", words_of(F.col("text"))).withColumn("windows", windows).select(*docs.columns, row)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return counted.withColumn("base_failed", failed)
 
 
 def judge_quality(
-    docs: DataFrame, share: float = 0.1, least: int = 20, least_words: int = 50, least_left: float = 0.3
+    docs: DataFrame, share: float = 0.1, least: int = 20, least_words: int = 50, least_left: float = 0.3, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source), with its counts, cleaned text and verdict.
 
-    Adds ``clean_text`` (the text without its host's frequent lines), ``n_lines_removed``
+    Adds ``clean_text`` (the text without its host's frequent lines), ``n_words_left``
     and ``kept``. A document is rejected if it fails the fixed rules, or if the removal
     leaves fewer than ``least_words`` words or less than ``least_left`` of them. A null
     text counts as empty and is rejected; a null source is a host of its own. Repeated
-    rows each get their verdict; columns of ``docs`` beyond the three stay out.
+    rows each get their verdict; of the other columns only those in ``carry`` are kept.
     """
-    base = docs.select("doc_id", "text", "source")
+    base = docs.select("doc_id", "text", "source", *carry)
     counted = text_counts(base.withColumn("host", F.coalesce("source", F.lit(""))))
     joined = counted.join(frequent_lines(base, share, least), "host", "left")
     lines = F.split("text", "\n")
@@ -123,3 +121,9 @@ def judge_quality(
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(True)))
         .drop("host", "frequent")
     )
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that pass, with all their columns, without their hosts' frequent lines."""
+    judged = judge_quality(set_aside(docs, ["doc_id", "text", "source"]), carry=("rest",)).where("kept")
+    return bring_back(judged, docs.columns, {"text": F.col("clean_text")})

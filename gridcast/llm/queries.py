@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.llm.decontaminate import find_leaks
+from gridcast.llm.extract import extract_pages
 from gridcast.llm.neardup import near_duplicates
 from gridcast.llm.pii import KINDS, personal_data, span_digest
 from gridcast.llm.quality import judge_quality
+from gridcast.llm.repeats import remove_repeats
+from gridcast.llm.scoring import score_documents
+from gridcast.llm.segment import Vocabulary, encode_samples
 from gridcast.llm.urlrules import judge_urls
 
 URL_RULES = [
@@ -51,3 +56,29 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(span_digest(base), 256).alias("base_sha256"),
         span_digest(base | {"context": F.col("context")}).alias("spans"),
     )
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item or an edited copy of it, with the alignment score."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_pages(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three distinct sampled segmentations of every document."""
+    return encode_samples(table(spark, data_dir, "documents"), Vocabulary.load(), k=3)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one holds."""
+    kept = remove_repeats(table(spark, data_dir, "documents"), width=50)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probabilities of every document, learnt from six sevenths of them."""
+    return score_documents(table(spark, data_dir, "documents"))
