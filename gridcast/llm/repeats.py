@@ -21,7 +21,7 @@ from gridcast.llm.suffixes import sort_suffixes
 
 PARTS = "bucket int, docs binary, starts binary, sizes binary, text binary"
 SPANS = "id long, start int, end int"
-SEED = 16
+SEED = 10
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -33,6 +33,16 @@ def _unpack(column: pd.Series, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(zstandard.decompress(b), kind) for b in column]
 
 
+def _familiar(docs: DataFrame, texts: int = 100, most: int = 200_000) -> bytes:
+    """Some text that stretches are compressed against; only their packed size depends on it."""
+    rows = docs.where(F.length("text") > 0).select("text").limit(texts).collect()
+    return "\n".join(r.text for r in rows).encode("utf-8", "surrogatepass")[:most]
+
+
+def _dictionary(familiar: bytes) -> zstandard.ZstdCompressionDict | None:
+    return zstandard.ZstdCompressionDict(familiar, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(familiar) >= 8 else None
+
+
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
     """The minimum over each run of ``width`` hashes."""
     out, have = hashes, 1
@@ -67,7 +77,8 @@ def stretches(ids: np.ndarray, texts: list[bytes], width: int) -> tuple[np.ndarr
     return data, first[real], size[real], owner[first[real]], key[first[real]]
 
 
-def _split(frames: Iterator[pd.DataFrame], width: int, buckets: int) -> Iterator[pd.DataFrame]:
+def _split(frames: Iterator[pd.DataFrame], width: int, buckets: int, familiar: bytes = b"") -> Iterator[pd.DataFrame]:
+    packer = zstandard.ZstdCompressor(level=6, dict_data=_dictionary(familiar))
     for frame in frames:
         encoded = [(t or "").encode("utf-8", "surrogatepass") for t in frame["text"]]
         all_ids = frame["id"].to_numpy(np.int64)
@@ -84,7 +95,7 @@ def _split(frames: Iterator[pd.DataFrame], width: int, buckets: int) -> Iterator
             head = np.flatnonzero(np.diff(same[order], prepend=~same[order[:1]]) != 0)
             low = np.repeat(doc[order[head]], np.diff(head, append=len(order)))
             later = order[doc[order] > low]
-            yield _part(-1, doc[later], begin[later], size[later], b"")
+            yield _part(-1, doc[later], begin[later], size[later], packer.compress(b""))
             stay = np.ones(len(doc), bool)
             stay[later] = False
             bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
@@ -94,24 +105,25 @@ def _split(frames: Iterator[pd.DataFrame], width: int, buckets: int) -> Iterator
             cuts = np.flatnonzero(np.diff(bucket[stay], prepend=-1, append=-1))
             at = np.concatenate([[0], np.cumsum(size[stay])])
             parts = [
-                _part(int(bucket[stay[i]]), doc[stay[i:j]], begin[stay[i:j]], size[stay[i:j]], text[at[i] : at[j]])
+                _part(int(bucket[stay[i]]), doc[stay[i:j]], begin[stay[i:j]], size[stay[i:j]], packer.compress(text[at[i] : at[j]].tobytes()))
                 for i, j in zip(cuts[:-1], cuts[1:], strict=True)
             ]
             yield pd.concat(parts, ignore_index=True)
 
 
-def _part(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: np.ndarray | bytes) -> pd.DataFrame:
+def _part(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, text: bytes) -> pd.DataFrame:
     row = (bucket if bucket >= 0 else -1 - int(docs[0]) % 4096 if len(docs) else -1, _pack(np.diff(docs, prepend=0)), _pack(starts.astype(np.int32)))
-    return pd.DataFrame([(*row, _pack(sizes.astype(np.int32)), _pack(np.frombuffer(text, np.uint8)))], columns=["bucket", "docs", "starts", "sizes", "text"])
+    return pd.DataFrame([(*row, _pack(sizes.astype(np.int32)), text)], columns=["bucket", "docs", "starts", "sizes", "text"])
 
 
-def _covered(part: pd.DataFrame, width: int) -> pd.DataFrame:
+def _covered(part: pd.DataFrame, width: int, familiar: bytes = b"") -> pd.DataFrame:
     """Spans of one bucket's windows that an earlier document holds."""
     docs = np.concatenate([np.cumsum(d) for d in _unpack(part["docs"], np.int64)])
     begin, size = (np.concatenate(_unpack(part[c], np.int32)).astype(np.int64) for c in ("starts", "sizes"))
     if part["bucket"].iloc[0] < 0:
         return pd.DataFrame({"id": docs, "start": begin, "end": begin + size})
-    data = np.concatenate(_unpack(part["text"], np.uint8))
+    unpacker = zstandard.ZstdDecompressor(dict_data=_dictionary(familiar))
+    data = np.frombuffer(b"".join(map(unpacker.decompress, part["text"])), np.uint8)
     at = np.cumsum(size) - size
     # Stretches whose smallest hash no other document has can't share a window.
     hashes = np.append(window_hashes(data, SEED), np.zeros(SEED, np.uint64))
@@ -136,10 +148,11 @@ def _covered(part: pd.DataFrame, width: int) -> pd.DataFrame:
 
 def repeated_spans(docs: DataFrame, width: int = 50) -> DataFrame:
     """(id, start, end) in bytes of strings that a document with a smaller id holds, too; spans may overlap."""
-    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("id"), "text")
-    parts = keyed.mapInPandas(lambda frames: _split(frames, width, buckets), PARTS)
-    return parts.groupBy("bucket").applyInPandas(lambda part: _covered(part, width), SPANS)
+    familiar = _familiar(docs)
+    parts = keyed.mapInPandas(lambda frames: _split(frames, width, buckets, familiar), PARTS)
+    return parts.groupBy("bucket").applyInPandas(lambda part: _covered(part, width, familiar), SPANS)
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
