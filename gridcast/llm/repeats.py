@@ -116,6 +116,16 @@ def _part(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return pd.DataFrame([(*row, _pack(sizes.astype(np.int32)), text)], columns=["bucket", "docs", "starts", "sizes", "text"])
 
 
+def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
+    """Where a hash may occur twice: all places whose slot in a table is taken by another place, too."""
+    slot, place = hashes >> np.uint64(40), np.arange(len(hashes), dtype=np.int32)
+    last = np.zeros(1 << 24, np.int32)
+    last[slot] = place
+    crowded = np.zeros(1 << 24, bool)
+    crowded[slot[last[slot] != place]] = True
+    return np.flatnonzero(crowded[slot])
+
+
 def _covered(part: pd.DataFrame, width: int, familiar: bytes = b"") -> pd.DataFrame:
     """Spans of one bucket's windows that an earlier document holds."""
     docs = np.concatenate([np.cumsum(d) for d in _unpack(part["docs"], np.int64)])
@@ -137,6 +147,10 @@ def _covered(part: pd.DataFrame, width: int, familiar: bytes = b"") -> pd.DataFr
         return pd.DataFrame({"id": [], "start": [], "end": []})
     windows = size[keep] - width + 1
     starts, doc, place = _ranges(at[keep], windows), np.repeat(docs[keep], windows), _ranges(begin[keep], windows)
+    repeated = _maybe_repeated(_stretches(data, starts, starts + width))
+    starts, doc, place = starts[repeated], doc[repeated], place[repeated]
+    if not len(starts):
+        return pd.DataFrame({"id": [], "start": [], "end": []})
     order, new = sort_suffixes(data, starts, width)
     head = np.flatnonzero(new)
     low = np.repeat(np.minimum.reduceat(doc[order], head), np.diff(head, append=len(order)))
