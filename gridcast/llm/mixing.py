@@ -89,7 +89,7 @@ def count_bits(texts: list[bytes], code: tuple[np.ndarray, np.ndarray], into: np
         for _, _, bit, cells in bit_events(data, part, code):
             for k, cell in enumerate(cells):
                 flat = into[OFFSETS[k] : OFFSETS[k + 1]].reshape(-1)
-                if len(cell) * 8 > len(flat):
+                if len(cell) * 4 > len(flat):
                     flat += np.bincount(2 * cell + bit, minlength=len(flat)).astype(into.dtype)
                 else:
                     np.add.at(flat, 2 * cell + bit, into.dtype.type(1))
@@ -142,14 +142,15 @@ class Mixer:
         data, places = join(texts)
         cost = np.zeros(len(places), np.float32)
         flat, width = self.corrected.ravel(), STEPS + 1
-        for a in range(0, len(places), 100_000):
-            part = cost[a : a + 100_000]
-            for alive, node, bit, cells in bit_events(data, places[a : a + 100_000], self.code):
+        for a in range(0, len(places), 50_000):
+            part = cost[a : a + 50_000]
+            for alive, node, bit, cells in bit_events(data, places[a : a + 50_000], self.code):
                 mixed = np.zeros(len(alive), np.float32)
                 for k, cell in enumerate(cells):
-                    mixed += self.odds[OFFSETS[k] : OFFSETS[k + 1]][cell] * self.weights[k][node]
+                    mixed += self.odds[OFFSETS[k] : OFFSETS[k + 1]].take(cell, mode="wrap") * self.weights[k].take(node, mode="wrap")
                 final = (mixed + flat[node * np.int32(width) + self._step(mixed)]) * np.float32(0.5)
                 # -log P(bit): softplus of the log-odds against it.
-                part[alive] += np.logaddexp(np.float32(0), np.where(bit == 1, -final, final))
+                against = np.where(bit == 1, -final, final)
+                part[alive] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
         sizes = np.array([len(t) + 1 for t in texts])
         return -np.add.reduceat(cost.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
