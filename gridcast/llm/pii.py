@@ -183,4 +183,4 @@ def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and every personal detail in ``text`` replaced by its kind."""
     found_in = personal_data(set_aside(docs, ["doc_id", "text"]), carry=("rest",))
     spans = {k: F.col(k) for k in (*KINDS, "context")}
-    return bring_back(found_in, docs.columns, {"text": redacted(F.col("text"), spans)})
+    return bring_back(found_in, docs.columns, ["doc_id"], {"text": redacted(F.col("text"), spans)})

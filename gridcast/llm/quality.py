@@ -126,4 +126,4 @@ def judge_quality(
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns, without their hosts' frequent lines."""
     judged = judge_quality(set_aside(docs, ["doc_id", "text", "source"]), carry=("rest",)).where("kept")
-    return bring_back(judged, docs.columns, {"text": F.col("clean_text")})
+    return bring_back(judged, docs.columns, ["doc_id", "source"], {"text": F.col("clean_text")})
