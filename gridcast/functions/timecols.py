@@ -42,6 +42,12 @@ def from_hour_index(h: str | Column) -> Column:
     return F.timestamp_seconds(col_of(h).cast("bigint") * HOUR_SECONDS)
 
 
+def shift(ts: str | Column, hours: int | Column = 0, days: int | Column = 0) -> Column:
+    """The instant that many hours and 24-hour days later, whatever the session zone's clock changes."""
+    seconds = (F.lit(hours) + F.lit(days) * 24).cast("bigint") * HOUR_SECONDS
+    return F.timestamp_micros(F.unix_micros(col_of(ts)) + seconds * 1_000_000)
+
+
 def truncate_to_hour(ts: str | Column) -> Column:
     """The instant truncated to its UTC hour."""
     return from_hour_index(hour_index(ts))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import is_present
-from gridcast.functions.timecols import hour_index
+from gridcast.functions.timecols import hour_index, shift
 from gridcast.operators import grid as G
 
 EPS = 1e-10
@@ -27,7 +27,7 @@ def with_cut(df: DataFrame, keys: Sequence[str], ts: str = "ts", days_before_end
     if cut is not None:
         return df.withColumn("_cut", F.lit(cut).cast("timestamp"))
     last = df.groupBy(*keys).agg(F.max(ts).alias("_last"))
-    return df.join(last, keys).withColumn("_cut", F.col("_last") - F.expr(f"INTERVAL {int(days_before_end)} DAYS")).drop("_last")
+    return df.join(last, keys).withColumn("_cut", shift("_last", days=-days_before_end)).drop("_last")
 
 
 def time_split(df: DataFrame, keys: Sequence[str], ts: str = "ts", closed: str = "both", cut: str | None = None, days_before_end: int = 30) -> DataFrame:
@@ -182,14 +182,13 @@ def rolling_folds(
     span = F.unix_seconds("_end") - F.unix_seconds("_start") - (window_days + test_days) * 86400
     last_fold = F.floor(span / (step_days * 86400))
     folds = b.filter(span >= 0).select(*keys, "_start", F.explode(F.sequence(F.lit(0).cast("bigint"), last_fold.cast("bigint"))).alias("fold"))
-    day = F.expr("INTERVAL 1 DAY")
     folds = folds.select(
         *keys,
         F.col("fold").cast("int").alias("fold"),
-        (F.col("_start") + day * (F.col("fold") * step_days)).alias("train_start"),
-        (F.col("_start") + day * (F.col("fold") * step_days + window_days)).alias("train_end"),
+        shift("_start", days=F.col("fold") * step_days).alias("train_start"),
+        shift("_start", days=F.col("fold") * step_days + window_days).alias("train_end"),
     )
-    folds = folds.withColumns({"test_start": F.col("train_end"), "test_end": F.col("train_end") + day * test_days})
+    folds = folds.withColumns({"test_start": F.col("train_end"), "test_end": shift("train_end", days=test_days)})
     return folds
 
 
@@ -224,5 +223,5 @@ def forecast_origins(
         start_day = F.floor(F.unix_seconds("_start") / 86400)
         on_hour = on_hour & (F.pmod(F.floor(h / 24) - start_day, F.lit(7)) == 0)
     o = rows.filter(on_hour).select(*keys, F.col(ts).alias("origin"))
-    o = o.withColumns({"history_start": F.col("origin") - F.expr(f"INTERVAL {int(window_days)} DAYS"), "history_end": F.col("origin")})
+    o = o.withColumns({"history_start": shift("origin", days=-window_days), "history_end": F.col("origin")})
     return o

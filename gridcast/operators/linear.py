@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridcast.functions.timecols import shift
 from gridcast.operators import gram
 
 
@@ -61,7 +62,7 @@ def direct_fit_predict(
     out = pred.select(
         *keys,
         F.col("ts").alias("origin"),
-        (F.col("ts") + F.make_dt_interval(hours=F.col("horizon"))).alias("target_ts"),
+        shift("ts", hours=F.col("horizon")).alias("target_ts"),
         F.col("horizon").cast("int").alias("horizon"),
         "predicted",
         F.col("label").alias("actual"),

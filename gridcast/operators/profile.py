@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import finite, is_infinite, is_nan_or_null, is_present, safe_corr
-from gridcast.functions.timecols import DEFAULT_TZ, local_date, local_wall_clock
+from gridcast.functions.timecols import DEFAULT_TZ, local_date, local_wall_clock, shift
 from gridcast.operators import grid as G
 from gridcast.operators.ranking import top_k
 
@@ -244,6 +244,11 @@ def daily_means(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts",
     return x.groupBy(*keys, "local_date").agg(F.avg("_x").alias("value"))
 
 
+def every_key(df: DataFrame, keys: Sequence[str], summary: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """``summary`` with one row per key of ``df``; keys that it lacks get zero ``counts`` and NULL elsewhere."""
+    return df.select(*keys).distinct().join(summary, list(keys), "left").fillna(0, list(counts))
+
+
 def daily_changes(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts", tz: str = DEFAULT_TZ) -> DataFrame:
     """Change of the daily mean from the previous calendar day, summarised per key."""
     keys = list(keys)
@@ -251,7 +256,7 @@ def daily_changes(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts"
     prev = d.select(*keys, F.date_add("local_date", 1).alias("local_date"), F.col("value").alias("_prev"))
     ch = d.join(prev, [*keys, "local_date"]).select(*keys, "local_date", (F.col("value") - F.col("_prev")).alias("change"))
     days = F.datediff("local_date", F.lit("1970-01-01"))
-    return ch.groupBy(*keys).agg(
+    summary = ch.groupBy(*keys).agg(
         F.count("change").alias("n_changes"),
         F.avg("change").alias("mean_change"),
         F.when(F.count("change") >= 2, F.stddev_samp("change")).alias("std_change"),
@@ -260,13 +265,14 @@ def daily_changes(df: DataFrame, keys: Sequence[str], value: str, ts: str = "ts"
         F.min("change").alias("max_fall"),
         F.min_by("local_date", F.struct(F.col("change"), days)).alias("max_fall_date"),
     )
+    return every_key(df, keys, summary, ["n_changes"])
 
 
 def recent_hourly_profile(df: DataFrame, keys: Sequence[str], value: str, days: int = 30, ts: str = "ts", tz: str = DEFAULT_TZ) -> DataFrame:
     """Mean and count of present values per local hour over the last ``days`` of each key."""
     keys = list(keys)
     last = df.groupBy(*keys).agg(F.max(ts).alias("_last"))
-    x = df.join(last, keys).filter(F.col(ts) >= F.col("_last") - F.expr(f"INTERVAL {int(days)} DAYS"))
+    x = df.join(last, keys).filter(F.col(ts) >= shift("_last", days=-days))
     x = x.select(*keys, F.hour(local_wall_clock(ts, tz)).alias("local_hour"), finite(value).alias("_x")).filter(F.col("_x").isNotNull())
     return x.groupBy(*keys, "local_hour").agg(F.avg("_x").alias("mean"), F.count(F.lit(1)).alias("n"))
 
@@ -283,7 +289,8 @@ def distinct_levels(df: DataFrame, keys: Sequence[str], value: str, steps: int =
         lambda i: F.element_at("_vals", i) - F.element_at("_vals", i - 1),
     )
     arr = arr.select(*keys, F.when(F.size("_vals") >= 2, diffs).otherwise(F.array().cast("array<double>")).alias("steps"))
-    return summary.join(arr, keys, "left").select(*keys, "n_distinct", "min", "max", "steps")
+    out = every_key(df, keys, summary.join(arr, keys, "left"), ["n_distinct"])
+    return out.select(*keys, "n_distinct", "min", "max", F.coalesce("steps", F.array().cast("array<double>")).alias("steps"))
 
 
 def nonzero_changes(g: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -291,7 +298,7 @@ def nonzero_changes(g: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     w = Window.partitionBy(*keys, "_blk").orderBy("_h")
     d = g.select("*", (F.col(value) - F.lag(value, 1).over(w)).alias("_d"))
     d = G.own_rows(d).filter(F.col("_d").isNotNull() & (F.col("_d") != 0))
-    return d.groupBy(*keys).agg(
+    summary = d.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("_d").alias("mean"),
         F.when(F.count(F.lit(1)) >= 2, F.stddev_samp("_d")).alias("std"),
@@ -300,6 +307,7 @@ def nonzero_changes(g: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.count_if(F.col("_d") > 0).alias("n_rise"),
         F.count_if(F.col("_d") < 0).alias("n_fall"),
     )
+    return every_key(g, keys, summary, ["n", "n_rise", "n_fall"])
 
 
 def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.timecols import DEFAULT_TZ
+from gridcast.functions.timecols import DEFAULT_TZ, shift
 from gridcast.operators import boosting as B
 from gridcast.operators import clean as CL
 from gridcast.operators import evaluate as E
@@ -59,7 +59,7 @@ def _forecast_rows(scored: DataFrame) -> DataFrame:
     return scored.select(
         *KEYS,
         F.col("ts").alias("origin"),
-        (F.col("ts") + F.make_dt_interval(hours=F.col("horizon"))).alias("target_ts"),
+        shift("ts", hours=F.col("horizon")).alias("target_ts"),
         F.col("horizon").cast("int").alias("horizon"),
         "predicted",
         "actual",

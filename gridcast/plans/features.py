@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.session import fresh_dir
+from gridcast.sources.sinks import stored, write_table
 from gridcast.functions.timecols import DEFAULT_TZ
 from gridcast.operators import calendar as C
 from gridcast.operators import clean as CL
@@ -154,9 +156,15 @@ def mask_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.mask_iqr(p, KEYS, MEASURES).select(*KEYS, "ts", *MEASURES)
 
 
-def clean_panel_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Range and fence outliers blanked on original values, then filled forward and backward."""
-    return CL.remove_outliers(read_panel(spark, data_dir), KEYS, MEASURES)
+def clean_panel_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Range and fence outliers blanked on original values, then filled forward and backward.
+
+    The cleaned panel and the removals per column and rule are written to ``panel`` and
+    ``removals`` in ``out_dir``, by default a new folder of the work folder.
+    """
+    out_dir = out_dir or fresh_dir(spark, "cleaned-panel")
+    write_table(outlier_removal_counts(spark, data_dir), f"{out_dir}/removals")
+    return stored(CL.remove_outliers(read_panel(spark, data_dir), KEYS, MEASURES), f"{out_dir}/panel", "panel")
 
 
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:

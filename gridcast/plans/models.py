@@ -8,11 +8,13 @@ cut and scored on the origins at or after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridcast.session import fresh_dir
+from gridcast.sources.sinks import write_forecasts, write_table
 from gridcast.functions.numeric import finite
-from gridcast.functions.timecols import DEFAULT_TZ, hour_index
+from gridcast.functions.timecols import DEFAULT_TZ, from_hour_index, hour_index, shift
 from gridcast.operators import evaluate as E
 from gridcast.operators import features as FT
 from gridcast.operators import gram
@@ -104,7 +106,7 @@ def rfe_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) ->
     return pred.select(
         *KEYS,
         F.col("ts").alias("origin"),
-        (F.col("ts") + F.make_dt_interval(hours=F.col("horizon"))).alias("target_ts"),
+        shift("ts", hours=F.col("horizon")).alias("target_ts"),
         F.col("horizon").cast("int").alias("horizon"),
         "predicted",
         F.col("label").alias("actual"),
@@ -193,7 +195,7 @@ def _backtest(spark: SparkSession, data_dir: str, window_days: int, step_days: i
     out = pred.select(
         *KEYS,
         F.col("ts").alias("origin"),
-        (F.col("ts") + F.make_dt_interval(hours=F.col("horizon"))).alias("target_ts"),
+        shift("ts", hours=F.col("horizon")).alias("target_ts"),
         F.col("horizon").cast("int").alias("horizon"),
         gram.predict("coef", TB.CALENDAR_INPUTS).alias("predicted"),
         F.col("label").alias("actual"),
@@ -213,17 +215,15 @@ def rolling_backtest(
 ) -> DataFrame:
     """Calendar regression refitted on every sliding fold and scored on its test week.
 
-    With ``out_dir`` the forecasts are written partitioned by horizon and the
-    per-fold metrics beside them.
+    The forecasts are written partitioned by horizon, and the per-fold metrics beside
+    them, to ``out_dir`` or a new folder of the session's work folder.
     """
     out, _ = _backtest(spark, data_dir, window_days, step_days, test_days, tz)
-    if out_dir is not None:
-        from gridcast.sources.sinks import write_forecasts, write_table
-
-        out = out.persist()
-        write_forecasts(out, f"{out_dir}/forecasts")
-        write_table(E.point_metrics(out, [*KEYS, "fold", "horizon"]), f"{out_dir}/fold_metrics")
-    return out
+    out_dir = out_dir or fresh_dir(spark, "backtest")
+    write_forecasts(out, f"{out_dir}/forecasts")
+    stored_forecasts = spark.read.schema(out.schema).parquet(f"{out_dir}/forecasts").select(*out.columns)
+    write_table(E.point_metrics(stored_forecasts, [*KEYS, "fold", "horizon"]), f"{out_dir}/fold_metrics")
+    return stored_forecasts
 
 
 def fold_metrics(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -257,8 +257,8 @@ def window_size_sweep(
     long = long.withColumn("_d", day12)
     prefix = L.day_gram_prefix(long, KEYS, TB.CALENDAR_INPUTS, F.col("_d"))
     first = panel.groupBy(*KEYS).agg(F.min("ts").alias("_first"))
-    start = first.select(*KEYS, (F.col("_first") + F.expr(f"INTERVAL {int(history_days)} DAYS")).cast("string").alias("_s"))
-    rows = panel.select(*KEYS, "ts").distinct().join(start, KEYS).filter(F.col("ts") >= F.col("_s").cast("timestamp"))
+    start = first.select(*KEYS, shift("_first", days=history_days).alias("_s"))
+    rows = panel.select(*KEYS, "ts").distinct().join(start, KEYS).filter(F.col("ts") >= F.col("_s"))
     h = hour_index("ts")
     rows = rows.filter(F.pmod(h, F.lit(24)) == 12)
     first_o = rows.groupBy(*KEYS).agg(F.min("ts").alias("_o0"))
@@ -299,8 +299,26 @@ def _ar_coefficients(rows: DataFrame, groups: list[str], p: int, min_rows: int)
     return gram.solve(stats, groups, min_rows=min_rows).select(*groups, "coef", "n", F.lit(p).alias("order"))
 
 
-def _daily_origins(df: DataFrame, at_hour: int = 12) -> DataFrame:
-    return df.filter(F.pmod(F.col("_h"), F.lit(24)) == at_hour)
+def _present_lag_rows(spark: SparkSession, data_dir: str, p: int) -> DataFrame:
+    """Present prices (x) with the ``p`` present prices before each, the hour of the earliest, and the next one's hour."""
+    seq = G.present_sequence(read_panel(spark, data_dir), KEYS, PRICE)
+    w = Window.partitionBy(*KEYS, "_blk").orderBy("pos")
+    lags = [F.lag("x", k).over(w).alias(f"lag{k}") for k in range(1, p + 1)]
+    rows = G.sequence_blocks(seq, KEYS, before=p, after=1).select("*", *lags, F.lag("_h", p).over(w).alias("_h0"), F.lead("_h", 1).over(w).alias("_next"))
+    return G.own_rows(rows).withColumn("ts", from_hour_index("_h"))
+
+
+def _daily_origins(spark: SparkSession, data_dir: str, rows: DataFrame, p: int, at_hour: int = 12) -> DataFrame:
+    """Test origins at ``at_hour`` UTC that the panel holds, with the last ``p`` present prices before each, latest first."""
+    panel = read_panel(spark, data_dir)
+    noons = TB.with_split(panel.select(*KEYS, "ts").distinct(), panel).where("split = 'test'").withColumn("_oh", hour_index("ts"))
+    noons = noons.where((F.pmod("_oh", F.lit(24)) == at_hour) & (F.unix_seconds("ts") % 3600 == 0))
+    ends = panel.groupBy(*KEYS).agg(F.max(hour_index("ts")).alias("_end"))
+    first = F.col("_h") + 1 + F.pmod(at_hour - 1 - F.col("_h"), F.lit(24))
+    last = F.coalesce("_next", "_end")
+    known = rows.where(F.col(f"lag{p - 1}").isNotNull()).join(ends, KEYS).where(first <= last)
+    known = known.select(*KEYS, F.explode(F.sequence(first, last, F.lit(24).cast("bigint"))).alias("_oh"), F.array("x", *[f"lag{k}" for k in range(1, p)]).alias("_hist"))
+    return noons.select(*KEYS, "_oh", F.col("ts").alias("origin")).join(known, [*KEYS, "_oh"])
 
 
 def _attach_actuals(fc: DataFrame, grid_prices: DataFrame) -> DataFrame:
@@ -310,22 +328,19 @@ def _attach_actuals(fc: DataFrame, grid_prices: DataFrame) -> DataFrame:
 
 def ar_forecast_rows(spark: SparkSession, data_dir: str, order: int = 71, fallback: int = 24, horizon: int = FT.HORIZON) -> DataFrame:
     """Recursive AR forecasts without actuals (series_id, origin, target_ts, horizon, predicted)."""
-    rows = TB.with_split(_price_lag_rows(spark, data_dir, order), read_panel(spark, data_dir))
+    rows = TB.with_split(_present_lag_rows(spark, data_dir, order), read_panel(spark, data_dir))
     train = rows.filter(F.col("split") == "train")
     main = _ar_coefficients(train, KEYS, order, 2 * (order + 1))
     back = _ar_coefficients(train.drop(*[f"lag{k}" for k in range(fallback + 1, order + 1)]), KEYS, fallback, 2 * (fallback + 1))
     coefs = back.join(main.select(*KEYS, F.col("coef").alias("_c1")), KEYS, "full_outer").select(
         *KEYS, F.coalesce(F.col("_c1"), F.col("coef")).alias("coef")
     )
-    origins = _daily_origins(rows.filter(F.col("split") == "test"))
-    hist = F.array(*[F.col(f"lag{k}") for k in range(1, order + 1)])
-    fc = origins.join(coefs, KEYS).select(*KEYS, F.col("ts").alias("origin"), "coef", hist.alias("_hist"))
-    fc = fc.filter(F.forall(F.slice("_hist", 1, F.size("coef") - 1), lambda v: v.isNotNull()))
+    fc = _daily_origins(spark, data_dir, rows, order).join(coefs, KEYS)
     fc = fc.select(*KEYS, "origin", F.posexplode(L.ar_recursion("coef", "_hist", horizon)).alias("_i", "predicted"))
     return fc.select(
         *KEYS,
         "origin",
-        (F.col("origin") + F.make_dt_interval(hours=F.col("_i"))).alias("target_ts"),
+        shift("origin", hours=F.col("_i")).alias("target_ts"),
         (F.col("_i") + 1).cast("int").alias("horizon"),
         "predicted",
     )
@@ -352,21 +367,19 @@ def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_ar_forecast(spark: SparkSession, data_dir: str, window_days: int = 90, order: int = 71, horizon: int = FT.HORIZON) -> DataFrame:
     """AR(71) refitted at each daily noon test origin on the prices of the preceding window."""
-    rows = TB.with_split(_price_lag_rows(spark, data_dir, order), read_panel(spark, data_dir))
-    origins = _daily_origins(rows.filter(F.col("split") == "test")).select(*KEYS, F.col("_h").alias("_oh"), "ts", *[f"lag{k}" for k in range(1, order + 1)])
+    rows = _present_lag_rows(spark, data_dir, order)
+    origins = _daily_origins(spark, data_dir, rows, order)
     wh = window_days * 24
-    # Each fitting row t joins the origins o with o - window + order <= t < o.
+    # Each fitting row joins the origins whose window holds it and all its lags.
     olist = origins.groupBy(*KEYS).agg(F.collect_list("_oh").alias("_ohs"))
     fit = rows.join(olist, KEYS).withColumn(
-        "_oh", F.explode(F.filter("_ohs", lambda o: (F.col("_h") < o) & (F.col("_h") >= o - wh + order)))
+        "_oh", F.explode(F.filter("_ohs", lambda o: (F.col("_h") < o) & (F.col("_h0") >= o - wh)))
     ).drop("_ohs")
     coefs = _ar_coefficients(fit, [*KEYS, "_oh"], order, 2 * order)
-    hist = F.array(*[F.col(f"lag{k}") for k in range(1, order + 1)])
-    fc = origins.join(coefs, [*KEYS, "_oh"]).select(*KEYS, F.col("ts").alias("origin"), "coef", hist.alias("_hist"))
-    fc = fc.filter(F.forall("_hist", lambda v: v.isNotNull()))
+    fc = origins.join(coefs, [*KEYS, "_oh"])
     fc = fc.select(*KEYS, "origin", F.posexplode(L.ar_recursion("coef", "_hist", horizon)).alias("_i", "predicted"))
     fc = fc.select(
-        *KEYS, "origin", (F.col("origin") + F.make_dt_interval(hours=F.col("_i"))).alias("target_ts"),
+        *KEYS, "origin", shift("origin", hours=F.col("_i")).alias("target_ts"),
         (F.col("_i") + 1).cast("int").alias("horizon"), "predicted",
     )
     out = _attach_actuals(fc, _price_lag_rows(spark, data_dir, 0))
@@ -383,8 +396,6 @@ def rolling_lag_regression(spark: SparkSession, data_dir: str, window_days: int
     rows = TB.with_split(rows, read_panel(spark, data_dir)).withColumn("_origin", F.col("split") == "test")
     rows = rows.select(*KEYS, "_h", "ts", "x", "_origin", *[f"lag{k}" for k in ROLLING_LAGS])
     fits = L.rolling_window_regression(rows, KEYS, ROLLING_LAGS, HORIZONS, window_days * 24, min_rows)
-    from gridcast.functions.timecols import from_hour_index
-
     fc = fits.select(
         *KEYS,
         from_hour_index("_oh").alias("origin"),
@@ -392,7 +403,7 @@ def rolling_lag_regression(spark: SparkSession, data_dir: str, window_days: int
         "horizon",
         "predicted",
     )
-    return _attach_actuals(fc, rows.select(*KEYS, "ts", "x")).select(*FORECAST_COLUMNS)
+    return _attach_actuals(fc, rows.select(*KEYS, "ts", "x")).where("actual is not null").select(*FORECAST_COLUMNS)
 
 
 def _scaled(spark: SparkSession, data_dir: str, robust: bool) -> DataFrame:
@@ -467,11 +478,11 @@ def select_feature_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supervised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multivariate feature rows in long form: one row per horizon with its label; NULL labels dropped."""
+    """Multivariate feature rows in long form: one row per horizon with its label, which complete rows always have."""
     t = TB.multivariate_table(spark, data_dir)
     long = L.long_by_horizon(t, KEYS, HORIZONS)
     feats = TB.feature_columns(t)
-    return long.filter(F.col("label").isNotNull()).select(*KEYS, "ts", F.col("horizon").cast("int").alias("horizon"), "label", *feats)
+    return long.select(*KEYS, "ts", F.col("horizon").cast("int").alias("horizon"), "label", *feats)
 
 
 def multivariate_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.session import fresh_dir
+from gridcast.sources.sinks import write_profile_json
 from gridcast.functions.timecols import DEFAULT_TZ
 from gridcast.operators import calendar as C
 from gridcast.operators import diagnostics as D
@@ -204,7 +206,7 @@ def seasonal_decompose(spark: SparkSession, data_dir: str, period: int = 30, tz:
 def price_distribution_report(spark: SparkSession, data_dir: str, bins: int = 50, out_dir: str | None = None) -> DataFrame:
     """Per series: price moments, normality distance and a 50-bin histogram as arrays.
 
-    With ``out_dir`` the report is also written as one JSON document per series.
+    Written as one JSON document per series to ``out_dir`` or a new folder of the work folder.
     """
     panel = read_panel(spark, data_dir)
     seq = G.present_sequence(panel, KEYS, PRICE)
@@ -220,8 +222,6 @@ def price_distribution_report(spark: SparkSession, data_dir: str, bins: int = 50
     report = moments.join(ks, KEYS, "left").join(hist, KEYS, "left").select(
         *KEYS, "n", "mean", "median", "std_pop", "skewness", "kurtosis", "ks_statistic", "bin_edges", "bin_counts"
     )
-    if out_dir is not None:
-        from gridcast.sources.sinks import write_profile_json
-
-        write_profile_json(report, out_dir)
-    return report
+    path = out_dir or fresh_dir(spark, "price-distribution")
+    write_profile_json(report, path)
+    return spark.read.schema(report.schema).json(path)

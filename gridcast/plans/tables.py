@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.functions.timecols import DEFAULT_TZ
+from gridcast.functions.timecols import DEFAULT_TZ, shift
 from gridcast.operators import calendar as C
 from gridcast.operators import clean as CL
 from gridcast.operators import features as FT
@@ -30,7 +30,7 @@ def with_split(df: DataFrame, panel: DataFrame, days_before_end: int = 30, cut:
         c = F.lit(cut).cast("timestamp")
         return df.withColumn("split", F.when(F.col("ts") < c, "train").otherwise("test"))
     last = panel.groupBy(*KEYS).agg(F.max("ts").alias("_last"))
-    x = df.join(last, KEYS).withColumn("_cut", F.col("_last") - F.expr(f"INTERVAL {int(days_before_end)} DAYS"))
+    x = df.join(last, KEYS).withColumn("_cut", shift("_last", days=-days_before_end))
     return x.withColumn("split", F.when(F.col("ts") < F.col("_cut"), "train").otherwise("test")).drop("_last", "_cut")
 
 
