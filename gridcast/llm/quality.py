@@ -8,6 +8,8 @@ a copied article doesn't turn its own lines into furniture.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ def words_of(text: Column) -> Column:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without case, digits and outer or repeated white space."""
-    flat = F.regexp_replace(F.lower(line), r"[\s\d]+", " ")
-    return F.xxhash64(F.trim(flat))
+    """Hash of a line without case and outer blanks, all numbers being alike."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0"))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def frequent_lines(docs: DataFrame, share: float = 0.1, least: int = 20) -> DataFrame:
@@ -50,23 +56,24 @@ def frequent_lines(docs: DataFrame, share: float = 0.1, least: int = 20) -> Data
     return common.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("line", "first_id"))).alias("frequent"))
 
 
-def repeated_words(words: Column, windows: Column) -> Column:
+def repeated_words(windows: Column) -> Column:
     """How many words lie in a three-word window that the text holds twice or more.
 
     ``windows`` has one hash per window. Sorting (hash, position) brings equal windows
     together; the gaps between their sorted positions give the words they cover.
     """
     at = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    twice = F.transform(
-        F.filter(
-            F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b"))),
-            lambda p: p["a"]["h"] == p["b"]["h"],
-        ),
-        lambda p: F.array(p["a"]["i"], p["b"]["i"]),
-    )
-    starts = F.sort_array(F.array_distinct(F.flatten(twice)))
-    gaps = F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts) - 1), lambda a, b: F.least(b - a, F.lit(3)))
-    covered = F.aggregate(gaps, F.lit(3), lambda total, gap: total + gap)
+
+    def equal_neighbours(at: Column) -> Column:
+        pairs = F.zip_with(F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        same = F.filter(pairs, lambda p: p["a"]["h"] == p["b"]["h"])
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(same, lambda p: F.array(p["a"]["i"], p["b"]["i"])))))
+
+    def words_covered(starts: Column) -> Column:
+        gaps = F.zip_with(F.slice(starts, 1, F.size(starts) - 1), F.slice(starts, 2, F.size(starts) - 1), lambda a, b: F.least(b - a, F.lit(3)))
+        return F.aggregate(gaps, F.lit(3), lambda total, gap: total + gap)
+
+    covered = bound(bound(at, equal_neighbours), words_covered)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(F.lit(0)).cast("long")
 
 
@@ -83,7 +90,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join("words", "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
-        "n_repeat_words": repeated_words(F.col("words"), F.col("windows")),
+        "n_repeat_words": repeated_words(F.col("windows")),
     }
     # A generator keeps later filters from being pushed below the counts and repeating them.
     row = F.inline(F.array(F.struct(*[c.alias(name) for name, c in counts.items()])))
