@@ -9,6 +9,7 @@ largest of these maxima names the next draw.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.hashing import BASE, mix
+
 SPACE, LITERAL, BORDER = "▁", "\ud800", "\ud801"
 #: Pieces hold the space mark only at their front, so no piece crosses these chunks.
 CHUNK = re.compile(f"{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+|\n")
@@ -57,12 +60,13 @@ class Vocabulary:
 class Lattices:
     """Lattices of all chunks met so far, as flat arrays of nodes and edges.
 
-    ``first`` is a node's first edge. An edge has its conditional probability given all ways to
-    finish the chunk, their running sum within the node, its end node (-1: the chunk is
-    done) and its piece (below 0: a character that the vocabulary lacks, written as bytes).
+    ``first`` is a node's first edge; likely edges come first. An edge has its cost (the negative logarithm of its
+    probability given all ways to finish the chunk), the probabilities' running sum within the node (2 at its last
+    edge), its end node (-1: the chunk is done) and its piece (below 0: a character that the vocabulary lacks,
+    written as bytes).
     """
 
-    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 1_500_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 2_000_000) -> None:
         self.finder = ahocorasick.Automaton()
         for k, (text, _, _) in enumerate(vocabulary.pieces):
             self.finder.add_word(text, k)
@@ -77,9 +81,9 @@ class Lattices:
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
-        self.first = np.zeros(0, np.int64)
-        self.p, self.sum = np.zeros(0), np.zeros(0)
-        self.end, self.piece = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.first = np.zeros(0, np.int32)
+        self.cost, self.sum = np.zeros(0), np.zeros(0)
+        self.end, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def add(self, chunks: set[str]) -> None:
         """Makes sure that all ``chunks`` are there; starts afresh when the arrays have grown too large."""
@@ -101,7 +105,7 @@ class Lattices:
         borders = np.cumsum(sizes) - 1
         close = np.repeat(borders, sizes)
         # Shorter rests first: an edge's end is always done before its start.
-        order = np.lexsort((source, close[source] - source))
+        order = np.argsort((close[source] - source) * len(text) + source)
         source, target, piece, weight = source[order], target[order], piece[order], weight[order]
         rest = close[source] - source
         total = np.zeros(len(text))
@@ -113,42 +117,123 @@ class Lattices:
             top = np.maximum.reduceat(value, heads)
             spread = np.repeat(top, np.diff(heads, append=b - a))
             total[own[heads]] = top + np.log(np.add.reduceat(np.exp(value - spread), heads))
-        chance = np.exp(weight + total[target] - total[source])
-        order = np.argsort(source, kind="stable")
-        source, target, piece, chance = source[order], target[order], piece[order], chance[order]
-        base, edges = len(self.first), len(self.p)
+        cost = np.maximum(0.0, total[source] - weight - total[target])
+        order = np.argsort(source + cost / (1 + cost.max()))
+        source, target, piece, cost = source[order], target[order], piece[order], cost[order]
+        base, edges = len(self.first), len(self.cost)
         first = np.searchsorted(source, np.arange(len(text)))
-        running = np.cumsum(chance)
+        running = np.cumsum(np.exp(-cost))
         before = np.concatenate([[0.0], running])[first[source]]
         last = np.diff(source, append=-1) != 0
         self.sum = np.concatenate([self.sum, np.where(last, 2.0, running - before)])
-        self.first = np.concatenate([self.first, first + edges])
-        self.p = np.concatenate([self.p, chance])
-        self.end = np.concatenate([self.end, np.where(target == close[source], -1, target + base)])
-        self.piece = np.concatenate([self.piece, piece])
+        self.first = np.concatenate([self.first, (first + edges).astype(np.int32)])
+        self.cost = np.concatenate([self.cost, cost])
+        self.end = np.concatenate([self.end, np.where(target == close[source], -1, target + base).astype(np.int32)])
+        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
         self.start.update(zip(new, (borders + 1 - sizes + base).tolist(), strict=True))
 
-    def walk(self, nodes: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """A random path through each chunk that begins at ``nodes``: its edges, and the chunk of each."""
-        taken, owner, step = [], [], []
-        chunk, k = np.arange(len(nodes)), 0
+    def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A random path from each of ``nodes`` to the end of its chunk: all edges in order, and how many each path has.
+
+        The noise of a path follows from its key alone, whatever else is walked along with it.
+        """
+        taken, owner = [], []
+        path, count, k = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), 0
         while len(nodes):
-            u, edge = draw.random(len(nodes)), self.first[nodes]
-            while (later := u >= self.sum[edge]).any():
-                edge = edge + later
+            u, edge = _uniform(keys + np.uint64(k)), self.first[nodes]
+            on = np.flatnonzero(u >= self.sum[edge])
+            while len(on):
+                edge[on] += 1
+                on = on[u[on] >= self.sum[edge[on]]]
             taken.append(edge)
-            owner.append(chunk)
-            step.append(np.full(len(edge), k))
+            owner.append(path)
+            k += 1
             nodes = self.end[edge]
             go = nodes >= 0
-            nodes, chunk, k = nodes[go], chunk[go], k + 1
-        edges, chunks = np.concatenate(taken), np.concatenate(owner)
-        place = np.cumsum(np.bincount(chunks)) - np.bincount(chunks)
-        out, at = np.empty_like(edges), place[chunks] + np.concatenate(step)
-        out[at] = edges
-        whose = np.empty_like(chunks)
-        whose[at] = chunks
-        return out, whose
+            count[path[~go]] = k
+            nodes, path, keys = nodes[go], path[go], keys[go]
+        start, out = np.cumsum(count) - count, np.empty(int(count.sum()), np.int64)
+        for step, (edge, path) in enumerate(zip(taken, owner, strict=True)):
+            out[start[path] + step] = edge
+        return out, count
+
+
+def _uniform(keys: np.ndarray) -> np.ndarray:
+    """One number from 0 to below 1 for each key."""
+    return (mix(mix(keys * np.uint64(BASE))) >> np.uint64(11)) * 2.0**-53
+
+
+class Search:
+    """Best-first search for the distinct segmentations of one text with the largest noisy values.
+
+    ``open`` is a heap of subtrees that no drawn path has entered: the noisy maximum
+    (negated), the drawn path that they branch off, the place of the branching edge, the cost of the way there,
+    and the edges that lead elsewhere.
+    """
+
+    #: Beyond this cost a way's chance is too small to change a sum of double precision.
+    FAR = 80.0
+
+    def __init__(self, lattices: Lattices, nodes: np.ndarray, k: int, seed: int) -> None:
+        self.lattices, self.nodes, self.k = lattices, nodes, k
+        self.draw = np.random.Generator(np.random.PCG64(seed))
+        self.value = float(self.draw.gumbel())
+        self.paths: list[tuple[np.ndarray, np.ndarray]] = []
+        self.costs: list[float] = []
+        self.open: list[tuple] = []
+        self.kept, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.spent, self.barred = 0.0, ()
+
+    def branch(self) -> np.ndarray | None:
+        """Where the next path has to be walked from, chunk by chunk; None if there is no further path."""
+        if not self.paths:
+            return self.nodes
+        if len(self.paths) == self.k or not self.open:
+            return None
+        top, j, at, self.spent, barred = heapq.heappop(self.open)
+        self.value = -top
+        edges, ends = self.paths[j]
+        cost, total = self.lattices.cost, self.lattices.sum
+        first = last = int(edges[at])
+        while first and total[first - 1] < 2:
+            first -= 1
+        while total[last] < 2:
+            last += 1
+        choices = [e for e in range(first, last + 1) if e not in barred]
+        chance = np.exp(-cost[choices])
+        taken = int(self.draw.choice(choices, p=chance / chance.sum()))
+        self.barred = (*barred, taken)
+        self.kept = np.append(edges[:at], taken)
+        chunk = int(np.searchsorted(ends, at, "right"))
+        follow, rest = self.lattices.end[taken], self.nodes[chunk + 1 :]
+        self.ends = ends[:chunk] if follow >= 0 else np.append(ends[:chunk], at + 1)
+        return np.append(follow, rest) if follow >= 0 else rest
+
+    def grow(self, tail: np.ndarray, count: np.ndarray) -> None:
+        """Completes the path and opens the subtrees that it passes by."""
+        at = max(0, len(self.kept) - 1)
+        edges = np.concatenate([self.kept, tail])
+        self.paths.append((edges, np.concatenate([self.ends, len(self.kept) + np.cumsum(count)])))
+        cost = self.lattices.cost[edges[at:]]
+        way = self.spent + np.cumsum(cost)
+        self.costs.append(float(way[-1]))
+        near = int(np.searchsorted(way, self.spent + self.FAR)) + 1
+        before = np.append(self.spent, way[: near - 1])[: len(way)]
+        left = -np.expm1(-cost[:near])
+        if self.barred:
+            left[0] = 1 - np.exp(-self.lattices.cost[list(self.barred)]).sum()
+        some = np.flatnonzero(left > 1e-12)
+        noisy = _below(np.log(left[some]) - before[some], self.value, self.draw)
+        for i in np.argsort(-noisy)[: self.k].tolist():
+            place = int(some[i])
+            barred = self.barred if self.barred and not place else (int(edges[at + place]),)
+            heapq.heappush(self.open, (-float(noisy[i]), len(self.paths) - 1, at + place, float(before[place]), barred))
+
+    def results(self) -> list[tuple[np.ndarray, float, float]]:
+        """Pieces, log-probability and chance of being drawn of each path."""
+        bar = -self.open[0][0] if self.open else -np.inf
+        chance = [1.0 if bar == -np.inf else float(-np.expm1(-np.exp(min(-c - bar, 700)))) for c in self.costs]
+        return [(self.lattices.piece[e], -c, q) for (e, _), c, q in zip(self.paths, self.costs, chance, strict=True)]
 
 
 def _below(location: np.ndarray, bound: float, draw: np.random.Generator) -> np.ndarray:
@@ -157,61 +242,25 @@ def _below(location: np.ndarray, bound: float, draw: np.random.Generator) -> np.
         return location - np.logaddexp(location - bound, np.log(draw.exponential(size=len(location))))
 
 
-def sample(lattices: Lattices, chunks: list[str], k: int, seed: int) -> list[tuple[np.ndarray, float, float]]:
-    """Up to ``k`` distinct segmentations as (pieces, log-probability, chance of being drawn), best noisy value first."""
-    if not chunks:
-        return [(np.zeros(0, np.int64), 0.0, 1.0)]
-    draw = np.random.Generator(np.random.PCG64(seed))
-    nodes = np.array([lattices.start[c] for c in chunks])
-    value = float(draw.gumbel())
-    edges, owner = lattices.walk(nodes, draw)
-    found, sides, barred = [], [], {}
-    fresh = 0
-    while True:
-        p = lattices.p[edges]
-        log_p = np.concatenate([[0.0], np.cumsum(np.log(p))])
-        left = 1 - p
-        left[left < 1e-12] = 0
-        j = len(found)
-        if j:
-            left[fresh] = max(0.0, 1 - sum(lattices.p[e] for e in barred[j, fresh]))
-            left[fresh] *= left[fresh] > 1e-12
-        with np.errstate(divide="ignore"):
-            mass = log_p[:-1] + np.log(left)
-        side = np.full(len(edges), -np.inf)
-        side[fresh:] = _below(mass[fresh:], value, draw)
-        side[left == 0] = -np.inf
-        found.append((edges, owner, float(log_p[-1])))
-        sides.append(side)
-        best = [int(np.argmax(s)) for s in sides]
-        j = max(range(len(sides)), key=lambda i: sides[i][best[i]])
-        fresh, value = best[j], float(sides[j][best[j]])
-        if len(found) == k or value == -np.inf:
+def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Up to ``k`` distinct segmentations of each text, given as chunks, best noisy value first.
+
+    Each is (pieces, log-probability, chance of being drawn). The texts' searches take their steps together.
+    """
+    searches = [Search(lattices, np.array([lattices.start[c] for c in t], np.int64), k, s) if t else None for t, s in zip(texts, seeds, strict=True)]
+    for n in range(k):
+        going = [(s, begin, seed) for s, seed in zip(searches, seeds, strict=True) if s and (begin := s.branch()) is not None]
+        if not going:
             break
-        # The next draw follows path j up to this edge and takes another one there.
-        sides[j][fresh] = -np.inf
-        edges, owner, _ = found[j]
-        out = barred.get((j, fresh), [int(edges[fresh])])
-        here = lattices.first[_node(lattices, nodes, edges, owner, fresh)]
-        choices = [here]
-        while lattices.sum[choices[-1]] < 2:
-            choices.append(choices[-1] + 1)
-        chance = np.array([0.0 if e in out else lattices.p[e] for e in choices])
-        taken = int(draw.choice(choices, p=chance / chance.sum()))
-        barred[len(found), fresh] = [*out, taken]
-        rest, chunk = nodes[owner[fresh] + 1 :], owner[fresh]
-        follow = lattices.end[taken]
-        begin = rest if follow < 0 else np.concatenate([[follow], rest])
-        tail, whose = lattices.walk(begin, draw) if len(begin) else (np.zeros(0, np.int64),) * 2
-        edges = np.concatenate([edges[:fresh], [taken], tail])
-        owner = np.concatenate([owner[: fresh + 1], whose + chunk + (follow < 0)])
-    drawn = [1.0 if value == -np.inf else float(-np.expm1(-np.exp(min(lp - value, 700)))) for _, _, lp in found]
-    return [(lattices.piece[e], lp, q) for (e, _, lp), q in zip(found, drawn, strict=True)]
-
-
-def _node(lattices: Lattices, nodes: np.ndarray, edges: np.ndarray, owner: np.ndarray, at: int) -> int:
-    """The node that edge number ``at`` of a path leaves."""
-    return int(lattices.end[edges[at - 1]] if at and owner[at - 1] == owner[at] else nodes[owner[at]])
+        sizes = np.array([len(begin) for _, begin, _ in going])
+        first = np.cumsum(sizes) - sizes
+        own = mix(np.array([seed for _, _, seed in going], np.uint64) + np.uint64(n))
+        keys = mix(np.repeat(own, sizes) + np.arange(sizes.sum(), dtype=np.uint64) - np.repeat(first, sizes).astype(np.uint64))
+        edges, count = lattices.walk(np.concatenate([begin for _, begin, _ in going]), keys)
+        place = np.concatenate([[0], np.cumsum(count)])
+        for (search, _, _), a, size in zip(going, first.tolist(), sizes.tolist(), strict=True):
+            search.grow(edges[place[a] : place[a + size]], count[a : a + size])
+    return [s.results() if s else [(np.zeros(0, np.int64), 0.0, 1.0)] for s in searches]
 
 
 def split(text: str | None) -> list[str]:
@@ -246,11 +295,8 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 3, seed: in
         for keys, texts in _groups(batches):
             cut = [split(t) for t in texts]
             lattices.add({c for chunks in cut for c in chunks})
-            rows = [
-                (key, n, ids(pieces), log_p, q)
-                for key, chunks in zip(keys, cut, strict=True)
-                for n, (pieces, log_p, q) in enumerate(sample(lattices, chunks, k, hash((seed, key or 0)) % 2**63))
-            ]
+            drawn = sample(lattices, cut, k, [hash((seed, key or 0)) % 2**63 for key in keys])
+            rows = [(key, n, ids(pieces), log_p, q) for key, found in zip(keys, drawn, strict=True) for n, (pieces, log_p, q) in enumerate(found)]
             offsets = np.cumsum([0, *[len(r[2]) for r in rows]])
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in ((0, pa.int64()), (1, pa.int32()), (3, pa.float64()), (4, pa.float64()))]

@@ -200,7 +200,7 @@ def test_sampled_segmentations_follow_their_probabilities():
     lattices = segment.Lattices(segment.Vocabulary(pieces, list(range(4, 260)), 260))
     chunks = segment.split("aa")
     lattices.add(set(chunks))
-    first = Counter(tuple(segment.sample(lattices, chunks, 2, s)[0][0].tolist()) for s in range(4000))
+    first = Counter(tuple(segment.sample(lattices, [chunks], 2, [s])[0][0][0].tolist()) for s in range(4000))
     weights = {(0, 1): 0.1, (3,): 0.1, (2, 1, 1): 0.008}
     assert all(abs(first[k] / 4000 - w / 0.208) < 0.03 for k, w in weights.items())
 
