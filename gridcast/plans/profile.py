@@ -18,6 +18,7 @@ from gridcast.operators import diagnostics as D
 from gridcast.operators import features as FT
 from gridcast.operators import grid as G
 from gridcast.operators import profile as PR
+from gridcast.operators.ranking import top_k
 from gridcast.sources.tables import DRIVERS, MEASURES, PRICE, read_holidays, read_panel
 
 KEYS = ["series_id"]
@@ -28,6 +29,12 @@ def _price_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.present_sequence(read_panel(spark, data_dir), KEYS, PRICE)
 
 
+def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` earliest panel rows of each series, as stored."""
+    panel = read_panel(spark, data_dir)
+    return top_k(panel, KEYS, [F.col("ts")], n).select(*panel.columns)
+
+
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each measure per series."""
     return PR.describe(read_panel(spark, data_dir), KEYS, MEASURES)

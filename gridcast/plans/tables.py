@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions.numeric import finite
 from gridcast.functions.timecols import DEFAULT_TZ, shift
 from gridcast.operators import calendar as C
 from gridcast.operators import clean as CL
@@ -76,14 +77,18 @@ def lag_slot_names(h: int) -> list[str | None]:
     return ["price_lag_1h", "price_lag_2h", "price_lag_3h", f"price_lag_{k4}h" if k4 > 3 else None, f"price_lag_{168 - h}h"]
 
 
-def multivariate_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, drop_incomplete: bool = True) -> DataFrame:
+def multivariate_table(
+    spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, drop_incomplete: bool = True, panel: DataFrame | None = None, clean: bool = True
+) -> DataFrame:
     """The multi-driver feature table: calendar fields and flags, the eight
     measures, price lags 1..168, driver lags at 1, 2, 3, 6, 12, 24, 48, 168,
     rolling price means and deviations, price differences, ``current_price`` and
     38 targets (313 columns besides the key and ts). Rows with any missing or
-    non-finite value are dropped when ``drop_incomplete``."""
-    panel = read_panel(spark, data_dir)
-    g = G.hourly_grid(panel, KEYS, MEASURES, before=168, after=FT.HORIZON)
+    non-finite value are dropped when ``drop_incomplete``. ``panel`` replaces the
+    stored one. Without ``clean``, copied values keep NaN and infinities; values
+    computed from such a price are NULL either way."""
+    panel = read_panel(spark, data_dir) if panel is None else panel
+    g = G.hourly_grid(panel, KEYS, MEASURES, before=168, after=FT.HORIZON, clean=clean).withColumn("_usable_price", finite(PRICE))
     g = C.with_is_holiday(g, read_holidays(spark, data_dir), tz=tz)
     w = FT.bw(KEYS)
     cols: dict[str, Column] = {}
@@ -98,8 +103,8 @@ def multivariate_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ,
     cols.update(FT.lag_columns(PRICE, range(1, 169), w))
     for d in DRIVERS:
         cols.update(FT.lag_columns(d, FT.DRIVER_LAGS, w))
-    cols.update(FT.rolling_mean_std_columns(PRICE, FT.ROLLING_WINDOWS, w))
-    cols.update(FT.difference_columns(PRICE, FT.DIFF_PERIODS, w))
+    cols.update(FT.rolling_mean_std_columns("_usable_price", FT.ROLLING_WINDOWS, w))
+    cols.update(FT.difference_columns("_usable_price", FT.DIFF_PERIODS, w))
     cols["current_price"] = F.col(PRICE)
     cols.update(FT.lead_columns(PRICE, FT.HORIZON, w))
     out = G.own_rows(g.select(*KEYS, "_blk", "_own", "ts", *FT.named(cols))).select(*KEYS, "ts", *cols)

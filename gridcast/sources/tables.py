@@ -72,6 +72,7 @@ SCHEMAS: dict[str, T.StructType] = {
         [T.StructField("holiday_date", T.DateType()), T.StructField("name", T.StringType())]
     ),
 }
+SCHEMAS["market_history"] = SCHEMAS["market_panel"]
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -87,6 +88,11 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "market_panel")
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived panel of further series, with the columns of the current one."""
+    return read_table(spark, data_dir, "market_history")
+
+
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "public_holidays")
 
