@@ -158,6 +158,35 @@ def test_edited_benchmark_items_are_found_and_others_left(spark, docs, empty):
     assert decontaminate.find_leaks(empty, bench).count() == 0
 
 
+def test_heavily_edited_benchmark_items_are_found_beside_whole_copies(spark):
+    rng = random.Random(7)
+    items = [(i, sentence(rng, 41)) for i in range(30)]
+    made = [(1000 + i, sentence(rng, 30) + " " + text) for i, text in items]
+    for every in (3, 4, 5):
+        for i, text in items:
+            edited = text.split()
+            edited[every - 1 :: every] = [f"new{k}" for k in range(len(edited[every - 1 :: every]))]
+            made.append((100 * every + i, sentence(rng, 30) + " " + " ".join(edited)))
+    # A foreign word after every word costs half the score.
+    made += [(600 + i, " x ".join(text.split())) for i, text in items]
+    found = decontaminate.find_leaks(spark.createDataFrame(made, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(base + i, i) for base in (300, 400, 500, 600, 1000) for i, _ in items}
+
+
+def test_every_copy_that_scores_enough_holds_a_seed():
+    rng = random.Random(8)
+    for _ in range(3000):
+        item = [f"w{k}" for k in range(rng.randint(3, 14))]
+        rate = rng.random()
+        copy = [w for word in item for w in rng.choice([[word, "x"], ["x"], []] if rng.random() < rate else [[word]])]
+        text = " ".join(copy)
+        seeds = decontaminate.Seeds([1], [" ".join(item)], 0.5)
+        hashes, _ = decontaminate.words([text])
+        score = decontaminate.align(seeds.items[0], hashes)[0] / len(item) if len(hashes) else 0
+        seeds.drop_common({int(k): 1 for k in decontaminate.pairs(hashes)} if len(hashes) > 1 else {})
+        assert (score >= 0.5) == bool(list(decontaminate._aligned(seeds, [text], 0.5))), (item, copy)
+
+
 def test_suffixes_are_sorted_and_equal_ones_marked():
     rng = random.Random(6)
     data = "".join(rng.choice(["ab" * 20, "abab" * 9 + "c", "b", "a" * 30]) for _ in range(200)).encode()
