@@ -1,7 +1,7 @@
 """Document quality rules: word and repetition counts, and lines shared across a host's documents.
 
-A line that stands in a large share of a host's distinct documents is page
-furniture. It is removed from every document but its first holder, and a document
+A line that stands in many of a host's distinct documents is page furniture, however
+large the host is. It is removed from every document but its first holder, and a document
 with too little left is rejected. Exact copies of a text count as one document, so
 a copied article doesn't turn its own lines into furniture.
 """
@@ -34,26 +34,19 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def frequent_lines(docs: DataFrame, share: float = 0.1, least: int = 20) -> DataFrame:
-    """Per host, the lines found in more than ``share`` of its distinct texts, and in more than ``least``.
+def frequent_lines(docs: DataFrame, least: int = 20) -> DataFrame:
+    """Where the rows of ``docs`` (doc_id, text, text_key, host) hold lines found in more than ``least`` of their host's distinct texts.
 
-    Returns ``host`` and ``frequent``, a map from line hash to the smallest doc_id that
-    holds the line. Lines per text bound its size: at most (lines per text) / share.
+    Returns host, doc_id, text_key and ``cut``, the places of these lines. The document
+    with the smallest doc_id that holds a line keeps it.
     """
-    texts = docs.where(F.length("text") > 0).select(
-        F.coalesce("source", F.lit("")).alias("host"), "doc_id", F.xxhash64("text").alias("text_key"), "text"
-    )
-    lines = texts.select(
-        "host",
-        "doc_id",
-        "text_key",
-        F.explode(F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), line_key))).alias("line"),
-    )
+    keys = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", line_key(x)))
+    lines = docs.where(F.length("text") > 0).select("host", "doc_id", "text_key", F.posexplode(keys).alias("place", "line")).where("line is not null")
     holders = lines.groupBy("host", "line", "text_key").agg(F.min("doc_id").alias("first_id"))
     counted = holders.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first_id").alias("first_id"))
-    hosts = texts.groupBy("host", "text_key").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("n_texts"))
-    common = counted.where(F.col("n") > least).join(hosts, "host").where(F.col("n") > share * F.col("n_texts"))
-    return common.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("line", "first_id"))).alias("frequent"))
+    common = counted.where((F.col("n") > least) & F.col("first_id").isNotNull()).drop("n")
+    later = lines.join(common, ["host", "line"]).where(~F.col("first_id").eqNullSafe(F.col("doc_id")))
+    return later.groupBy("host", "doc_id", "text_key").agg(F.collect_set("place").alias("cut"))
 
 
 def repeated_words(windows: Column) -> Column:
@@ -100,7 +93,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, share: float = 0.1, least: int = 20, least_words: int = 50, least_left: float = 0.3, carry: tuple[str, ...] = ()
+    docs: DataFrame, least: int = 20, least_words: int = 50, least_left: float = 0.3, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, source), with its counts, cleaned text and verdict.
 
@@ -111,22 +104,20 @@ def judge_quality(
     rows each get their verdict; of the other columns only those in ``carry`` are kept.
     """
     base = docs.select("doc_id", "text", "source", *carry)
-    counted = text_counts(base.withColumn("host", F.coalesce("source", F.lit(""))))
-    joined = counted.join(frequent_lines(base, share, least), "host", "left")
-    lines = F.split("text", "\n")
-
-    def stays(line: Column) -> Column:
-        first = F.element_at("frequent", line_key(line))
-        return first.isNull() | (first == F.col("doc_id"))
-
-    clean = F.when(F.col("frequent").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, stays), "\n"))
+    base = base.withColumn("host", F.coalesce("source", F.lit(""))).withColumn("text_key", F.xxhash64("text"))
+    cuts = frequent_lines(base, least).withColumnsRenamed({"host": "at", "doc_id": "id", "text_key": "key"})
+    counted = text_counts(base)
+    on = counted["doc_id"].eqNullSafe(cuts["id"]) & (counted["text_key"] == cuts["key"]) & (counted["host"] == cuts["at"])
+    joined = counted.join(cuts, on, "left")
+    stay = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("cut", i))
+    clean = F.when(F.col("cut").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
     left = F.when(F.col("clean_text") == F.col("text"), F.col("n_words")).otherwise(F.size(words_of(F.col("clean_text"))))
     depleted = (left < least_words) | (left < least_left * F.col("n_words"))
     return (
         joined.withColumn("clean_text", clean)
         .withColumn("n_words_left", F.coalesce(left, F.lit(0)).cast("long"))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(True)))
-        .drop("host", "frequent")
+        .drop("host", "text_key", "at", "id", "key", "cut")
     )
 
 

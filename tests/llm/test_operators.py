@@ -64,6 +64,16 @@ def test_lines_of_most_documents_go_and_depleted_documents_are_rejected(spark):
     assert not got[30].kept
 
 
+def test_frequent_lines_go_from_large_hosts_too_and_clean_documents_stay(spark):
+    rng = random.Random(3)
+    licence = "all rights reserved " * 30
+    clean = [(i, f"{sentence(rng, 60)}\n{'thank you' if i % 50 == 0 else 'bye ' + sentence(rng, 3)}", "h") for i in range(900)]
+    made = clean + [(1000 + i, f"{licence}\n{sentence(rng, 20)}", "h") for i in range(40)]
+    got = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(made, "doc_id long, text string, source string")).collect()}
+    assert all(licence not in got[1000 + i].clean_text and got[1000 + i].n_words_left == 20 for i in range(1, 40))
+    assert all(got[i].clean_text == text and got[i].kept for i, text, _ in clean)
+
+
 def test_url_rules_prefer_the_longest_and_fit_subdomains(spark):
     urls = ["http://a.b.org/x", "https://B.org/no/1?q", "ftp://xb.org", None, "b.org/no", "http://b.org/no/1#/yes", "://b.org/no/1"]
     rules = spark.createDataFrame([("b.org", "/no", "block"), ("org", "/", "allow"), ("b.org", "/no/1", "allow")], "host string, path string, verdict string")
