@@ -1,8 +1,8 @@
 """Personal data in texts: fixed patterns, and identifiers found by bootstrapped contexts.
 
 The fixed patterns find mail addresses, IP addresses, card and phone numbers. Their
-finds are the seeds of a graph that links the words before an identifier with the
-identifiers seen there. Scores pass between both sides for a few rounds; contexts that
+finds are the seeds of a graph that links the last word and the last two words before an
+identifier with the identifiers seen there. Scores pass between both sides for a few rounds; contexts that
 keep a high score then reveal identifiers that no fixed pattern covers.
 """
 
@@ -81,10 +81,10 @@ def base_spans(text: Column) -> dict[str, Column]:
     }
 
 
-def context(lead: Column) -> Column:
-    """The last word or two of ``lead`` in lower case; null if it has none."""
+def contexts(lead: Column) -> Column:
+    """The last word of ``lead`` and, if there are two, its last two, in lower case; null if it has none."""
     words = F.trim(F.regexp_replace(F.lower(F.regexp_extract(lead, LEAD, 0)), r"[^\p{L}]+", " "))
-    return F.when(words != "", words)
+    return F.when(words != "", F.array_distinct(F.array(F.substring_index(words, " ", -1), words)))
 
 
 def trusted_contexts(seen: DataFrame, rounds: int = 3, least_score: float = 0.6, least_seeds: int = 5) -> DataFrame:
@@ -95,7 +95,7 @@ def trusted_contexts(seen: DataFrame, rounds: int = 3, least_score: float = 0.6,
     scores. Returns the contexts that end at ``least_score`` or more and have at least
     ``least_seeds`` distinct seeds.
     """
-    edges = seen.where("context is not null").groupBy("context", "value").agg(F.max("seed").alias("seed"))
+    edges = seen.groupBy("context", "value").agg(F.max("seed").alias("seed"))
     trust = F.col("seed").cast("double")
     for _ in range(rounds):
         scored = edges.withColumn("trust", trust) if "trust" not in edges.columns else edges
@@ -133,8 +133,9 @@ def personal_data(
         "doc_id", "text_key", F.transform(F.concat(*KINDS), lambda s: _mark(s, True)).alias("seeds"), F.transform(free, lambda s: _mark(s, False)).alias("others")
     )
     work = marked.select("doc_id", "text_key", F.explode(F.concat("seeds", "others")).alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
-    good = trusted_contexts(work.select("context", "value", "seed"), rounds, least_score, least_seeds)
-    revealed = work.where("not seed").join(good, "context").groupBy("doc_id", "text_key").agg(
+    linked = work.withColumn("context", F.explode("contexts")).drop("contexts")
+    good = trusted_contexts(linked.select("context", "value", "seed"), rounds, least_score, least_seeds)
+    revealed = linked.where("not seed").join(good, "context").groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("context")
     )
     spans = {k: F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))) for k in KINDS}
@@ -146,7 +147,7 @@ def personal_data(
 
 def _mark(span: Column, seed: bool) -> Column:
     return F.struct(
-        context(span["lead"]).alias("context"), span["value"].alias("value"), span["start"].alias("start"), span["end"].alias("end"), F.lit(seed).alias("seed")
+        contexts(span["lead"]).alias("contexts"), span["value"].alias("value"), span["start"].alias("start"), span["end"].alias("end"), F.lit(seed).alias("seed")
     )
 
 

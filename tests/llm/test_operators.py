@@ -129,6 +129,15 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert [s.value for s in got[99]] == ["XK12345678"] and not got[98]
 
 
+def test_a_cue_after_changing_words_reveals_identifiers(spark):
+    # All identifiers are made up for the test.
+    before = ["her", "office", "call", "his", "new", "old", "home", "work"]
+    made = [(i, f"{w} phone +31 20 555 01{i:02} ok") for i, w in enumerate(before)]
+    made += [(98, "my phone 020-5550199 ok"), (99, "phone 020-5550198"), (97, "my room 020-5550197 ok")]
+    got = {r.doc_id: [s.value for s in r.context] for r in pii.personal_data(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert {i: v for i, v in got.items() if v} == {98: ["020-5550199"], 99: ["020-5550198"]}
+
+
 def test_chat_windows_keep_budget_and_give_every_turn_once(spark):
     rng = random.Random(3)
     turns = [(1, 0, "system", "be kind")] + [(1, i, ("user", "assistant")[i % 2], f"{i} </s> \\ <|end|> " + sentence(rng, rng.randint(0, 30))) for i in range(1, 60)]
