@@ -69,8 +69,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three distinct sampled segmentations of every document."""
-    return encode_samples(table(spark, data_dir, "documents"), Vocabulary.load(), k=3)
+    """Three distinct sampled segmentations of every document, and whether each decodes to its text."""
+    return encode_samples(table(spark, data_dir, "documents"), Vocabulary.load(), k=3, verify=True)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -268,18 +268,19 @@ def split(text: str | None) -> list[str]:
     return CHUNK.findall(SPACE + text.replace(SPACE, LITERAL).replace(" ", SPACE)) if text else []
 
 
-def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 3, seed: int = 0) -> DataFrame:
+def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 3, seed: int = 0, verify: bool = False) -> DataFrame:
     """Up to ``k`` distinct sampled segmentations of every row of ``docs`` (doc_id, text).
 
     Returns doc_id, sample (0 for the largest noisy value), pieces, log_prob, and inclusion, the
     chance of a segmentation to be among the k; with it, 1 / inclusion weighs samples without bias. The noise follows from
     doc_id and ``seed``, so runs agree. A null or empty text has one segmentation, the empty one.
     Repeated rows are encoded alike; other columns are left out.
+    ``verify`` decodes every segmentation and adds ``exact``: whether that gives the row's text, a null text being empty.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, vocabulary.bytes_of() if verify else []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own, meaning = shared.value
         lattices, byte_ids = Lattices(own), np.array(own.byte_ids)
 
         def ids(pieces: np.ndarray) -> np.ndarray:
@@ -300,9 +301,14 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 3, seed: in
             offsets = np.cumsum([0, *[len(r[2]) for r in rows]])
             pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()))
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in ((0, pa.int64()), (1, pa.int32()), (3, pa.float64()), (4, pa.float64()))]
-            yield pa.RecordBatch.from_arrays([*columns[:2], pieces, *columns[2:]], ["doc_id", "sample", "pieces", "log_prob", "inclusion"])
+            names = ["doc_id", "sample", "pieces", "log_prob", "inclusion"]
+            if verify:
+                wanted = [text or "" for text, found in zip(texts, drawn, strict=True) for _ in found]
+                columns.append(pa.array([text_of(r[2].tolist(), meaning) == text for r, text in zip(rows, wanted, strict=True)], pa.bool_()))
+                names.append("exact")
+            yield pa.RecordBatch.from_arrays([*columns[:2], pieces, *columns[2:]], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, RESULT)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, RESULT + ", exact boolean" * verify)
 
 
 def _groups(batches: Iterator[pa.RecordBatch], most_chars: int = 1_000_000) -> Iterator[tuple[list, list]]:
@@ -320,12 +326,17 @@ def _groups(batches: Iterator[pa.RecordBatch], most_chars: int = 1_000_000) -> I
             yield keys, texts
 
 
+def text_of(pieces: list[int], meaning: list[bytes]) -> str:
+    """The text that piece ids stand for, without the space put before it."""
+    return b"".join(map(meaning.__getitem__, pieces)).decode("utf-8", "replace")[1:]
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Adds ``text``, the exact text that the ``pieces`` of each row stand for; null for null pieces."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.bytes_of())
 
     @F.udf("string", useArrow=True)
-    def text_of(pieces: list[int] | None) -> str | None:
-        return None if pieces is None else b"".join(map(shared.value.__getitem__, pieces)).decode("utf-8", "replace")[1:]
+    def decoded(pieces: list[int] | None) -> str | None:
+        return None if pieces is None else text_of(pieces, shared.value)
 
-    return encoded.withColumn("text", text_of("pieces"))
+    return encoded.withColumn("text", decoded("pieces"))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.llm import chat, decontaminate, extract, html_samples, neardup, pii, quality, repeats, scoring, segment, suffixes, urlrules
+from gridcast.llm import chat, decontaminate, extract, html_samples, neardup, pii, quality, queries, repeats, scoring, segment, suffixes, urlrules
 
 SCHEMA = "doc_id long, text string, source string, frequent string, host string, words string"
 
@@ -243,6 +243,20 @@ def test_segmentations_are_distinct_and_decode_exactly(spark, docs, rows, empty)
     assert segment.encode_samples(empty, vocabulary).count() == 0
 
 
+def test_the_segmentation_query_decodes_every_row(spark, docs, tmp_path, monkeypatch):
+    pieces = [(p, i + 256, -1.0 - i / 9) for i, p in enumerate(["▁", "b", "a", "ba", "▁ba", "ti"])]
+    vocabulary = segment.Vocabulary(pieces, list(range(256)), 300)
+    monkeypatch.setattr(segment.Vocabulary, "load", lambda: vocabulary)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_segmentations(spark, str(tmp_path)).collect()
+    assert len(got) >= docs.count() and all(r.exact for r in got)
+    # A vocabulary that decodes one piece wrongly shows.
+    right = vocabulary.bytes_of()
+    monkeypatch.setattr(segment.Vocabulary, "bytes_of", lambda self: [*right[:258], b"?", *right[259:]])
+    wrong = queries.document_segmentations(spark, str(tmp_path)).collect()
+    assert all(r.exact == (258 not in r.pieces) for r in wrong) and not all(r.exact for r in wrong)
+
+
 def test_sampled_segmentations_follow_their_probabilities():
     pieces = [("▁a", 0, math.log(0.5)), ("a", 1, math.log(0.2)), ("▁", 2, math.log(0.2)), ("▁aa", 3, math.log(0.1))]
     lattices = segment.Lattices(segment.Vocabulary(pieces, list(range(4, 260)), 260))
