@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.decontaminate import find_leaks
 from gridcast.llm.extract import extract_pages
+from gridcast.llm.lines import without_shared_lines
 from gridcast.llm.neardup import near_duplicates
 from gridcast.llm.pii import KINDS, personal_data, span_digest
 from gridcast.llm.quality import judge_quality
@@ -82,3 +83,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of every document, learnt from six sevenths of them."""
     return score_documents(table(spark, data_dir, "documents"))
+
+
+def document_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without long lines that five or more documents share."""
+    kept = without_shared_lines(table(spark, data_dir, "documents"), min_chars=40, min_docs=5)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
