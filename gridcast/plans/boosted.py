@@ -1,300 +1,179 @@
 """Boosted-tree forecasting jobs on the multivariate feature table.
 
-Inputs are all feature columns of the multivariate table at the origin; train
-origins lie before the cut (30 days before each series' last timestamp) and
-test origins at or after it. Rows need every feature present; a label needs
-its target. When a dataset has no train origins the jobs return empty results.
+Inputs are the feature columns of the multivariate table at the origin. Train origins lie before
+the cut (30 days before each series' last timestamp) and test origins at or after it. There is one
+model for each series and horizon. Rows with missing inputs teach, too; forecasts need all inputs.
+Without train origins the jobs return no rows.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.timecols import DEFAULT_TZ, shift
-from gridcast.operators import boosting as B
 from gridcast.operators import clean as CL
 from gridcast.operators import evaluate as E
-from gridcast.operators import linear as L
+from gridcast.operators import series_models as M
+from gridcast.operators import trees as T
+from gridcast.operators import tuning as TU
 from gridcast.plans import tables as TB
 from gridcast.session import work_dir
 from gridcast.sources.tables import read_panel
 
 KEYS = TB.KEYS
+KEY = KEYS[0]
 HORIZONS = TB.HORIZONS
-FORECAST_SCHEMA = "series_id string, origin timestamp, target_ts timestamp, horizon int, predicted double, actual double"
+FORECAST = "origin timestamp, horizon int, predicted double, actual double"
 
 
-def _label(h: int) -> str:
-    return f"target_t{h}"
-
-
-def split_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def split_table(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, panel: DataFrame | None = None) -> DataFrame:
     """The multivariate feature table with ``split``, written once to the shared checkpoint folder.
 
-    Every model fit reads these rows instead of recomputing the feature
-    windows. Filters over hundreds of columns are applied on top of the stored
-    rows, where the plan no longer carries the window aliases (inferring
-    constraints through them grows exponentially with the column count).
+    Every model fit reads these rows instead of recomputing the feature windows. ``panel`` replaces the stored one.
     """
-    t = TB.with_split(TB.multivariate_table(spark, data_dir, tz, drop_incomplete=False), read_panel(spark, data_dir))
-    return t.checkpoint()
+    work_dir(spark)
+    panel = read_panel(spark, data_dir) if panel is None else panel
+    return TB.with_split(TB.multivariate_table(spark, data_dir, tz, drop_incomplete=False, panel=panel), panel).checkpoint()
 
 
-def feature_frame(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, features: list[str] | None = None) -> tuple[DataFrame, list[str]]:
-    """Complete multivariate feature rows with ``split``, assembled into a vector; and the feature names."""
-    t = split_table(spark, data_dir, tz)
-    feats = features or TB.feature_columns(t)
-    rows = CL.drop_incomplete(t, feats)
-    return B.assemble(rows, feats).persist(), feats
+def _forecast_rows(found: DataFrame, *more: str) -> DataFrame:
+    target = shift("origin", hours=F.col("horizon")).alias("target_ts")
+    return found.select(KEY, "origin", target, "horizon", "predicted", "actual", *more)
 
 
-def _has_rows(df: DataFrame) -> bool:
-    return len(df.limit(1).collect()) > 0
+def _tested(series: M.Series, h: int) -> np.ndarray:
+    """Test rows with all inputs and the target."""
+    return ~series.train & series.complete & series.label(h)[1]
 
 
-def _forecast_rows(scored: DataFrame) -> DataFrame:
-    return scored.select(
-        *KEYS,
-        F.col("ts").alias("origin"),
-        shift("ts", hours=F.col("horizon")).alias("target_ts"),
-        F.col("horizon").cast("int").alias("horizon"),
-        "predicted",
-        "actual",
-    )
+def point_forecasts(table: DataFrame, horizons: Sequence[int] = HORIZONS, settings: T.Settings = M.POINT) -> DataFrame:
+    """Squared-error forecasts of the test rows of a feature table with ``split``."""
 
+    def fit(series: M.Series, h: int):
+        if model := M.point(series, h, settings):
+            yield series.rows(h, _tested(series, h), predicted=model[1])
 
-def boosted_models(spark: SparkSession, data_dir: str, horizons=HORIZONS, params: dict | None = None, features: list[str] | None = None, tz: str = DEFAULT_TZ):
-    """(models by horizon, assembled frame, feature names); models is empty without train rows."""
-    work_dir(spark)
-    frame, feats = feature_frame(spark, data_dir, tz, features)
-    train = frame.filter(F.col("split") == "train").select(*KEYS, "ts", B.VEC, *[_label(h) for h in horizons]).persist()
-    if not _has_rows(train):
-        return {}, frame, feats
-    models = B.fit_per_horizon(train, list(horizons), lambda h: B.gbt(params, label=_label(h)), _label)
-    return models, frame, feats
-
-
-def boosted_forecast(spark: SparkSession, data_dir: str, params: dict | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Direct squared-error boosted-tree forecasts 1..38 hours ahead, one model per horizon."""
-    models, frame, _ = boosted_models(spark, data_dir, params=params, tz=tz)
-    if not models:
-        return spark.createDataFrame([], FORECAST_SCHEMA)
-    test = frame.filter(F.col("split") == "test")
-    return _forecast_rows(B.predict_per_horizon(models, test, _label, [*KEYS, "ts"]))
-
-
-def _importance_rows(spark: SparkSession, models: dict, feats: list[str], frame: DataFrame) -> DataFrame:
-    imp = spark.createDataFrame(B.importances(models, feats), "horizon int, feature string, importance double")
-    series = frame.filter(F.col("split") == "train").select(*KEYS).distinct()
-    per = series.select(*KEYS, F.explode(F.array(*[F.lit(h) for h in sorted(models)])).alias("horizon"))
-    # The importance table has one row per (horizon, feature) of the fitted models, a bounded size.
-    return per.join(F.broadcast(imp), "horizon").select(*KEYS, "horizon", "feature", "importance")
-
-
-def gain_importance(spark: SparkSession, data_dir: str, params: dict | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Normalised split-gain importance of every input of the boosted model per horizon."""
-    models, frame, feats = boosted_models(spark, data_dir, params=params, tz=tz)
-    if not models:
-        return spark.createDataFrame([], "series_id string, horizon int, feature string, importance double")
-    return _importance_rows(spark, models, feats, frame)
-
-
-def select_top_features(spark: SparkSession, data_dir: str, k: int = 100, params: dict | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The feature rows narrowed to the k most important inputs of a first fit at horizon 1, with all targets."""
-    models, frame, feats = boosted_models(spark, data_dir, horizons=[1], params=params, tz=tz)
-    targets = [_label(h) for h in HORIZONS]
-    if not models:
-        chosen = feats[:0]
-    else:
-        ranked = sorted(B.importances(models, feats), key=lambda r: (-r[2], r[1]))
-        chosen = [f for _, f, _ in ranked[:k]]
-    out = frame.select(*KEYS, "ts", F.array(*[F.lit(c) for c in chosen]).cast("array<string>").alias("selected"), *chosen, *targets)
-    return out
-
-
-def feature_set_ablation(spark: SparkSession, data_dir: str, horizons=HORIZONS, params: dict | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    return _forecast_rows(M.fit_each(table, KEY, TB.feature_columns(table), list(horizons), fit, FORECAST))
+
+
+def boosted_forecast(spark: SparkSession, data_dir: str, settings: T.Settings = M.POINT, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Direct squared-error boosted-tree forecasts 1..38 hours ahead."""
+    return point_forecasts(split_table(spark, data_dir, tz), settings=settings)
+
+
+def _gains(table: DataFrame, horizons: Sequence[int], settings: T.Settings) -> DataFrame:
+    features = TB.feature_columns(table)
+
+    def fit(series: M.Series, h: int):
+        if model := M.point(series, h, settings):
+            total = np.zeros(len(features))
+            for (tree,) in model[0]:
+                np.add.at(total, tree.feature, tree.gain)
+            share = total / total.sum() if total.any() else total
+            yield {"horizon": np.full(len(features), h), "feature": np.array(features, object), "importance": share}
+
+    return M.fit_each(table, KEY, features, list(horizons), fit, "horizon int, feature string, importance double")
+
+
+def gain_importance(spark: SparkSession, data_dir: str, settings: T.Settings = M.POINT, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each input's share of the split gain of the boosted models, per series and horizon."""
+    return _gains(split_table(spark, data_dir, tz), HORIZONS, settings)
+
+
+def select_top_features(spark: SparkSession, data_dir: str, k: int = 100, settings: T.Settings = M.POINT, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The complete feature rows narrowed to the k inputs with most gain in first fits one hour ahead, with all targets.
+
+    Gains are averaged over the series, so that all rows have the same columns.
+    """
+    table = split_table(spark, data_dir, tz)
+    ranked = _gains(table, [1], settings).groupBy("feature").agg(F.avg("importance").alias("gain"))
+    # One row for each input at most.
+    chosen = [r.feature for r in ranked.orderBy(F.desc("gain"), "feature").limit(k).collect()]
+    targets = [f"target_t{h}" for h in HORIZONS]
+    rows = CL.drop_incomplete(table, [*TB.feature_columns(table), *targets])
+    return rows.select(*KEYS, "ts", F.array(*[F.lit(c) for c in chosen]).cast("array<string>").alias("selected"), *chosen, *targets)
+
+
+def feature_set_ablation(spark: SparkSession, data_dir: str, horizons=HORIZONS, settings: T.Settings = M.POINT, tz: str = DEFAULT_TZ) -> DataFrame:
     """Boosted forecasts on each named feature set; RMSE and spread of predictions per series, set and horizon."""
-    work_dir(spark)
-    frame, feats = feature_frame(spark, data_dir, tz)
-    schema = "series_id string, feature_set string, horizon int, n bigint, rmse double, std_predicted double"
-    if not _has_rows(frame.filter(F.col("split") == "train")):
-        return spark.createDataFrame([], schema)
-    parts = []
-    for name in TB.FEATURE_SETS:
-        chosen = [f for f in feats if TB.in_feature_set(name, f)]
-        sub = B.assemble(frame.drop(B.VEC), chosen)
-        train = sub.filter(F.col("split") == "train").persist()
-        models = B.fit_per_horizon(train, list(horizons), lambda h: B.gbt(params, label=_label(h)), _label)
-        pred = B.predict_per_horizon(models, sub.filter(F.col("split") == "test"), _label, [*KEYS, "ts"])
-        e = F.col("predicted") - F.col("actual")
-        parts.append(
-            pred.groupBy(*KEYS, "horizon").agg(
-                F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"), F.stddev_pop("predicted").alias("std_predicted")
-            ).withColumn("feature_set", F.lit(name))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*KEYS, "feature_set", F.col("horizon").cast("int").alias("horizon"), "n", "rmse", "std_predicted")
-
-
-def _long_frames(spark: SparkSession, data_dir: str, tz: str, horizons=HORIZONS):
-    """Train and test frames in long form (one row per origin and horizon) with ``horizon`` among the inputs."""
-    t = split_table(spark, data_dir, tz)
-    feats = TB.feature_columns(t)
-    rows = CL.drop_incomplete(t, feats)
-    long = L.long_by_horizon(rows, KEYS, horizons)
-    long = B.assemble(long, [*feats, "horizon"]).select(*KEYS, "ts", "split", "horizon", "label", B.VEC).checkpoint()
-    train = long.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    test = long.filter((F.col("split") == "test") & F.col("label").isNotNull())
-    return train, test, feats
+    table = split_table(spark, data_dir, tz)
+    features = TB.feature_columns(table)
+    sets = {name: [i for i, f in enumerate(features) if TB.in_feature_set(name, f)] for name in TB.FEATURE_SETS}
+
+    def fit(series: M.Series, task: tuple[str, int]):
+        name, h = task
+        part = series.only(sets[name], M.ANCHOR in [features[i] for i in sets[name]])
+        if model := M.point(part, h, settings):
+            rows = part.rows(h, _tested(part, h), predicted=model[1])
+            yield rows | {"feature_set": np.full(len(rows["actual"]), name, object)}
+
+    tasks = [(name, h) for h in horizons for name in sets]
+    found = M.fit_each(table, KEY, features, tasks, fit, "feature_set string, horizon int, predicted double, actual double")
+    error = F.col("predicted") - F.col("actual")
+    return found.groupBy(KEY, "feature_set", "horizon").agg(
+        F.count("*").alias("n"), F.sqrt(F.avg(error * error)).alias("rmse"), F.stddev_pop("predicted").alias("std_predicted")
+    )
 
 
 def quantile_forecast(
-    spark: SparkSession, data_dir: str, quantiles=(0.05, 0.5, 0.95), rounds: int = 8, depth: int = 4, step: float = 0.5, tz: str = DEFAULT_TZ
+    spark: SparkSession, data_dir: str, quantiles=(0.05, 0.5, 0.95), settings: T.Settings = M.SPREAD, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Boosted pinball-loss forecasts at the 5th, 50th and 95th percentiles.
+    """Boosted pinball-loss forecasts at rising ``quantiles``, by default q05, q50 and q95; ``predicted`` is the middle one."""
+    names = [f"q{round(q * 100):02d}" for q in quantiles]
+    table = split_table(spark, data_dir, tz)
 
-    Each quantile starts from the pooled train quantile; every round fits a tree to the
-    pinball gradient ``q - 1[y < f]`` and moves each leaf by the q-quantile of its
-    residuals. Crossing quantiles are sorted; ``predicted`` is the median.
-    """
-    work_dir(spark)
-    train, test, _ = _long_frames(spark, data_dir, tz)
-    names = [f"q{int(round(q * 100)):02d}" for q in quantiles]
-    schema = FORECAST_SCHEMA + "".join(f", {n} double" for n in names)
-    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
-    if not _has_rows(train):
-        return spark.createDataFrame([], schema)
-    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
-
-    def run(q: float):
-        # All series start from the pooled training quantile, which holds up better than
-        # per-series starts when a short series' test period shifts away from its training level.
-        start = train.agg(F.percentile_approx("label", q, 10000)).first()[0]
-        _, scored = B.leaf_boost(
-            train,
-            test,
-            "label",
-            rounds,
-            depth,
-            step,
-            F.lit(float(start)),
-            gradient=lambda y, f: F.lit(q) - (y < f).cast("double"),
-            leaf_value=lambda y, f: F.percentile_approx(y - f, q, 10000),
-            seed=int(q * 1000),
-        )
-        return scored.select(*KEYS, "ts", "horizon", "label", F.col("_f").alias(f"_q{int(round(q * 1000))}"))
-
-    with ThreadPoolExecutor(max_workers=len(quantiles)) as pool:
-        results = list(pool.map(run, quantiles))
-    out = results[0]
-    for q, r in zip(quantiles[1:], results[1:]):
-        out = out.join(r, [*KEYS, "ts", "horizon", "label"])
-    ordered = F.array_sort(F.array(*[F.col(f"_q{int(round(q * 1000))}") for q in quantiles]))
-    out = out.withColumn("_qs", ordered)
-    median = names[len(names) // 2]
-    cols = {n: F.element_at("_qs", i + 1) for i, n in enumerate(names)}
-    out = out.withColumns(cols).withColumn("predicted", F.col(median)).withColumn("actual", F.col("label"))
-    return _forecast_rows(out).join(out.select(*KEYS, F.col("ts").alias("origin"), "horizon", *names), [*KEYS, "origin", "horizon"])
-
-
-def _gaussian_boost(train: DataFrame, test: DataFrame, rounds: int, depth: int, step: float) -> tuple[DataFrame, list]:
-    """Fits the Gaussian model on ``train`` and scores ``test``; also returns the mean-model trees.
-
-    Each mean tree is fitted to ``y - mu`` with squared error, so its leaf
-    prediction is the leaf's mean residual, the value the mean moves by. The mean
-    is therefore the series start plus ``step`` times the sum of the trees.
-    """
-    from pyspark.ml.regression import DecisionTreeRegressor
-
-    # Each series starts from the normal fitted to its own training labels.
-    start = train.groupBy(*KEYS).agg(F.avg("label").alias("_mu"), F.log(F.greatest(F.coalesce(F.stddev_pop("label"), F.lit(1.0)), F.lit(1e-6))).alias("_ls"))
-    tr = train.join(start, KEYS)
-    sc = test.join(start, KEYS)
-    z = (F.col("label") - F.col("_mu")) / F.exp(F.col("_ls"))
-    mean_trees = []
-    for r in range(rounds):
-        tr = tr.withColumns({"_gm": F.col("label") - F.col("_mu"), "_gs": z * z - 1.0})
-        tm = DecisionTreeRegressor(featuresCol=B.VEC, labelCol="_gm", maxDepth=depth, minInstancesPerNode=8, seed=31 + r, leafCol="_lm", predictionCol="_pm").fit(tr)
-        ts_ = DecisionTreeRegressor(featuresCol=B.VEC, labelCol="_gs", maxDepth=depth, minInstancesPerNode=8, seed=71 + r, leafCol="_lsl", predictionCol="_ps").fit(tr)
-        ltr = ts_.transform(tm.transform(tr))
-        # Leaf tables have at most 2^depth rows each.
-        vm = F.broadcast(ltr.groupBy("_lm").agg(F.avg(F.col("label") - F.col("_mu")).alias("_vm")))
-        vs = F.broadcast(ltr.groupBy("_lsl").agg((0.5 * F.log(F.greatest(F.avg(z * z), F.lit(1e-12)))).alias("_vs")))
-
-        def update(df):
-            return (
-                df.join(vm, "_lm", "left")
-                .join(vs, "_lsl", "left")
-                .withColumns(
-                    {
-                        "_mu": F.col("_mu") + step * F.coalesce(F.col("_vm"), F.lit(0.0)),
-                        "_ls": F.col("_ls") + step * F.coalesce(F.col("_vs"), F.lit(0.0)),
-                    }
-                )
-                .drop("_lm", "_lsl", "_pm", "_ps", "_vm", "_vs", "_gm", "_gs")
-            )
-
-        tr = update(ltr)
-        sc = update(ts_.transform(tm.transform(sc)))
-        if (r + 1) % 3 == 0:
-            tr = tr.checkpoint()
-            sc = sc.checkpoint()
-        mean_trees.append(tm)
-    return sc, mean_trees
-
-
-def gaussian_forecast(
-    spark: SparkSession, data_dir: str, rounds: int = 10, depth: int = 3, step: float = 0.3, tz: str = DEFAULT_TZ
-) -> DataFrame:
-    """Boosted Gaussian forecasts: a mean and a log standard deviation fitted jointly by the likelihood.
+    def fit(series: M.Series, h: int):
+        found = M.quantiles(series, h, np.array(quantiles), settings)
+        if found is not None:
+            columns = {n: found[:, i] for i, n in enumerate(names)}
+            yield series.rows(h, _tested(series, h), predicted=columns[names[len(names) // 2]], **columns)
 
-    Mean and log scale start from each series' training mean and deviation.
-    Each round fits one tree to the mean gradient ``y - mu`` and one to the
-    log-scale gradient ``z^2 - 1`` (``z = (y - mu)/sigma``); a leaf moves the mean
-    by the mean residual and the log scale by ``log(mean z^2)/2``, the
-    likelihood optimum for a shift within that leaf.
-    """
-    work_dir(spark)
-    train, test, _ = _long_frames(spark, data_dir, tz)
-    schema = FORECAST_SCHEMA + ", predicted_std double"
-    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
-    if not _has_rows(train):
-        return spark.createDataFrame([], schema)
-    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
-    sc, _ = _gaussian_boost(train, test, rounds, depth, step)
-    out = sc.withColumns({"predicted": F.col("_mu"), "actual": F.col("label"), "predicted_std": F.exp("_ls")})
-    return _forecast_rows(out).join(out.select(*KEYS, F.col("ts").alias("origin"), "horizon", "predicted_std"), [*KEYS, "origin", "horizon"])
-
-
-def shapley_importance(
-    spark: SparkSession, data_dir: str, rounds: int = 10, depth: int = 3, step: float = 0.3, tz: str = DEFAULT_TZ
-) -> DataFrame:
-    """Mean absolute Shapley value of each feature for the Gaussian model's mean, per series and horizon.
+    columns = ", ".join([FORECAST, *[f"{n} double" for n in names]])
+    return _forecast_rows(M.fit_each(table, KEY, TB.feature_columns(table), HORIZONS, fit, columns), *names)
+
+
+def _gaussian_model(series: M.Series, h: int, settings: T.Settings) -> tuple[list[list[T.Tree]], np.ndarray] | None:
+    weight = (series.train & series.label(h)[1]).astype(float)
+    return M.last(M.gaussian(series, h, weight, settings)) if weight.any() else None
+
+
+def gaussian_forecast(spark: SparkSession, data_dir: str, settings: T.Settings = M.SPREAD, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Boosted Gaussian forecasts: a mean and a standard deviation fitted jointly by their likelihood."""
+    table = split_table(spark, data_dir, tz)
+
+    def fit(series: M.Series, h: int):
+        if model := _gaussian_model(series, h, settings):
+            yield series.rows(h, _tested(series, h), predicted=model[1][:, 0], predicted_std=np.exp(model[1][:, 1]))
 
-    The mean model of ``gaussian_forecast`` is refitted with the same settings;
-    its values are computed exactly (interventional Shapley against the test rows
-    of the same series and horizon, see ``operators.shapley``), so they add up to
-    each prediction minus the group's mean prediction. ``horizon`` is constant
-    within a group and gets no share.
+    columns = FORECAST + ", predicted_std double"
+    return _forecast_rows(M.fit_each(table, KEY, TB.feature_columns(table), HORIZONS, fit, columns), "predicted_std")
+
+
+def shapley_importance(spark: SparkSession, data_dir: str, settings: T.Settings = M.SPREAD, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Mean absolute Shapley value of each input for the Gaussian model's mean, per series and horizon.
+
+    Values are exact, with the test rows of the series and horizon as background, and add up to each forecast
+    minus the mean forecast.
     """
-    from gridcast.operators import shapley as SH
+    table = split_table(spark, data_dir, tz)
+    features = TB.feature_columns(table)
 
-    work_dir(spark)
-    train, test, feats = _long_frames(spark, data_dir, tz)
-    schema = "series_id string, horizon int, feature string, importance double"
-    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
-    if not _has_rows(train):
-        return spark.createDataFrame([], schema)
-    test = test.select(*KEYS, "ts", "horizon", "label", B.VEC)
-    _, trees = _gaussian_boost(train, test, rounds, depth, step)
-    values, used = SH.shapley_values(test, B.VEC, [*KEYS, "horizon"], [(step, t) for t in trees])
-    imp = SH.mean_abs_importance(values, [*KEYS, "horizon"], [j for j in used if j < len(feats)], feats)
-    return imp.select(*KEYS, F.col("horizon").cast("int").alias("horizon"), "feature", F.col("importance").cast("double").alias("importance"))
+    def fit(series: M.Series, h: int):
+        rows = _tested(series, h)
+        if rows.any() and (model := _gaussian_model(series, h, settings)):
+            values = T.shapley([mean for mean, _ in model[0]], series.levels[rows])
+            y, known = series.label(h)
+            _, slope = series.line(y, (series.train & known).astype(float))
+            if slope:
+                line = slope * series.anchor[rows]
+                values[:, features.index(M.ANCHOR)] += line - line.mean()
+            yield {"horizon": np.full(len(features), h), "feature": np.array(features, object), "importance": np.abs(values).mean(axis=0)}
+
+    return M.fit_each(table, KEY, features, HORIZONS, fit, "horizon int, feature string, importance double")
 
 
 def gaussian_interval(spark: SparkSession, data_dir: str, level: int = 90, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -308,29 +187,77 @@ def interval_metrics(spark: SparkSession, data_dir: str, level: int = 90, tz: st
 
 
 def bootstrap_interval(
-    spark: SparkSession, data_dir: str, n_models: int = 20, alpha: float = 0.1, depth: int = 5, tz: str = DEFAULT_TZ
+    spark: SparkSession, data_dir: str, n_models: int = 20, alpha: float = 0.1, settings: T.Settings = M.BAGGED, tz: str = DEFAULT_TZ
 ) -> DataFrame:
-    """Bagged forecasts (mean of ``n_models`` trees fitted on resampled train rows) with a residual-percentile band.
+    """Mean forecast of ``n_models`` boosted models fitted on resampled train rows, with a residual-percentile band.
 
-    ``lower``/``upper`` add the alpha/2 and 1 - alpha/2 percentiles of the train
-    residuals of each series and horizon to the prediction.
+    ``lower`` and ``upper`` add the alpha/2 and 1 - alpha/2 percentiles of the model's train errors to the forecast.
     """
-    work_dir(spark)
-    train, test, _ = _long_frames(spark, data_dir, tz)
-    schema = FORECAST_SCHEMA + ", lower double, upper double"
-    train = train.select(*KEYS, "ts", "horizon", "label", B.VEC).persist()
-    if not _has_rows(train):
-        return spark.createDataFrame([], schema)
-    model = B.bagged_trees(train, "label", n_models=n_models, depth=depth).fit(train)
-    res = model.transform(train).withColumn("_r", F.col("label") - F.col("_pred"))
-    band = res.groupBy(*KEYS, "horizon").agg(F.percentile_approx("_r", [alpha / 2, 1 - alpha / 2], 10000).alias("_b"))
-    scored = model.transform(test.select(*KEYS, "ts", "horizon", "label", B.VEC)).join(band, [*KEYS, "horizon"], "left")
-    out = scored.withColumns(
-        {
-            "predicted": F.col("_pred"),
-            "actual": F.col("label"),
-            "lower": F.col("_pred") + F.col("_b")[0],
-            "upper": F.col("_pred") + F.col("_b")[1],
-        }
+    table = split_table(spark, data_dir, tz)
+
+    def fit(series: M.Series, h: int):
+        if found := M.bagged(series, h, n_models, alpha, settings):
+            mean, (low, high) = found
+            yield series.rows(h, _tested(series, h), predicted=mean, lower=mean + low, upper=mean + high)
+
+    columns = FORECAST + ", lower double, upper double"
+    return _forecast_rows(M.fit_each(table, KEY, TB.feature_columns(table), HORIZONS, fit, columns), "lower", "upper")
+
+
+def _best_trials(found: DataFrame, loss: str) -> DataFrame:
+    rest = [c for c in found.columns if c not in (KEY, "horizon", "trial", loss)]
+    best = found.groupBy(KEY, "horizon").agg(F.min(F.struct(loss, "trial", *rest)).alias("best"))
+    return best.select(KEY, "horizon", *[f"best.{c}" for c in [*rest, loss]])
+
+
+def tune_forecaster(
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = 30,
+    space: dict[str, tuple] = TU.FORECASTER_SPACE,
+    horizons: Sequence[int] = HORIZONS,
+    seed: int = 7,
+    slots: int = 64,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """The drawn boosted-tree parameters with the least validation RMSE, per series and horizon.
+
+    The default space asks for up to 4000 rounds in each of 30 trials: hours of a cluster's time. Each trial of
+    each series and horizon runs by itself, in ``slots`` tasks for a series.
+    """
+    table = split_table(spark, data_dir, tz)
+    tasks = TU.draw_trials(space, horizons, trials, seed)
+    first = space["n_estimators"][0]
+    columns = (
+        "horizon int, trial int, max_depth int, learning_rate double, n_estimators int, min_child_weight double, "
+        "subsample double, colsample double, gamma double, rmse double"
+    )
+    fit = lambda series, trial: TU.try_forecaster(series, trial, first, seed)
+    return _best_trials(M.fit_each(table, KEY, TB.feature_columns(table), tasks, fit, columns, slots), "rmse")
+
+
+def tune_gaussian(
+    spark: SparkSession,
+    data_dir: str,
+    trials: int = 30,
+    space: dict[str, tuple] = TU.GAUSSIAN_SPACE,
+    horizons: Sequence[int] = (14, 24, 38),
+    rounds: int = 100,
+    patience: int = 20,
+    folds: int = 5,
+    seed: int = 123,
+    slots: int = 64,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """The drawn Gaussian-model parameters and round count with the least cross-validated negative log-likelihood (``loss``).
+
+    Folds are successive stretches of the train rows. A trial stops when its likelihood hasn't improved for ``patience`` rounds.
+    """
+    table = split_table(spark, data_dir, tz)
+    tasks = TU.draw_trials(space, horizons, trials, seed)
+    columns = (
+        "horizon int, trial int, max_depth int, learning_rate double, min_child_weight double, subsample double, "
+        "colsample double, gamma double, n_rounds int, loss double"
     )
-    return _forecast_rows(out).join(out.select(*KEYS, F.col("ts").alias("origin"), "horizon", "lower", "upper"), [*KEYS, "origin", "horizon"])
+    fit = lambda series, trial: TU.try_gaussian(series, trial, rounds, patience, folds, seed)
+    return _best_trials(M.fit_each(table, KEY, TB.feature_columns(table), tasks, fit, columns, slots), "loss")

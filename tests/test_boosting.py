@@ -1,55 +1,228 @@
-"""Boosted-tree operators and interval helpers on planted, made-up data."""
+"""Boosted trees and the models of each series, on made-up data."""
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+from itertools import combinations
+from math import factorial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import boosting as B
 from gridcast.operators import evaluate as E
+from gridcast.operators import series_models as M
+from gridcast.operators import trees as T
+from gridcast.operators import tuning as TU
+from gridcast.plans import boosted as PB
+
+HOURS = 24 * 60
 
 
 @pytest.fixture(scope="module")
-def planted(spark):
-    """y = 3*sin(x1) + x2 + noise; x3 is pure noise."""
+def planted():
+    """y = 3*sin(x1) + x2 + noise; x3 is pure noise. The first 900 rows teach."""
     rng = np.random.default_rng(5)
-    n = 1200
-    x = rng.uniform(-3, 3, size=(n, 3))
-    y = 3 * np.sin(x[:, 0]) + x[:, 1] + rng.normal(scale=0.5, size=n)
-    rows = [(i, "train" if i < 900 else "test", *map(float, x[i]), float(y[i])) for i in range(n)]
-    df = spark.createDataFrame(rows, "id long, split string, x1 double, x2 double, x3 double, label double")
-    return B.assemble(df, ["x1", "x2", "x3"]).persist()
+    x = rng.uniform(-3, 3, size=(1200, 3))
+    y = 3 * np.sin(x[:, 0]) + x[:, 1] + rng.normal(scale=0.5, size=1200)
+    return T.to_levels(x, T.cut_points(x[:900], 16)), y, (np.arange(1200) < 900).astype(float)
+
+
+def test_a_split_is_the_best_one():
+    rng = np.random.default_rng(1)
+    for trial in range(30):
+        x = rng.integers(0, 4, size=(40, 3)).astype(float)
+        x[rng.random(x.shape) < 0.1] = np.nan
+        y = rng.normal(size=40) + np.nan_to_num(x[:, trial % 3])
+        levels = T.to_levels(x, T.cut_points(x, 8))
+        s = T.Settings(rounds=1, depth=1, step=1, min_weight=3, shrink=1)
+        ((tree,), f), = T.boost(levels, y, np.ones(40), np.zeros((40, 1)), T.squared, s)
+
+        def gain(left: np.ndarray) -> float:
+            sides = [left, ~left]
+            if min(side.sum() for side in sides) < 3:
+                return 0.0
+            return (sum(y[side].sum() ** 2 / (side.sum() + 1) for side in sides) - y.sum() ** 2 / 41) / 2
+
+        best = max(gain(levels[:, j] <= cut) for j in range(3) for cut in range(levels.max() + 1))
+        assert tree.gain[0] == pytest.approx(max(best, 0))
+        left = levels[:, tree.feature[0]] <= tree.level[0]
+        assert f[left, 0] == pytest.approx(y[left].sum() / (left.sum() + 1))
 
 
 def test_squared_error_trees_beat_the_mean(planted):
-    train = planted.filter("split = 'train'")
-    test = planted.filter("split = 'test'")
-    models = B.fit_per_horizon(train.withColumn("target_t1", F.col("label")), [1], lambda h: B.gbt(label="target_t1"), lambda h: "target_t1")
-    pred = B.predict_per_horizon(models, test.withColumn("target_t1", F.col("label")), lambda h: "target_t1", ["id"])
-    mean = train.agg(F.avg("label")).first()[0]
-    r = pred.agg(F.sqrt(F.avg((F.col("predicted") - F.col("actual")) ** 2)).alias("m"), F.sqrt(F.avg((F.lit(mean) - F.col("actual")) ** 2)).alias("b")).first()
-    assert r["m"] < 0.7 * r["b"]
-    imp = dict((f, v) for _, f, v in B.importances(models, ["x1", "x2", "x3"]))
-    assert sum(imp.values()) == pytest.approx(1.0)
-    assert imp["x3"] < min(imp["x1"], imp["x2"])
+    levels, y, weight = planted
+    start = np.full((len(y), 1), y[:900].mean())
+    trees, f = M.last(T.boost(levels, y, weight, start, T.squared, T.Settings()))
+    assert np.mean((y - f[:, 0])[900:] ** 2) < 0.3 * np.var(y[900:])
+    gain = np.zeros(3)
+    for (tree,) in trees:
+        np.add.at(gain, tree.feature, tree.gain)
+    assert gain[2] < 0.1 * min(gain[:2])
+
+
+def test_rows_without_weight_change_nothing(planted):
+    levels, y, weight = planted
+    s = T.Settings(rounds=5)
+    start = np.zeros((len(y), 1))
+    _, alone = M.last(T.boost(levels[:900], y[:900], weight[:900], start[:900], T.squared, s))
+    _, beside = M.last(T.boost(levels, np.where(weight > 0, y, 1e9), weight, start, T.squared, s))
+    assert np.array_equal(alone, beside[:900])
 
 
 @pytest.mark.parametrize("q", [0.1, 0.9])
 def test_pinball_boosting_reaches_its_quantile(planted, q):
-    train = planted.filter("split = 'train'")
-    test = planted.filter("split = 'test'")
-    start = train.agg(F.percentile("label", q)).first()[0]
-    _, scored = B.leaf_boost(
-        train, test, "label", rounds=8, depth=3, step=0.7, init=F.lit(float(start)),
-        gradient=lambda y, f: F.lit(q) - (y < f).cast("double"),
-        leaf_value=lambda y, f: F.percentile_approx(y - f, q, 10000),
-    )
-    below = scored.agg(F.avg((F.col("label") <= F.col("_f")).cast("double"))).first()[0]
-    assert abs(below - q) < 0.08
-    loss = lambda f: F.avg(F.greatest(F.lit(q) * (F.col("label") - f), F.lit(q - 1) * (F.col("label") - f)))
-    got = scored.agg(loss(F.col("_f")).alias("m"), loss(F.lit(float(start))).alias("b")).first()
-    assert got["m"] < got["b"]
+    levels, y, weight = planted
+    first = np.quantile(y[:900], q)
+    level = np.array([q])
+    _, f = M.last(T.boost(levels, y, weight, np.full((len(y), 1), first), T.pinball(level), T.Settings(), T.quantile_leaves(level, 5)))
+    f = f[900:, 0]
+    assert abs(np.mean(y[900:] <= f) - q) < 0.08
+    loss = lambda f: np.mean(np.maximum(q * (y[900:] - f), (q - 1) * (y[900:] - f)))
+    assert loss(f) < 0.8 * loss(first)
+
+
+def test_gaussian_trees_find_mean_and_deviation():
+    rng = np.random.default_rng(2)
+    x = rng.uniform(-1, 1, size=(4000, 2))
+    y = 5 * (x[:, 0] > 0) + rng.normal(size=4000) * np.where(x[:, 1] > 0, 4, 1)
+    levels = T.to_levels(x, T.cut_points(x, 16))
+    start = np.tile([y.mean(), np.log(y.std())], (4000, 1))
+    s = T.Settings(rounds=150, depth=2, step=0.1, min_weight=20)
+    _, f = M.last(T.boost(levels, y, np.ones(4000), start, T.gaussian(y.std(), caution=1), s))
+    for side in (0, 1):
+        assert np.exp(f[(x[:, 1] > 0.1) == side, 1][:50]).mean() == pytest.approx((1, 4)[side], rel=0.25)
+        assert f[(x[:, 0] > 0) == side, 0].mean() == pytest.approx((0, 5)[side], abs=0.4)
+
+
+def test_shapley_values_match_every_coalition():
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(60, 4))
+    x[30:, 3] = 0.5
+    y = 2 * x[:, 0] * (x[:, 1] > 0) + x[:, 2] + rng.normal(scale=0.1, size=60)
+    levels = T.to_levels(x, T.cut_points(x, 8))
+    trees, f = M.last(T.boost(levels, y, np.ones(60), np.zeros((60, 1)), T.squared, T.Settings(rounds=4, depth=3, step=0.5)))
+    trees = [tree for (tree,) in trees]
+    got = T.shapley(trees, levels)
+    assert got.sum(axis=1) == pytest.approx(f[:, 0] - f[:, 0].mean())
+
+    def value(row: np.ndarray, known: tuple) -> float:
+        mixed = levels.copy()
+        mixed[:, list(known)] = row[list(known)]
+        return sum(tree.values[tree.leaves(mixed)].mean() for tree in trees)
+
+    for i in range(0, 60, 9):
+        for j in range(4):
+            others = [k for k in range(4) if k != j]
+            want = sum(
+                factorial(n) * factorial(3 - n) / 24 * (value(levels[i], (*s, j)) - value(levels[i], s)) for n in range(4) for s in combinations(others, n)
+            )
+            assert got[i, j] == pytest.approx(want, abs=1e-9)
+
+
+@pytest.fixture(scope="module")
+def tables(tmp_path_factory, spark) -> str:
+    """Sixty days of two series whose price depends on the hour and the wind, with gaps."""
+    rng = np.random.default_rng(4)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for s, level in (("a", 50.0), ("b", 90.0)):
+        wind = rng.uniform(0, 100, HOURS)
+        for i in range(HOURS):
+            price = level + 20 * np.sin(2 * np.pi * i / 24) - 0.2 * wind[i] + rng.normal()
+            rows.append((s, start + dt.timedelta(hours=i), float(wind[i]), *[10.0] * 6, None if i % 211 == 5 else float(price)))
+    path = str(tmp_path_factory.mktemp("tables"))
+    names = "wind double, solar double, consumption double, coal double, wind_forecast double, solar_forecast double, consumption_forecast double"
+    panel = spark.createDataFrame(rows, f"series_id string, ts timestamp, {names}, price_eur_per_mwh double")
+    panel.write.parquet(f"{path}/market_panel.parquet")
+    spark.createDataFrame([(dt.date(2024, 1, 1), "New Year")], "holiday_date date, name string").write.parquet(f"{path}/public_holidays.parquet")
+    return path
+
+
+@pytest.fixture(scope="module")
+def table(spark, tables):
+    keep = ["series_id", "ts", "split", "hour", "wind", "current_price", M.ANCHOR, "price_eur_per_mwh_lag_23h"]
+    return PB.split_table(spark, tables).select(*keep, *[f"target_t{h}" for h in (1, 2, 3)])
+
+
+def test_models_do_not_depend_on_how_they_are_dealt(table):
+    def fit(series: M.Series, h: int):
+        yield series.rows(h, ~series.train & series.label(h)[1], predicted=M.point(series, h, replace(M.POINT, rounds=5))[1])
+
+    features = ["hour", "wind", M.ANCHOR]
+    found = [
+        sorted(map(tuple, M.fit_each(table.repartition(n), "series_id", features, [1, 2, 3], fit, PB.FORECAST, slots=n).collect())) for n in (1, 3)
+    ]
+    assert found[0] == found[1] and len(found[0]) > 3000
+
+
+def test_each_series_forecasts_beat_its_mean_and_hold_its_actuals(spark, tables, monkeypatch):
+    monkeypatch.setattr(PB, "HORIZONS", [1, 24])
+    quick = replace(M.SPREAD, rounds=60, step=0.1, min_weight=10, shrink=5)
+    error = F.col("actual") - F.col("predicted")
+    for found in (
+        PB.gaussian_forecast(spark, tables, settings=quick).withColumns({"low": F.expr("predicted - 2 * predicted_std"), "high": F.expr("predicted + 2 * predicted_std")}),
+        PB.quantile_forecast(spark, tables, settings=quick).withColumnsRenamed({"q05": "low", "q95": "high"}),
+        PB.bootstrap_interval(spark, tables, n_models=5, settings=quick).withColumnsRenamed({"lower": "low", "upper": "high"}),
+    ):
+        by = found.groupBy("series_id", "horizon").agg(
+            F.sqrt(F.avg(error * error)).alias("rmse"), F.stddev("actual").alias("spread"), F.avg(F.expr("(actual between low and high)::int")).alias("inside"), F.count("*").alias("n")
+        )
+        rows = by.collect()
+        assert len(rows) == 4
+        assert all(r.rmse < 0.7 * r.spread and r.inside > 0.7 and r.n > 100 for r in rows), rows
+
+
+def test_the_search_finds_the_planted_trial(spark, tables, monkeypatch):
+    # Only one trial of each horizon takes steps that get anywhere.
+    calm = {"max_depth": 3, "learning_rate": 1e-5, "n_estimators": 100, "min_child_weight": 1.0, "subsample": 0.9, "colsample": 0.3, "gamma": 0.0}
+    planted = {1: 2, 24: 0}
+    trials = [(h, k, calm | {"gamma": k / 10, "learning_rate": 0.2 if k == planted[h] else 1e-5}) for h in planted for k in range(3)]
+    monkeypatch.setattr(TU, "draw_trials", lambda *_: trials)
+    found = PB.tune_forecaster(spark, tables, space={"n_estimators": (50, 100)}, slots=4).collect()
+    assert {(r.series_id, r.horizon, r.learning_rate, r.gamma) for r in found} == {(s, h, 0.2, k / 10) for s in "ab" for h, k in planted.items()}
+
+
+def test_drawn_trials_fill_their_space_and_repeat():
+    trials = TU.draw_trials(TU.FORECASTER_SPACE, range(1, 39), 30, 7)
+    assert trials == TU.draw_trials(TU.FORECASTER_SPACE, range(1, 39), 30, 7) and len(trials) == 38 * 30
+    for name, (low, high, how) in TU.FORECASTER_SPACE.items():
+        values = [p[name] for _, _, p in trials]
+        assert low <= min(values) < low + (high - low) / 10 and high - (high - low) / 10 < max(values) <= high
+        middle = (low * high) ** 0.5 if how == "log" else (low + high) / 2
+        assert 0.45 < np.mean(np.array(values) <= middle) < 0.6
+
+
+def _made_series(n: int = 400) -> M.Series:
+    rng = np.random.default_rng(6)
+    x = rng.uniform(-1, 1, (n, 2))
+    labels = (10 * (x[:, 0] > 0) + rng.normal(size=n))[:, None]
+    return M.Series(np.arange(n), np.arange(n) < n - 50, T.to_levels(x, T.cut_points(x, 16)), np.full(n, np.nan), labels)
+
+
+def test_one_fit_judges_all_its_round_counts():
+    series = _made_series()
+    p = {"max_depth": 2, "learning_rate": 0.02, "n_estimators": 300, "min_child_weight": 1, "subsample": 0.9, "colsample": 0.9, "gamma": 0}
+    (best,) = TU.try_forecaster(series, (1, 0, p), first_count=100)
+    alone = {n: next(TU.try_forecaster(series, (1, 0, p | {"n_estimators": n}), first_count=n))["rmse"][0] for n in (100, 200, 300)}
+    assert best["rmse"][0] == pytest.approx(min(alone.values())) and alone[best["n_estimators"][0]] == min(alone.values())
+
+
+def test_the_gaussian_search_takes_the_lowest_point_of_the_common_curve():
+    series = _made_series()
+    p = {"max_depth": 2, "learning_rate": 0.3, "min_child_weight": 1, "subsample": 1.0, "colsample": 1.0, "gamma": 0}
+    (found,) = TU.try_gaussian(series, (1, 0, p), rounds=60, patience=10)
+    fold = M.time_folds(series.train, 5)
+    y = series.labels[:, 0]
+    curves = []
+    for k in range(5):
+        rounds = M.gaussian(series, 1, ((fold >= 0) & (fold != k)).astype(float), TU.settings(p, 60, 7).seeded(0))
+        curves.append([M.likelihood_loss(y, f)[fold == k].mean() for _, f in rounds])
+    curve = np.mean(curves, axis=0)
+    until = next((n for n in range(len(curve)) if n - curve[: n + 1].argmin() >= 10), len(curve))
+    assert found["n_rounds"][0] == curve[: until + 1].argmin() + 1
+    assert found["loss"][0] == pytest.approx(curve[: until + 1].min())
 
 
 def test_gaussian_interval_and_metrics(spark):
