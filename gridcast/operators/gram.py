@@ -2,13 +2,12 @@
 
 Ordinary least squares needs only ``n``, ``A'A``, ``A'y`` and ``y'y`` with
 ``A = [1, X]``, and these add across partitions. Narrow designs sum the
-products with built-in aggregates; wide designs (autoregressions with dozens
-of lags) compute partial matrices per partition with numpy in ``mapInPandas``
-and add them with a ``groupBy(group, entry)``, so even a very large group is
-spread over as many reducers as its matrix has entries. Each small matrix is
-then solved on an executor: the minimum-norm solution ``pinv(A'A) A'y``, which
-equals the least-squares solution of minimum Euclidean norm over all
-coefficients including the intercept.
+products with built-in aggregates, so a group may be of any size. Wide designs
+(autoregressions with dozens of lags) take one matrix product for each group,
+which must fit into a task: a series has one row an hour. Each small matrix is
+then solved on an executor. Where columns are collinear, the slopes of least
+Euclidean norm are taken; the intercept is free, so they don't depend on where
+a column has its zero.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def gram_stats(df: DataFrame, groups: Sequence[str], features: Sequence[str], la
     rows = _complete(df.select(*groups, *[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("_y")), [*features, "_y"])
     if len(features) <= NARROW:
         return _gram_sql(rows, groups, features)
-    return _gram_partials(rows, groups, features)
+    return _gram_tasks(rows, groups, features)
 
 
 def _gram_sql(rows: DataFrame, groups: list[str], features: list[str]) -> DataFrame:
@@ -55,62 +54,36 @@ def _gram_sql(rows: DataFrame, groups: list[str], features: list[str]) -> DataFr
     return s.select(*groups, "n", xtx.alias("xtx"), xty.alias("xty"), "yty")
 
 
-def _gram_partials(rows: DataFrame, groups: list[str], features: list[str]) -> DataFrame:
-    p1 = len(features) + 1
-    key_fields = [f for f in rows.schema.fields if f.name in groups]
-    schema = T.StructType(key_fields + [T.StructField("_e", T.IntegerType()), T.StructField("_v", T.DoubleType())])
-    n_entries = p1 * p1 + p1 + 2
-
-    def partials(batches):
-        acc: dict[tuple, np.ndarray] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for key, part in pdf.groupby(groups, sort=False, dropna=False):
-                key = key if isinstance(key, tuple) else (key,)
-                a = np.column_stack([np.ones(len(part)), part[features].to_numpy(dtype=float)])
-                y = part["_y"].to_numpy(dtype=float)
-                vec = np.concatenate([(a.T @ a).ravel(), a.T @ y, [float(len(part)), float(y @ y)]])
-                if key in acc:
-                    acc[key] += vec
-                else:
-                    acc[key] = vec
-        for key, vec in acc.items():
-            out = pd.DataFrame({"_e": np.arange(n_entries, dtype=np.int32), "_v": vec})
-            for g, k in zip(groups, key):
-                out[g] = k
-            yield out[[*groups, "_e", "_v"]]
-
-    long = rows.mapInPandas(partials, schema).groupBy(*groups, "_e").agg(F.sum("_v").alias("_v"))
-    packed = long.groupBy(*groups).agg(F.array_sort(F.collect_list(F.struct("_e", "_v"))).alias("_all"))
-    vals = F.transform("_all", lambda e: e["_v"])
-    return packed.select(
-        *groups,
-        F.element_at(vals, p1 * p1 + p1 + 1).cast("bigint").alias("n"),
-        F.slice(vals, 1, p1 * p1).alias("xtx"),
-        F.slice(vals, p1 * p1 + 1, p1).alias("xty"),
-        F.element_at(vals, p1 * p1 + p1 + 2).alias("yty"),
-    )
+def _gram_tasks(rows: DataFrame, groups: list[str], features: list[str]) -> DataFrame:
+    """One matrix product for each group, so a worker holds one group's rows at a time."""
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields if f.name in groups]
 
+    def products(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        a = np.column_stack([np.ones(len(frame)), frame[features].to_numpy(float)])
+        y = frame["_y"].to_numpy(float)
+        found = dict(zip(groups, key, strict=True)) | {"n": len(y), "xtx": (a.T @ a).ravel(), "xty": a.T @ y, "yty": y @ y}
+        return pd.DataFrame({c: [found[c]] for c in [*order, "n", "xtx", "xty", "yty"]})
 
-def _make_solver():
-    """Builds the solver as a nested function, so executor-side closures carry
-    it along by value and executors need only numpy."""
+    order = [f.name for f in rows.schema.fields if f.name in groups]
+    schema = ", ".join([*fields, "n bigint, xtx array<double>, xty array<double>, yty double"])
+    return rows.groupBy(*groups).applyInPandas(products, schema).select(*groups, "n", "xtx", "xty", "yty")
 
-    def min_norm_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, int]:
-        """Minimum-norm solution of the normal equations and the numerical rank."""
-        w, v = np.linalg.eigh(xtx)
-        top = w.max() if w.size else 0.0
-        keep = w > rcond * top if top > 0 else np.zeros_like(w, dtype=bool)
-        inv = np.zeros_like(w)
-        inv[keep] = 1.0 / w[keep]
-        beta = v @ (inv * (v.T @ xty))
-        return beta, int(keep.sum())
 
-    return min_norm_solve
+def min_norm_solve(xtx: np.ndarray, xty: np.ndarray, rcond: float = 1e-12) -> tuple[np.ndarray, np.ndarray]:
+    """Intercept and slopes of least norm from the normal equations, intercept first, and the numerical rank.
 
-
-min_norm_solve = _make_solver()
+    Works on one system or on a stack of them.
+    """
+    n = xtx[..., :1, 0]
+    mean = xtx[..., 0, 1:] / n
+    w, v = np.linalg.eigh(xtx[..., 1:, 1:] - n[..., None] * mean[..., :, None] * mean[..., None, :])
+    # Rounding of the raw sums leaves traces in directions without variance.
+    raw = np.diagonal(xtx, axis1=-2, axis2=-1)[..., 1:].max(axis=-1, initial=0)
+    keep = w > rcond * np.maximum(w.max(axis=-1, initial=0), raw / 100)[..., None]
+    along = np.einsum("...ji,...j->...i", v, xty[..., 1:] - mean * xty[..., :1])
+    slopes = np.einsum("...ij,...j->...i", v, np.where(keep, along / np.where(keep, w, 1), 0))
+    first = xty[..., :1] / n - np.sum(mean * slopes, axis=-1, keepdims=True)
+    return np.concatenate([first, slopes], axis=-1), keep.sum(axis=-1) + 1
 
 
 def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFrame:
@@ -129,8 +102,6 @@ def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFra
         ]
     )
 
-    solver = _make_solver()
-
     def run(batches):
         for pdf in batches:
             out = []
@@ -138,10 +109,10 @@ def solve(stats: DataFrame, groups: Sequence[str], min_rows: int = 1) -> DataFra
                 b = np.asarray(d["xty"], dtype=float)
                 p1 = b.size
                 g = np.asarray(d["xtx"], dtype=float).reshape(p1, p1)
-                beta, rank = solver(g, b)
+                beta, rank = min_norm_solve(g, b)
                 sse = float(d["yty"] - 2.0 * beta @ b + beta @ g @ beta)
                 rec = {k: d[k] for k in groups}
-                rec.update(n=int(d["n"]), coef=beta.tolist(), rank=rank, sse=max(sse, 0.0))
+                rec.update(n=int(d["n"]), coef=beta.tolist(), rank=int(rank), sse=max(sse, 0.0))
                 out.append(rec)
             yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 

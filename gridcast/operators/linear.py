@@ -157,97 +157,6 @@ def ar_recursion(coef: str, history: str, steps: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.array().cast("array<double>"), step)
 
 
-def rolling_window_regression(
-    rows: DataFrame,
-    keys: Sequence[str],
-    lags: Sequence[int],
-    horizons: Sequence[int],
-    window_hours: int,
-    min_rows: int,
-    block_hours: int = 168,
-) -> DataFrame:
-    """Hourly refits of ``price[t+h] ~ 1 + price[t-k] (k in lags)`` for each origin and horizon.
-
-    ``rows`` has keys, ``_h`` (hour index), ``x`` (price), ``_origin`` (True for
-    origins to forecast) and ``lag{k}`` columns. For origin o and horizon h the
-    fit uses rows t with ``o - window_hours <= t`` and ``t + h < o`` and every
-    value present; the prediction uses the origin's own lags. Work is grouped by
-    (key, horizon, week of origins), each group holding only the rows its
-    windows need, and solved with running Gram sums inside the group.
-    """
-    keys = list(keys)
-    lag_cols = [f"lag{k}" for k in lags]
-    maxh = max(horizons)
-    ob = F.floor(F.col("_h") / block_hours).cast("bigint")
-    origin_blocks = rows.filter("_origin").select(*keys, ob.alias("_ob")).distinct()
-    # A row t serves the origin blocks whose windows reach it: o in (t, t + window_hours + maxh].
-    lo_b = F.floor((F.col("_h") + 1) / block_hours).cast("bigint")
-    hi_b = F.floor((F.col("_h") + window_hours) / block_hours).cast("bigint")
-    cand = rows.select("*", F.explode(F.sequence(lo_b, hi_b)).alias("_ob"))
-    cand = cand.unionByName(rows.filter("_origin").withColumn("_ob", ob))
-    cand = cand.join(origin_blocks, [*keys, "_ob"], "left_semi").dropDuplicates([*keys, "_ob", "_h"])
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    schema = T.StructType(
-        key_fields
-        + [
-            T.StructField("_oh", T.LongType()),
-            T.StructField("horizon", T.IntegerType()),
-            T.StructField("predicted", T.DoubleType()),
-            T.StructField("n_fit", T.LongType()),
-        ]
-    )
-    hs = list(horizons)
-    solver = gram._make_solver()
-
-    def solve_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_h")
-        idx = pdf["_h"].to_numpy()
-        lo, hi = int(idx.min()), int(idx.max())
-        size = hi - lo + 1
-        x = np.full(size, np.nan)
-        x[idx - lo] = pdf["x"].to_numpy(dtype=float)
-        lagm = np.full((size, len(lag_cols)), np.nan)
-        lagm[idx - lo] = pdf[lag_cols].to_numpy(dtype=float)
-        origins = pdf.loc[pdf["_origin"].astype(bool), "_h"].to_numpy()
-        a = np.column_stack([np.ones(size), lagm])
-        out = []
-        for h in hs:
-            y = np.full(size, np.nan)
-            y[: size - h] = x[h:]
-            ok = np.isfinite(a).all(axis=1) & np.isfinite(y)
-            aa = np.where(ok[:, None], a, 0.0)
-            yy = np.where(ok, y, 0.0)
-            g = np.cumsum(aa[:, :, None] * aa[:, None, :], axis=0)
-            b = np.cumsum(aa * yy[:, None], axis=0)
-            c = np.cumsum(ok.astype(np.int64))
-
-            def total(arr, i):
-                return arr[i] if i >= 0 else 0
-
-            for o in origins:
-                oi = int(o) - lo
-                end = oi - h - 1
-                start = oi - window_hours - 1
-                if end < 0:
-                    continue
-                s = max(start, -1)
-                n = int(total(c, end) - (total(c, s) if s >= 0 else 0))
-                if n < min_rows:
-                    continue
-                gm = g[end] - (g[s] if s >= 0 else 0)
-                bv = b[end] - (b[s] if s >= 0 else 0)
-                beta, _ = solver(gm, bv)
-                if not np.isfinite(a[oi]).all():
-                    continue
-                out.append((int(o), h, float(a[oi] @ beta), n))
-        res = pd.DataFrame(out, columns=["_oh", "horizon", "predicted", "n_fit"])
-        for k in keys:
-            res[k] = pdf[k].iloc[0]
-        return res[[f.name for f in schema.fields]]
-
-    return cand.groupBy(*keys, "_ob").applyInPandas(solve_block, schema)
-
-
 def contiguous_fold(pos: Column, n: Column, folds: int) -> Column:
     """0-based fold of 1-based row ``pos`` out of ``n`` when rows are cut into ``folds`` contiguous
     parts, the first ``n % folds`` parts one row longer (the usual unshuffled k-fold split)."""

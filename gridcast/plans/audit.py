@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numeric import finite, is_infinite, is_nan_or_null
 from gridcast.plans import tables as TB
-from gridcast.sources.tables import read_history
+from gridcast.sources.tables import read_panel
 
 AUDITED_SETS = ["all", "price_only", "no_weather", "weather_only"]
 
@@ -52,6 +52,6 @@ def audit_columns(table: DataFrame, keys: Sequence[str], features: Sequence[str]
 
 def audit_features(spark: SparkSession, data_dir: str, target: str = "target_t14") -> DataFrame:
     """Audit of the multivariate feature table of the archived series per train and test part and feature set."""
-    history = read_history(spark, data_dir)
+    history = read_panel(spark, data_dir, "market_history")
     table = TB.multivariate_table(spark, data_dir, drop_incomplete=False, panel=history, clean=False)
     return audit_columns(TB.with_split(table, history), [*TB.KEYS, "split"], TB.feature_columns(table), target, AUDITED_SETS)

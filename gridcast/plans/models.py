@@ -20,6 +20,7 @@ from gridcast.operators import features as FT
 from gridcast.operators import gram
 from gridcast.operators import grid as G
 from gridcast.operators import linear as L
+from gridcast.operators import rolling as RL
 from gridcast.plans import tables as TB
 from gridcast.sources.tables import MEASURES, PRICE, read_panel
 
@@ -29,33 +30,26 @@ LAG_INPUTS = TB.CALENDAR_INPUTS + ["is_morning", "is_evening", "lag_s1", "lag_s2
 FORECAST_COLUMNS = ["series_id", "origin", "target_ts", "horizon", "predicted", "actual"]
 
 
-def _calendar_long(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
-    return L.long_by_horizon(TB.origin_features(spark, data_dir, tz), KEYS, HORIZONS)
+def _calendar_long(spark: SparkSession, data_dir: str, tz: str, source: str = "market_panel") -> DataFrame:
+    return L.long_by_horizon(TB.origin_features(spark, data_dir, tz, source=source), KEYS, HORIZONS)
 
 
-def calendar_regression_fit(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
-    return L.direct_fit_predict(_calendar_long(spark, data_dir, tz), KEYS, TB.CALENDAR_INPUTS)
-
-
-def calendar_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def calendar_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, source: str = "market_panel") -> DataFrame:
     """Direct least-squares forecasts 1..38 hours ahead from calendar columns at the origin."""
-    out, _ = calendar_regression_fit(spark, data_dir, tz)
+    out, _ = L.direct_fit_predict(_calendar_long(spark, data_dir, tz, source), KEYS, TB.CALENDAR_INPUTS)
     return out.select(*FORECAST_COLUMNS)
 
 
-def _lag_long(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
+def lag_regression_fit(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, source: str = "market_panel") -> tuple[DataFrame, DataFrame]:
     extra = {h: TB.lag_slots(h) for h in HORIZONS}
-    return L.long_by_horizon(TB.origin_features(spark, data_dir, tz), KEYS, HORIZONS, extra)
-
-
-def lag_regression_fit(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> tuple[DataFrame, DataFrame]:
-    return L.direct_fit_predict(_lag_long(spark, data_dir, tz), KEYS, LAG_INPUTS, with_train=True)
+    long = L.long_by_horizon(TB.origin_features(spark, data_dir, tz, source=source), KEYS, HORIZONS, extra)
+    return L.direct_fit_predict(long, KEYS, LAG_INPUTS, with_train=True)
 
 
-def lag_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def lag_regression(spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, source: str = "market_panel") -> DataFrame:
     """Direct forecasts from calendar columns, morning and evening flags and horizon-aligned price lags;
     in-sample (train) and out-of-sample (test) rows."""
-    out, _ = lag_regression_fit(spark, data_dir, tz)
+    out, _ = lag_regression_fit(spark, data_dir, tz, source)
     return out.select(*FORECAST_COLUMNS, "split")
 
 
@@ -286,8 +280,8 @@ def window_size_sweep(
     return E.point_metrics(scored, [*KEYS, "window_days", "horizon"])
 
 
-def _price_lag_rows(spark: SparkSession, data_dir: str, p: int, after: int = 0) -> DataFrame:
-    g = G.hourly_grid(read_panel(spark, data_dir), KEYS, [PRICE], before=p, after=after)
+def _price_lag_rows(panel: DataFrame, p: int, after: int = 0) -> DataFrame:
+    g = G.hourly_grid(panel, KEYS, [PRICE], before=p, after=after)
     w = FT.bw(KEYS)
     lags = [F.lag(PRICE, k).over(w).alias(f"lag{k}") for k in range(1, p + 1)]
     return G.own_rows(g.select(*KEYS, "_blk", "_own", "_h", "ts", F.col(PRICE).alias("x"), *lags)).drop("_blk", "_own")
@@ -299,18 +293,17 @@ def _ar_coefficients(rows: DataFrame, groups: list[str], p: int, min_rows: int)
     return gram.solve(stats, groups, min_rows=min_rows).select(*groups, "coef", "n", F.lit(p).alias("order"))
 
 
-def _present_lag_rows(spark: SparkSession, data_dir: str, p: int) -> DataFrame:
+def _present_lag_rows(panel: DataFrame, p: int) -> DataFrame:
     """Present prices (x) with the ``p`` present prices before each, the hour of the earliest, and the next one's hour."""
-    seq = G.present_sequence(read_panel(spark, data_dir), KEYS, PRICE)
+    seq = G.present_sequence(panel, KEYS, PRICE)
     w = Window.partitionBy(*KEYS, "_blk").orderBy("pos")
     lags = [F.lag("x", k).over(w).alias(f"lag{k}") for k in range(1, p + 1)]
     rows = G.sequence_blocks(seq, KEYS, before=p, after=1).select("*", *lags, F.lag("_h", p).over(w).alias("_h0"), F.lead("_h", 1).over(w).alias("_next"))
     return G.own_rows(rows).withColumn("ts", from_hour_index("_h"))
 
 
-def _daily_origins(spark: SparkSession, data_dir: str, rows: DataFrame, p: int, at_hour: int = 12) -> DataFrame:
+def _daily_origins(panel: DataFrame, rows: DataFrame, p: int, at_hour: int = 12) -> DataFrame:
     """Test origins at ``at_hour`` UTC that the panel holds, with the last ``p`` present prices before each, latest first."""
-    panel = read_panel(spark, data_dir)
     noons = TB.with_split(panel.select(*KEYS, "ts").distinct(), panel).where("split = 'test'").withColumn("_oh", hour_index("ts"))
     noons = noons.where((F.pmod("_oh", F.lit(24)) == at_hour) & (F.unix_seconds("ts") % 3600 == 0))
     ends = panel.groupBy(*KEYS).agg(F.max(hour_index("ts")).alias("_end"))
@@ -326,16 +319,16 @@ def _attach_actuals(fc: DataFrame, grid_prices: DataFrame) -> DataFrame:
     return fc.join(prices, [*KEYS, "target_ts"], "left")
 
 
-def ar_forecast_rows(spark: SparkSession, data_dir: str, order: int = 71, fallback: int = 24, horizon: int = FT.HORIZON) -> DataFrame:
+def ar_forecast_rows(panel: DataFrame, order: int = 71, fallback: int = 24, horizon: int = FT.HORIZON) -> DataFrame:
     """Recursive AR forecasts without actuals (series_id, origin, target_ts, horizon, predicted)."""
-    rows = TB.with_split(_present_lag_rows(spark, data_dir, order), read_panel(spark, data_dir))
+    rows = TB.with_split(_present_lag_rows(panel, order), panel)
     train = rows.filter(F.col("split") == "train")
     main = _ar_coefficients(train, KEYS, order, 2 * (order + 1))
     back = _ar_coefficients(train.drop(*[f"lag{k}" for k in range(fallback + 1, order + 1)]), KEYS, fallback, 2 * (fallback + 1))
     coefs = back.join(main.select(*KEYS, F.col("coef").alias("_c1")), KEYS, "full_outer").select(
         *KEYS, F.coalesce(F.col("_c1"), F.col("coef")).alias("coef")
     )
-    fc = _daily_origins(spark, data_dir, rows, order).join(coefs, KEYS)
+    fc = _daily_origins(panel, rows, order).join(coefs, KEYS)
     fc = fc.select(*KEYS, "origin", F.posexplode(L.ar_recursion("coef", "_hist", horizon)).alias("_i", "predicted"))
     return fc.select(
         *KEYS,
@@ -346,44 +339,48 @@ def ar_forecast_rows(spark: SparkSession, data_dir: str, order: int = 71, fallba
     )
 
 
-def ar_forecast(spark: SparkSession, data_dir: str, order: int = 71) -> DataFrame:
+def ar_forecast(spark: SparkSession, data_dir: str, order: int = 71, source: str = "market_panel") -> DataFrame:
     """AR(71) with intercept fitted on all prices before the cut, forecasting 38 steps from each daily noon origin.
 
     Step s targets ``origin + s - 1`` hours because history ends one hour before the origin.
     """
-    fc = ar_forecast_rows(spark, data_dir, order)
-    prices = _price_lag_rows(spark, data_dir, 0)
+    panel = read_panel(spark, data_dir, source)
+    fc = ar_forecast_rows(panel, order)
+    prices = _price_lag_rows(panel, 0)
     return _attach_actuals(fc, prices).select(*FORECAST_COLUMNS)
 
 
 def attach_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """AR forecasts inner-joined to panel prices at their target time; horizon = hours from origin to target."""
-    fc = ar_forecast_rows(spark, data_dir)
-    prices = read_panel(spark, data_dir).select(*KEYS, F.col("ts").alias("target_ts"), finite(PRICE).alias("actual")).dropDuplicates([*KEYS, "target_ts"])
+    panel = read_panel(spark, data_dir)
+    fc = ar_forecast_rows(panel)
+    prices = panel.select(*KEYS, F.col("ts").alias("target_ts"), finite(PRICE).alias("actual")).dropDuplicates([*KEYS, "target_ts"])
     j = fc.join(prices, [*KEYS, "target_ts"], "inner")
     hours = F.floor((F.unix_seconds("target_ts") - F.unix_seconds("origin")) / 3600).cast("int")
     return j.select(*KEYS, "origin", "target_ts", hours.alias("horizon"), "predicted", "actual")
 
 
+def _with_origins(panel: DataFrame, origins: DataFrame) -> DataFrame:
+    """(series_id, hour, price, is_origin) for every price hour and every hour of ``origins`` (series_id, hour)."""
+    prices = panel.where(F.unix_seconds("ts") % 3600 == 0).select(*KEYS, hour_index("ts").alias("hour"), finite(PRICE).alias("price"))
+    marked = prices.withColumn("is_origin", F.lit(False)).unionByName(origins.select(*KEYS, "hour", F.lit(None).cast("double").alias("price"), F.lit(True).alias("is_origin")))
+    return marked.groupBy(*KEYS, "hour").agg(F.max("price").alias("price"), F.max("is_origin").alias("is_origin"))
+
+
 def rolling_ar_forecast(spark: SparkSession, data_dir: str, window_days: int = 90, order: int = 71, horizon: int = FT.HORIZON) -> DataFrame:
     """AR(71) refitted at each daily noon test origin on the prices of the preceding window."""
-    rows = _present_lag_rows(spark, data_dir, order)
-    origins = _daily_origins(spark, data_dir, rows, order)
-    wh = window_days * 24
-    # Each fitting row joins the origins whose window holds it and all its lags.
-    olist = origins.groupBy(*KEYS).agg(F.collect_list("_oh").alias("_ohs"))
-    fit = rows.join(olist, KEYS).withColumn(
-        "_oh", F.explode(F.filter("_ohs", lambda o: (F.col("_h") < o) & (F.col("_h0") >= o - wh)))
-    ).drop("_ohs")
-    coefs = _ar_coefficients(fit, [*KEYS, "_oh"], order, 2 * order)
-    fc = origins.join(coefs, [*KEYS, "_oh"])
-    fc = fc.select(*KEYS, "origin", F.posexplode(L.ar_recursion("coef", "_hist", horizon)).alias("_i", "predicted"))
+    panel = read_panel(spark, data_dir)
+    tested = TB.with_split(panel.select(*KEYS, "ts").distinct(), panel).where("split = 'test' and unix_seconds(ts) % 86400 = 43200")
+    prices = _with_origins(panel, tested.withColumn("hour", hour_index("ts")))
+    fc = RL.rolling_autoregression(prices, KEYS[0], window_days * 24, order, horizon, 2 * order)
     fc = fc.select(
-        *KEYS, "origin", shift("origin", hours=F.col("_i")).alias("target_ts"),
-        (F.col("_i") + 1).cast("int").alias("horizon"), "predicted",
+        *KEYS,
+        from_hour_index("origin_hour").alias("origin"),
+        from_hour_index(F.col("origin_hour") + F.col("step") - 1).alias("target_ts"),
+        F.col("step").alias("horizon"),
+        "predicted",
     )
-    out = _attach_actuals(fc, _price_lag_rows(spark, data_dir, 0))
-    return out.select(*FORECAST_COLUMNS, F.lit(window_days).cast("int").alias("window_days"))
+    return _attach_actuals(fc, _price_lag_rows(panel, 0)).select(*FORECAST_COLUMNS, F.lit(window_days).cast("int").alias("window_days"))
 
 
 ROLLING_LAGS = list(range(1, 25)) + [48, 168]
@@ -392,18 +389,18 @@ ROLLING_LAGS = list(range(1, 25)) + [48, 168]
 def rolling_lag_regression(spark: SparkSession, data_dir: str, window_days: int = 90, min_rows: int = 200) -> DataFrame:
     """Least squares on price lags 1..24, 48 and 168, refitted for every hourly test origin and horizon
     on the previous 90 days, using only labels known at the origin."""
-    rows = _price_lag_rows(spark, data_dir, 168)
-    rows = TB.with_split(rows, read_panel(spark, data_dir)).withColumn("_origin", F.col("split") == "test")
-    rows = rows.select(*KEYS, "_h", "ts", "x", "_origin", *[f"lag{k}" for k in ROLLING_LAGS])
-    fits = L.rolling_window_regression(rows, KEYS, ROLLING_LAGS, HORIZONS, window_days * 24, min_rows)
+    panel = read_panel(spark, data_dir)
+    rows = _price_lag_rows(panel, 0)
+    tested = TB.with_split(rows, panel).where("split = 'test'").select(*KEYS, F.col("_h").alias("hour"))
+    fits = RL.rolling_lag_regression(_with_origins(panel, tested), KEYS[0], ROLLING_LAGS, HORIZONS, window_days * 24, min_rows)
     fc = fits.select(
         *KEYS,
-        from_hour_index("_oh").alias("origin"),
-        from_hour_index(F.col("_oh") + F.col("horizon")).alias("target_ts"),
+        from_hour_index("origin_hour").alias("origin"),
+        from_hour_index(F.col("origin_hour") + F.col("horizon")).alias("target_ts"),
         "horizon",
         "predicted",
     )
-    return _attach_actuals(fc, rows.select(*KEYS, "ts", "x")).where("actual is not null").select(*FORECAST_COLUMNS)
+    return _attach_actuals(fc, rows).where("actual is not null").select(*FORECAST_COLUMNS)
 
 
 def _scaled(spark: SparkSession, data_dir: str, robust: bool) -> DataFrame:

@@ -36,11 +36,11 @@ def with_split(df: DataFrame, panel: DataFrame, days_before_end: int = 30, cut:
 
 
 def origin_features(
-    spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, days_before_end: int = 30, cut: str | None = None
+    spark: SparkSession, data_dir: str, tz: str = DEFAULT_TZ, days_before_end: int = 30, cut: str | None = None, source: str = "market_panel"
 ) -> DataFrame:
     """Per grid row: calendar inputs as 0/1 doubles, day parts, every price lag
-    needed by the horizon-aligned sets, and ``target_t1..38``; with ``split``."""
-    panel = read_panel(spark, data_dir)
+    needed by the horizon-aligned sets, and ``target_t1..38``; with ``split``. ``source`` names the panel."""
+    panel = read_panel(spark, data_dir, source)
     g = G.hourly_grid(panel, KEYS, [PRICE], before=168, after=FT.HORIZON)
     g = C.with_is_holiday(g, read_holidays(spark, data_dir), tz=tz)
     w = FT.bw(KEYS)

@@ -84,13 +84,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "market_panel")
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived panel of further series, with the columns of the current one."""
-    return read_table(spark, data_dir, "market_history")
+def read_panel(spark: SparkSession, data_dir: str, name: str = "market_panel") -> DataFrame:
+    """The hourly panel; ``name`` may choose the archived one of further series, market_history."""
+    return read_table(spark, data_dir, name)
 
 
 def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
