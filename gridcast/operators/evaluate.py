@@ -206,14 +206,18 @@ def forecast_origins(
     every: str = "day",
     at_hour: int = 12,
     window_days: int = 90,
+    after_days: int = 0,
 ) -> DataFrame:
-    """Origins at ``at_hour`` UTC every day or week from ``start`` (default each key's first ts), present in the data."""
+    """Origins at ``at_hour`` UTC every day or week, present in the data.
+
+    Days and weeks count from the date of ``start``, by default ``after_days`` days after each key's first ts.
+    """
     keys = list(keys)
     if every not in ("day", "week"):
         raise ValueError("every must be 'day' or 'week'")
     rows = df.select(*keys, ts).distinct()
     if start is None:
-        first = rows.groupBy(*keys).agg(F.min(ts).alias("_start"))
+        first = rows.groupBy(*keys).agg(shift(F.min(ts), days=after_days).alias("_start"))
         rows = rows.join(first, keys)
     else:
         rows = rows.withColumn("_start", F.lit(start).cast("timestamp"))

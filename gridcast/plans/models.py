@@ -250,15 +250,8 @@ def window_size_sweep(
     day12 = F.floor((F.unix_seconds("ts") - 12 * 3600) / 86400).cast("bigint")
     long = long.withColumn("_d", day12)
     prefix = L.day_gram_prefix(long, KEYS, TB.CALENDAR_INPUTS, F.col("_d"))
-    first = panel.groupBy(*KEYS).agg(F.min("ts").alias("_first"))
-    start = first.select(*KEYS, shift("_first", days=history_days).alias("_s"))
-    rows = panel.select(*KEYS, "ts").distinct().join(start, KEYS).filter(F.col("ts") >= F.col("_s"))
-    h = hour_index("ts")
-    rows = rows.filter(F.pmod(h, F.lit(24)) == 12)
-    first_o = rows.groupBy(*KEYS).agg(F.min("ts").alias("_o0"))
-    origins = rows.join(first_o, KEYS).filter(
-        F.pmod(F.floor((F.unix_seconds("ts") - F.unix_seconds("_o0")) / 86400), F.lit(7)) == 0
-    ).select(*KEYS, F.col("ts").alias("_origin"), F.floor((F.unix_seconds("ts") - 12 * 3600) / 86400).cast("bigint").alias("_od"))
+    origins = E.forecast_origins(panel, KEYS, every="week", after_days=history_days)
+    origins = origins.select(*KEYS, F.floor((F.unix_seconds("origin") - 12 * 3600) / 86400).cast("bigint").alias("_od"))
     fw = origins.select(
         *KEYS, "_od", F.explode(F.array(*[F.lit(int(w)) for w in windows])).alias("window_days")
     ).select("*", F.explode(F.sequence(F.lit(1), F.lit(FT.HORIZON))).alias("horizon"))

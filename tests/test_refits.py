@@ -84,7 +84,7 @@ def test_rolling_lag_regression_matches_refits(h):
 def year(spark, tmp_path_factory) -> tuple[str, pd.DataFrame]:
     """Over a year of one made-up series' hours, a few absent or without a price, and its calendar inputs."""
     rng = np.random.default_rng(4)
-    start = dt.datetime(2023, 3, 1, 5, tzinfo=dt.timezone.utc)
+    start = dt.datetime(2023, 3, 1, 15, tzinfo=dt.timezone.utc)
     hours = [i for i in range(24 * DAYS) if i % 997]
     price = {i: 60 + 15 * np.sin(2 * np.pi * i / 24) + 10 * np.cos(2 * np.pi * i / 8766) + rng.normal(scale=5) for i in hours}
     rows = [("a", start + dt.timedelta(hours=i), *[1.0] * 7, None if i % 503 == 1 else float(price[i])) for i in hours]
@@ -123,8 +123,9 @@ def test_folds_of_a_year_match_refits(spark, year):
 def test_window_sweep_of_a_year_matches_refits(spark, year):
     path, rows = year
     first, last = rows["hour"].min(), rows["hour"].max()
-    noon = -(-(first + 24 * 365 - 12) // 24) * 24 + 12
-    origins = range(noon, last + 1, 24 * 7)
+    start = first + 24 * 365
+    # Weeks count from the start's own date, whose noon has passed by then.
+    origins = [o for o in range(start // 24 * 24 + 12, last + 1, 24 * 7) if o >= start]
     got = PM.window_size_sweep(spark, path).where("horizon in (1, 38)").collect()
     assert len(got) == 8 and len(origins) >= 4
     for r in got:
