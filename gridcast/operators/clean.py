@@ -185,14 +185,16 @@ def remove_outliers(
     ts: str = "ts",
     ranges: Mapping[str, tuple[float, float]] = VALUE_RANGES,
     multipliers: Mapping[str, float] = IQR_MULTIPLIERS,
+    fences: DataFrame | None = None,
 ) -> DataFrame:
     """Blanks values breaking the range or the fence rule (both judged on original
     values), then fills every column forward and then backward without limit.
 
     One output row per input (key, ts); input rows are not completed to a grid.
+    ``fences`` may hold those of ``quartile_fences``, so that several jobs share them.
     """
     keys = list(keys)
-    fences = quartile_fences(df, keys, cols, multipliers)
+    fences = quartile_fences(df, keys, cols, multipliers) if fences is None else fences
     flagged = df.join(fences, keys, "left")
     masked = flagged.select(
         *keys, ts, *[F.when(~(out_of_range(c, ranges) | outside_fence(c)), finite(c)).alias(c) for c in cols]
@@ -208,10 +210,11 @@ def outlier_counts(
     cols: Sequence[str],
     ranges: Mapping[str, tuple[float, float]] = VALUE_RANGES,
     multipliers: Mapping[str, float] = IQR_MULTIPLIERS,
+    fences: DataFrame | None = None,
 ) -> DataFrame:
     """Per key and column: present values, and how many break the range rule, the fence rule, or either."""
     keys = list(keys)
-    fences = quartile_fences(df, keys, cols, multipliers)
+    fences = quartile_fences(df, keys, cols, multipliers) if fences is None else fences
     j = df.join(fences, keys, "left")
     flags = removal_flags(cols, ranges)
     items = F.array(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NARROW = 16  # designs up to this many regressors use plain aggregates
+NARROW = 10  # designs up to this many regressors use plain aggregates; wider ones outgrow generated code
 
 
 def _complete(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.session import fresh_dir
+from gridcast.session import fresh_dir, work_dir
 from gridcast.sources.sinks import stored, write_table
 from gridcast.functions.timecols import DEFAULT_TZ
 from gridcast.operators import calendar as C
@@ -163,15 +163,19 @@ def clean_panel_outliers(spark: SparkSession, data_dir: str, out_dir: str | None
     ``removals`` in ``out_dir``, by default a new folder of the work folder.
     """
     out_dir = out_dir or fresh_dir(spark, "cleaned-panel")
-    write_table(outlier_removal_counts(spark, data_dir), f"{out_dir}/removals")
-    return stored(CL.remove_outliers(read_panel(spark, data_dir), KEYS, MEASURES), f"{out_dir}/panel", "panel")
+    work_dir(spark)
+    panel = read_panel(spark, data_dir)
+    fences = CL.quartile_fences(panel, KEYS, MEASURES).checkpoint()
+    write_table(CL.outlier_counts(panel, KEYS, MEASURES, fences=fences).select(*REMOVALS), f"{out_dir}/removals")
+    return stored(CL.remove_outliers(panel, KEYS, MEASURES, fences=fences), f"{out_dir}/panel", "panel")
+
+
+REMOVALS = [*KEYS, "column", "n_values", "n_range", "n_iqr", "n_removed", "pct_removed"]
 
 
 def outlier_removal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and measure, values removed by the range rule, the fence rule and either."""
-    return CL.outlier_counts(read_panel(spark, data_dir), KEYS, MEASURES).select(
-        *KEYS, "column", "n_values", "n_range", "n_iqr", "n_removed", "pct_removed"
-    )
+    return CL.outlier_counts(read_panel(spark, data_dir), KEYS, MEASURES).select(*REMOVALS)
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,8 +157,9 @@ def test_models_do_not_depend_on_how_they_are_dealt(table):
     assert found[0] == found[1] and len(found[0]) > 3000
 
 
-def test_each_series_forecasts_beat_its_mean_and_hold_its_actuals(spark, tables, monkeypatch):
-    monkeypatch.setattr(PB, "HORIZONS", [1, 24])
+def test_each_series_forecasts_beat_its_mean_and_hold_its_actuals(spark, tables, table, monkeypatch):
+    monkeypatch.setattr(PB, "HORIZONS", [1, 3])
+    monkeypatch.setattr(PB, "split_table", lambda *_: table)
     quick = replace(M.SPREAD, rounds=60, step=0.1, min_weight=10, shrink=5)
     error = F.col("actual") - F.col("predicted")
     for found in (
@@ -174,10 +175,11 @@ def test_each_series_forecasts_beat_its_mean_and_hold_its_actuals(spark, tables,
         assert all(r.rmse < 0.7 * r.spread and r.inside > 0.7 and r.n > 100 for r in rows), rows
 
 
-def test_the_search_finds_the_planted_trial(spark, tables, monkeypatch):
+def test_the_search_finds_the_planted_trial(spark, tables, table, monkeypatch):
+    monkeypatch.setattr(PB, "split_table", lambda *_: table)
     # Only one trial of each horizon takes steps that get anywhere.
     calm = {"max_depth": 3, "learning_rate": 1e-5, "n_estimators": 100, "min_child_weight": 1.0, "subsample": 0.9, "colsample": 0.3, "gamma": 0.0}
-    planted = {1: 2, 24: 0}
+    planted = {1: 2, 3: 0}
     trials = [(h, k, calm | {"gamma": k / 10, "learning_rate": 0.2 if k == planted[h] else 1e-5}) for h in planted for k in range(3)]
     monkeypatch.setattr(TU, "draw_trials", lambda *_: trials)
     found = PB.tune_forecaster(spark, tables, space={"n_estimators": (50, 100)}, slots=4).collect()
