@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import evaluate, profile
 from gridcast.plans import models
 from gridcast.streaming import feeds
+from gridcast.sources.tables import read_panel
 
 UTC = dt.timezone.utc
 START = dt.datetime(2024, 2, 1, tzinfo=UTC)
@@ -29,7 +30,7 @@ def test_ar_forecasts_start_from_the_last_present_prices(spark, tmp_path):
     for gap in (100, 700, 1000, 1001, 1200):
         x[gap] = None
     data = panel(spark, tmp_path, {"a": x})
-    got = models.ar_forecast_rows(spark, data, order=3, fallback=2, horizon=4).toPandas()
+    got = models.ar_forecast_rows(read_panel(spark, data), order=3, fallback=2, horizon=4).toPandas()
     cut = len(x) - 1 - 30 * 24
     present = [(h, v) for h, v in enumerate(x) if v is not None]
     fit = [(present[i][1], [present[i - k][1] for k in (1, 2, 3)]) for i in range(3, len(present)) if present[i][0] < cut]
