@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridcast.operators import evaluate, profile
 from gridcast.plans import models
 from gridcast.streaming import feeds
+from gridcast.sources import ingest
 from gridcast.sources.tables import read_panel
 
 UTC = dt.timezone.utc
@@ -68,24 +69,28 @@ def test_folds_do_not_depend_on_the_session_zone(spark, zone):
     assert got == [(i, first + (60 + 7 * i) * 86400, first + (67 + 7 * i) * 86400) for i in range(4)]
 
 
-@pytest.mark.parametrize("step", ["stage", "commit"])
-def test_a_stopped_feed_stream_resumes_without_loss(spark, tmp_path, monkeypatch, step):
-    rows = [("x", "load", START + dt.timedelta(minutes=15 * (i % 40)), i, float(i)) for i in range(80)]
+@pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
+def test_a_stopped_feed_stream_resumes_without_loss(spark, tmp_path, monkeypatch, stop_at):
+    rows = [("x", "load", START + dt.timedelta(minutes=15 * (i % 40)), i, None if i % 7 == 0 else float(i)) for i in range(80)]
     table = spark.createDataFrame(rows, "area string, feed string, ts timestamp, seq long, value double")
     table.repartition(4).write.parquet(f"{tmp_path}/feed_extracts.parquet")
-    real, calls = getattr(feeds.LatestStore, step), []
+    real, calls = feeds.write_batch, []
 
-    def stop_once(self, *args):
+    def stop_once(*args, **options):
         calls.append(args)
-        if len(calls) == 2:
+        if len(calls) == stop_at:
             raise RuntimeError("stopped for the test")
-        return real(self, *args)
-
-    monkeypatch.setattr(feeds.LatestStore, step, stop_once)
-    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
-    store = str(tmp_path / "store")
-    with pytest.raises(Exception, match="stopped for the test"):
-        feeds.stream_hourly_feeds(spark, str(tmp_path), store)
-    got = feeds.stream_hourly_feeds(spark, str(tmp_path), store)
-    want = feeds.hourly_feed_means(spark, str(tmp_path))
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+        real(*args, **options)
+
+    monkeypatch.setattr(feeds, "write_batch", stop_once)
+    hourly, latest = (feeds.hourly_feed_means(spark, str(tmp_path)), ingest.latest_feed_values(spark, str(tmp_path)))
+    for job, want in ((feeds.stream_hourly_feeds, hourly), (feeds.refresh_latest_feeds, latest)):
+        calls.clear()
+        store = str(tmp_path / job.__name__)
+        with pytest.raises(Exception, match="stopped for the test"):
+            job(spark, str(tmp_path), store)
+        got = job(spark, str(tmp_path), store)
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(*got.columns).collect()), key=repr)
+        # Files that arrive later are merged by the next call; nothing new changes nothing.
+        assert job(spark, str(tmp_path), store).count() == want.count()
+
