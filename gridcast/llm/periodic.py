@@ -80,7 +80,7 @@ def find_runs(symbols: np.ndarray, longest: int) -> np.ndarray:
 def text_runs(texts: list[bytes]) -> list[np.ndarray]:
     """The runs of each text, as rows (start, length, period) in words."""
     hashes, counts = word_hashes(texts, ASCII_SPACE)
-    # Each text is followed by a symbol of its own; hashes of words are as good as never so small.
+    # Each text is followed by a small number of its own, which no word hash equals but by a 64-bit accident.
     closes = np.cumsum(counts)
     symbols = np.insert(hashes, np.append(0, closes), np.arange(len(texts) + 1, dtype=np.uint64))
     bounds = np.append(0, closes + np.arange(1, len(texts) + 1))
