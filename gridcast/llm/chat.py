@@ -73,12 +73,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
 
     Returns conv_id, window (rising with the turns), text, n_turns (own turns), n_repeated
     (leading turns repeated from earlier) and loss_spans (start and end in code points of each
-    own assistant text). A window holds at most ``budget`` tokens, unless one turn or the system
-    turn alone is longer: texts are never cut. Turns come in the order of turn, role and text;
+    own assistant text). A window holds at most ``budget`` tokens, unless the system turn and one
+    other turn together are longer: texts are never cut. History gives way to a window's own turns. Turns come in the order of turn, role and text;
     repeated rows are turns of their own, a null turn comes first, null roles and texts count as
     empty, and rows without a conv_id form one conversation. Other columns are ignored.
     """
-    stride = F.greatest(F.lit(budget - history) - F.col("system_tokens"), F.lit(history), F.lit(1))
+    free = budget - F.col("system_tokens")
+    stride = F.greatest(free - F.least(F.lit(history), F.floor(free / 2)), F.lit(1))
     placed = placed_turns(turns).withColumn("stride", stride).withColumn("after", F.col("before") + F.col("tokens"))
     first, last = F.floor(F.col("before") / F.col("stride")), F.floor((F.col("after") - 1) / F.col("stride"))
     system = F.col("role") == "system"
@@ -87,11 +88,13 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history: int = 256) -> Da
     own = own.withColumn("repeated", F.lit(False))
     kept = ["conv_id", "window", "ord", "role", "text", "repeated"]
 
-    starts = own.where(~system).groupBy("conv_id", "window").agg(F.min("before").alias("start"), F.first("stride").alias("stride"))
+    starts = own.where(~system).groupBy("conv_id", "window").agg(
+        F.min("before").alias("start"), F.min("stride").alias("stride"), F.least(F.lit(history), F.min(free) - F.sum("tokens")).alias("room")
+    )
     starts = starts.withColumn("slot", F.floor(F.col("start") / F.col("stride"))).drop("stride")
     reach = F.sequence(F.floor(F.col("after") / F.col("stride")), F.floor((F.col("before") + history) / F.col("stride")))
     recent = placed.where(~system & (F.col("tokens") <= history)).withColumn("slot", F.explode(reach)).withColumn("repeated", F.lit(True))
-    past = _same(recent, starts, ["conv_id", "slot"]).where((F.col("after") <= F.col("start")) & (F.col("before") + history >= F.col("start")))
+    past = _same(recent, starts, ["conv_id", "slot"]).where((F.col("after") <= F.col("start")) & (F.col("before") + F.col("room") >= F.col("start")))
     heads = own.where(system).select("conv_id", "ord", "role", "text", F.col("window").alias("own_window"), F.lit(True).alias("repeated"))
     heads = _same(starts.select("conv_id", "window"), heads, ["conv_id"]).where("window > own_window")
 

@@ -31,17 +31,10 @@ def _scores(model: Model, page: list[list[str]]) -> tuple[list[float], list[list
     return emit, [[model.get(f"pair {a}{b}", 0.0) for b in (0, 1)] for a in (0, 1)]
 
 
-def fit(pages: list[str], epochs: int = 60, rate: float = 0.3, decay: float = 0.002) -> Model:
-    """Feature weights that maximise the likelihood of the labels in ``pages``, by adaptive gradient steps.
-
-    Every page is seen whole, and again without tags, names or text features, so that each
-    kind of evidence learns to stand alone where a page lacks the others.
-    """
-    examples = []
-    for html in pages:
-        found = blocks(html)
-        for hidden in ("-", "n:", "t:", "x:"):
-            examples.append(([["bias", *[f for f in b.features if not f.startswith(hidden)]] for b in found], [int(b.main) for b in found]))
+def fit(pages: list[str], epochs: int = 40, rate: float = 0.3, decay: float = 0.002) -> Model:
+    """Feature weights that maximise the likelihood of the labels in ``pages``, by adaptive gradient steps."""
+    found = [blocks(html) for html in pages]
+    examples = [([["bias", *b.features] for b in page], [int(b.main) for b in page]) for page in found]
     model: Model = defaultdict(float)
     past: dict[str, float] = defaultdict(lambda: 1e-8)
     for _ in range(epochs):

@@ -8,10 +8,13 @@ keep a high score then reveal identifiers that no fixed pattern covers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.columns import bring_back, set_aside
+from gridcast.llm.quality import bound
 from gridcast.session import work_dir
 
 # Possessive quantifiers and look-behinds keep the matches of the plain patterns
@@ -25,10 +28,37 @@ IDENTIFIER = r"(?<![^\s=:\"'(),;<>\[\]])[^\s=:\"'(),;<>\[\]0-9]*+[0-9][^\s=:\"'(
 #: The last word or two before an identifier.
 LEAD = r"(?:\p{L}++[^\p{L}]++)?\p{L}++[^\p{L}]*+$"
 KINDS = ("email", "ip", "card", "phone")
+SPANS = "array<struct<start:int,end:int,value:string,lead:string>>"
+#: How many spans are walked, and how many characters are cut, at a time.
+BLOCK, PIECE = 384, 4096
+
+
+def walked(items: Column, first: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` gives out on its way over ``items``, as one array of type ``kind``.
+
+    ``step`` takes a carried value, which starts as ``first``, and an item. It returns the next carried
+    value and an array to give out. Items are walked in blocks, so that no item copies all that was given
+    out before.
+    """
+    none = F.array().cast(kind)
 
+    def one(state: Column, item: Column) -> Column:
+        carried, more = step(state["carried"], item)
+        return F.struct(carried.alias("carried"), F.concat(state["out"], more).alias("out"))
 
-def found(text: Column, pattern: str, trigger: str) -> Column:
-    """Array of (start, end, value, lead) for all matches; ``lead`` is up to 80 characters before each.
+    def block(state: Column, own: Column) -> Column:
+        end = F.aggregate(own, F.struct(state["carried"].alias("carried"), none.alias("out")), one)
+        return bound(end, lambda e: F.struct(e["carried"].alias("carried"), F.concat(state["out"], F.array(e["out"])).alias("out")))
+
+    def blocks(own: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.size(own) / BLOCK).cast("int")), lambda i: F.slice(own, i * BLOCK + 1, F.lit(BLOCK)))
+
+    start = F.struct(first.alias("carried"), F.array().cast(f"array<{kind}>").alias("out"))
+    return F.flatten(F.aggregate(bound(items, blocks), start, block, lambda s: s["out"]))
+
+
+def found(text: Column, pattern: str, trigger: str, least: int) -> Column:
+    """Array of (start, end, value, lead) for all matches of ``least`` or more characters; ``lead`` is up to 80 characters before each.
 
     Matches and the texts between them alternate, so running lengths give the positions in
     code points. ``trigger`` is a cheap test that every text with a match passes.
@@ -40,16 +70,40 @@ def found(text: Column, pattern: str, trigger: str) -> Column:
         lambda v, b: F.struct(v.alias("value"), F.length(b).alias("gap"), F.length(v).alias("size"), F.right(b, F.lit(80)).alias("lead")),
     )
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    kind = "array<struct<start:int,end:int,value:string,lead:string>>"
-    none = F.array().cast(kind)
 
-    def add(state: Column, p: Column) -> Column:
-        start = state["at"] + p["gap"]
+    def place(at: Column, p: Column) -> tuple[Column, Column]:
+        start = at + p["gap"]
         span = F.struct(start.alias("start"), (start + p["size"]).alias("end"), p["value"].alias("value"), p["lead"].alias("lead"))
-        return F.struct((start + p["size"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return start + p["size"], F.when(p["size"] >= least, F.array(span)).otherwise(F.array().cast(SPANS))
+
+    return F.when(text.rlike(trigger), walked(pairs, F.lit(0), SPANS, place)).otherwise(F.array().cast(SPANS))
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(trigger), F.aggregate(pairs, first, add, lambda s: s["spans"])).otherwise(none)
+
+def apart(others: Column, base: Column) -> Column:
+    """Those of ``others``, which don't overlap each other, that overlap no span of ``base``.
+
+    Both are walked together by their starts. One of ``others`` waits until the next of them
+    comes, since a span of ``base`` may still start inside it.
+    """
+    none = F.array().cast(SPANS)
+
+    def marked(spans: Column, is_base: bool) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(is_base).alias("base"), s.alias("span")))
+
+    def meet(state: Column, e: Column) -> tuple[Column, Column]:
+        span, waiting = e["span"], state["waiting"]
+        hit = F.filter(waiting, lambda w: w["end"] <= span["start"])
+        fits = F.when(span["start"] >= state["reach"], F.array(span)).otherwise(none)
+        after = F.struct(
+            F.when(e["base"], F.greatest(state["reach"], span["end"])).otherwise(state["reach"]).alias("reach"),
+            F.when(e["base"], hit).otherwise(fits).alias("waiting"),
+        )
+        return after, F.when(e["base"], none).otherwise(waiting)
+
+    # A last item past all texts lets the last waiting one go.
+    last = F.struct(*[F.lit(v).cast(t).alias(n) for n, v, t in (("start", 2**31 - 1, "int"), ("end", 2**31 - 1, "int"), ("value", None, "string"), ("lead", None, "string"))])
+    events = F.concat(F.array_sort(F.concat(marked(base, True), marked(others, False))), marked(F.array(last), False))
+    return walked(events, F.struct(F.lit(0).alias("reach"), none.alias("waiting")), SPANS, meet)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -74,10 +128,10 @@ def base_spans(text: Column) -> dict[str, Column]:
         return F.when(F.length(digits(v)).between(13, 19), passes_luhn(digits(v))).otherwise(F.lit(False))
 
     return {
-        "email": found(text, EMAIL, "@"),
-        "ip": F.filter(found(text, IP, r"[0-9]\.[0-9]"), lambda s: F.forall(F.split(s["value"], r"\."), small)),
-        "card": F.filter(found(text, CARD, "[0-9][ -]?[0-9]"), lambda s: card(s["value"])),
-        "phone": F.filter(found(text, PHONE, r"\+[0-9]"), lambda s: F.length(digits(s["value"])).between(9, 15)),
+        "email": found(text, EMAIL, "@", 3),
+        "ip": F.filter(found(text, IP, r"[0-9]\.[0-9]", 7), lambda s: F.forall(F.split(s["value"], r"\."), small)),
+        "card": F.filter(found(text, CARD, "[0-9][ -]?[0-9]", 13), lambda s: card(s["value"])),
+        "phone": F.filter(found(text, PHONE, r"\+[0-9]", 10), lambda s: F.length(digits(s["value"])).between(9, 15)),
     }
 
 
@@ -92,23 +146,31 @@ def trusted_contexts(seen: DataFrame, rounds: int = 3, least_score: float = 0.6,
 
     A context's score is the mean trust of the distinct values it precedes, smoothed by
     one untrusted value. A value is trusted fully as a seed, otherwise as much as the mean of its contexts'
-    scores. Returns the contexts that end at ``least_score`` or more and have at least
-    ``least_seeds`` distinct seeds.
+    scores. Contexts that reach ``least_score`` with at least ``least_seeds`` distinct seeds are trusted.
+    The values they reveal are the seeds of the next generation, in which they count without the ``rounds`` of
+    shared trust, so that errors don't spread; generations follow until one trusts no new context.
     """
-    edges = seen.groupBy("context", "value").agg(F.max("seed").alias("seed"))
-    trust = F.col("seed").cast("double")
-    for _ in range(rounds):
-        scored = edges.withColumn("trust", trust) if "trust" not in edges.columns else edges
-        contexts = scored.groupBy("context").agg(
-            (F.sum("trust") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("int")).alias("n_seeds")
-        )
-        values = edges.where("not seed").join(contexts.where("n_seeds > 0"), "context").groupBy("value").agg(F.avg("score").alias("given"))
-        edges = edges.select("context", "value", "seed").join(values, "value", "left")
-        edges = edges.withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("given", F.lit(0.0)))).drop("given")
-    last = edges.groupBy("context").agg(
-        (F.sum("trust") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("int")).alias("n_seeds")
-    )
-    return last.where((F.col("score") >= least_score) & (F.col("n_seeds") >= least_seeds)).select("context", "score")
+    edges = seen.groupBy("context", "value").agg(F.max("seed").alias("seed")).checkpoint()
+    good, known = _scored(edges, rounds).where((F.col("score") >= least_score) & (F.col("n_seeds") >= least_seeds)).checkpoint(), 0
+    while (n := good.count()) > known:
+        known = n
+        revealed = edges.where("not seed").join(good, "context").select("value").distinct().withColumn("revealed", F.lit(True))
+        edges = edges.join(revealed, "value", "left").select("context", "value", (F.col("seed") | F.coalesce("revealed", F.lit(False))).alias("seed")).checkpoint()
+        new = _scored(edges, 0).where((F.col("score") >= least_score) & (F.col("n_seeds") >= least_seeds))
+        good = good.unionByName(new.join(good, "context", "left_anti")).checkpoint()
+    return good.select("context", "score")
+
+
+def _scored(edges: DataFrame, rounds: int) -> DataFrame:
+    """Score and number of seeds of each context, after ``rounds`` in which scores pass to values and back."""
+    trusted = edges.withColumn("trust", F.col("seed").cast("double"))
+    for left in range(rounds, -1, -1):
+        score = (F.sum("trust") / (F.count("*") + 1)).alias("score")
+        scores = trusted.groupBy("context").agg(score, F.sum(F.col("seed").cast("int")).alias("n_seeds"))
+        if left:
+            given = edges.where("not seed").join(scores.where("n_seeds > 0"), "context").groupBy("value").agg(F.avg("score").alias("given"))
+            trusted = edges.join(given, "value", "left").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.coalesce("given", F.lit(0.0))))
+    return scores
 
 
 def personal_data(
@@ -123,12 +185,8 @@ def personal_data(
     work_dir(docs.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
     base = docs.select("doc_id", "text", *carry).withColumn("text_key", F.xxhash64("text"))
-    base = base.withColumns(base_spans(text)).withColumn("other", found(text, IDENTIFIER, "[0-9]"))
-    free = F.filter(
-        "other",
-        lambda o: (F.length(o["value"]) >= 6)
-        & ~F.exists(F.concat(*KINDS), lambda b: (o["start"] < b["end"]) & (o["end"] > b["start"])),
-    )
+    base = base.withColumns(base_spans(text)).withColumn("other", found(text, IDENTIFIER, "[0-9]", 6))
+    free = apart(F.col("other"), F.concat(*KINDS))
     marked = base.where(F.coalesce(F.col("text"), F.lit("")).rlike("[0-9@]")).select(
         "doc_id", "text_key", F.transform(F.concat(*KINDS), lambda s: _mark(s, True)).alias("seeds"), F.transform(free, lambda s: _mark(s, False)).alias("others")
     )
@@ -153,22 +211,29 @@ def _mark(span: Column, seed: bool) -> Column:
 
 def redacted(text: Column, spans: dict[str, Column]) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first stays."""
+
     def named(kind: str, found_spans: Column) -> Column:
         name = F.lit(f"[{kind.upper()}]").alias("name")
         return F.transform(found_spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), name))
 
+    def pieces(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor(F.length(whole) / PIECE).cast("int")), lambda i: F.substring(whole, i * PIECE + 1, F.lit(PIECE)))
 
-    def add(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        more = F.struct(s["end"].alias("at"), F.concat(state["parts"], F.array(gap, s["name"])).alias("parts"))
-        return F.when(s["start"] >= state["at"], more).otherwise(state)
+    def filled(cut: Column) -> Column:
+        def replace(at: Column, s: Column) -> tuple[Column, Column]:
+            # Only the pieces around the gap are read, not the text from its start.
+            first = F.floor(at / PIECE).cast("int")
+            near = F.array_join(F.slice(cut, first + 1, F.floor(s["start"] / PIECE).cast("int") - first + 1), "")
+            gap = F.substring(near, at - first * PIECE + 1, s["start"] - at)
+            fits = s["start"] >= at
+            return F.when(fits, s["end"]).otherwise(at), F.when(fits, F.array(gap, s["name"])).otherwise(F.array().cast("array<string>"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.array_join(walked(ordered, F.lit(0), "array<string>", replace), "")
 
-    def close(s: Column) -> Column:
-        return F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
-
-    return F.aggregate(F.array_sort(F.concat(*[named(k, s) for k, s in spans.items()])), first, add, close)
+    # The end of the text closes the last gap.
+    end = F.struct(F.length(text).alias("start"), F.length(text).alias("end"), F.lit("").alias("name"))
+    ordered = F.concat(F.array_sort(F.concat(*[named(k, s) for k, s in spans.items()])), F.array(end))
+    return bound(pieces(text), filled)
 
 
 def span_digest(spans: dict[str, Column]) -> Column:
@@ -181,7 +246,10 @@ def span_digest(spans: dict[str, Column]) -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with all its columns and every personal detail in ``text`` replaced by its kind."""
+    """``docs`` with all its columns and every personal detail in ``text`` replaced by its kind.
+
+    A null text stays null, an empty one empty, and repeated rows stay repeated.
+    """
     found_in = personal_data(set_aside(docs, ["doc_id", "text"]), carry=("rest",))
     spans = {k: F.col(k) for k in (*KINDS, "context")}
-    return bring_back(found_in, docs.columns, ["doc_id"], {"text": redacted(F.col("text"), spans)})
+    return bring_back(found_in.withColumn("text", redacted(F.col("text"), spans)), docs.columns, ["doc_id", "text"], {})

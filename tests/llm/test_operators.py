@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
+import time
 import zlib
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -129,6 +132,68 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert [s.value for s in got[99]] == ["XK12345678"] and not got[98]
 
 
+def test_revealed_identifiers_induce_new_contexts(spark):
+    # All identifiers are made up for the test.
+    made = [(i, f"my passport number 10.0.0.{i} ok") for i in range(20)]
+    made += [(100 + i, f"my passport number XK100{i:03} ok, her travel document XK100{i:03} ok") for i in range(20)]
+    made += [(200, "her travel document ZZ777777 ok"), (201, "his garden gnome ZZ888888 ok")]
+    got = {r.doc_id: [s.value for s in r.context] for r in pii.personal_data(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert got[200] == ["ZZ777777"] and got[201] == [] and got[103] == ["XK100003", "XK100003"]
+
+
+def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
+    def luhn(digits: str) -> bool:
+        return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+
+    def digits(v: str) -> str:
+        return re.sub("[^0-9]", "", v)
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    return {k: [m.span() for m in re.finditer(p, text) if good(m[0])] for k, (p, good) in kinds.items()}
+
+
+def test_personal_data_matches_the_plain_patterns_in_mixed_and_very_long_texts(spark):
+    # All personal data is made up for the test.
+    rng = random.Random(12)
+    parts = ["a.b@c.d-e", "x@y", "@", "10.0.0.1", "10.0.0.999", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111", "+31 (20) 555-0100", "+1", "é🙂", "AB123456", " ", ", ", "\n", ".", "-", "7"]
+    made = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(300)]
+    made.append("".join(f"10.0.{i % 256}.{i % 199} GET /page{i % 977}x{i} 200\n" for i in range(33_000)))
+    table = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string").repartition(8)
+    began = time.monotonic()
+    found = pii.personal_data(table)
+    got = {r.doc_id: r for r in found.withColumn("clean", pii.redacted(F.col("text"), {k: F.col(k) for k in pii.KINDS})).collect()}
+    assert len(made[-1]) > 1_000_000 and time.monotonic() - began < 90
+    for i, text in enumerate(made):
+        want = plain_spans(text)
+        assert {k: [(s.start, s.end) for s in got[i][k]] for k in pii.KINDS} == want
+        clean, at = [], 0
+        for start, end, kind in sorted((*s, k.upper()) for k, spans in want.items() for s in spans):
+            if start >= at:
+                clean += [text[at:start], f"[{kind}]"]
+                at = end
+        assert got[i].clean == "".join(clean) + text[at:]
+
+
+def test_free_identifiers_overlap_no_fixed_find(spark):
+    def span(s: int, e: int) -> tuple:
+        return (s, e, "v", "")
+
+    rng = random.Random(13)
+    made = []
+    for i in range(200):
+        cuts = sorted(rng.sample(range(900), 40))
+        others = [span(a, b) for a, b in zip(cuts[::2], cuts[1::2], strict=True)]
+        made.append((i, others, [span(a, a + rng.randint(1, 60)) for a in rng.sample(range(900), rng.randint(0, 12))]))
+    table = spark.createDataFrame(made, f"i int, others {pii.SPANS}, base {pii.SPANS}")
+    got = {r.i: [tuple(s) for s in r.free] for r in table.select("i", pii.apart(F.col("others"), F.col("base")).alias("free")).collect()}
+    assert got == {i: [o for o in others if not any(o[0] < b[1] and o[1] > b[0] for b in base)] for i, others, base in made}
+
+
 def test_a_cue_after_changing_words_reveals_identifiers(spark):
     # All identifiers are made up for the test.
     before = ["her", "office", "call", "his", "new", "old", "home", "work"]
@@ -143,7 +208,7 @@ def test_chat_windows_keep_budget_and_give_every_turn_once(spark):
     turns = [(1, 0, "system", "be kind")] + [(1, i, ("user", "assistant")[i % 2], f"{i} </s> \\ <|end|> " + sentence(rng, rng.randint(0, 30))) for i in range(1, 60)]
     turns += [(2, 0, "assistant", None), (None, None, None, "lost"), (3, 1, "assistant", "b"), (3, 1, "assistant", "b")]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    windows = [w for w in chat.chat_windows(table, 120, 40).withColumn("tokens", chat.turn_tokens(F.lit(""))).collect() if w.conv_id == 1]
+    windows = [w for w in chat.chat_windows(table, 120, 40).collect() if w.conv_id == 1]
     assert len(windows) > 5 and sum(w.n_turns for w in windows) == 60
     assert all("be kind" in w.text for w in windows) and any(w.n_repeated > 1 for w in windows)
     got = {r.conv_id: r for r in chat.conversation_digests(table, 120, 40).collect()}
@@ -152,20 +217,68 @@ def test_chat_windows_keep_budget_and_give_every_turn_once(spark):
     assert got[3].loss_chars == 2 and got[None].n_turns == 1
 
 
-def test_page_extraction_on_layouts_held_out_of_training(spark):
+@pytest.mark.parametrize(("budget", "history"), [(120, 40), (200, 150), (60, 20)])
+def test_no_window_of_several_turns_exceeds_its_budget(spark, budget, history):
+    rng = random.Random(budget)
+    turns = [(c, i, "system" if i == 0 else ("user", "assistant")[i % 2], sentence(rng, rng.randint(0, 45 if i else 20 * c))) for c in range(6) for i in range(80)]
+    windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"), budget, history)
+    read = windows.select("conv_id", "n_turns", "n_repeated", F.transform(chat.read_turns(F.col("text")), lambda t: F.struct(t["role"].alias("role"), chat.turn_tokens(t["text"]).alias("n"))).alias("turns"))
+    rows = read.collect()
+    assert sum(r.n_turns for r in rows) == len(turns) and any(r.n_repeated > 1 for r in rows)
+    for r in rows:
+        others = [t.n for t in r.turns if t.role != "system"]
+        assert len(others) <= 1 or sum(t.n for t in r.turns) <= budget
+
+
+def test_the_decoded_labelling_is_the_best_of_all():
+    rng = random.Random(9)
+    page = html_samples.labelled_pages(1)[0]
+    found = extract.blocks(page)[:10]
+    names = sorted({f for b in found for f in b.features} | {"bias", "pair 00", "pair 01", "pair 10", "pair 11"})
+    for _ in range(20):
+        model = {f: rng.gauss(0, 1) for f in names}
+
+        def score(labels: tuple) -> float:
+            own = sum(model[f] for b, x in zip(found, labels, strict=True) if x for f in ["bias", *b.features])
+            return own + sum(model[f"pair {a}{b}"] for a, b in pairwise(labels))
+
+        # Blocks with equal features make ties, so scores are compared.
+        assert math.isclose(score(tuple(map(int, extract.decode(model, found)))), max(map(score, product((0, 1), repeat=len(found)))), abs_tol=1e-9)
+
+
+def test_page_extraction_on_site_styles_held_out_of_training(spark):
     pages = html_samples.labelled_pages()
     right = total = 0
-    for i, page in enumerate(pages):
-        found = extract.blocks(page)
-        labels = extract.decode(extract.fit(pages[:i] + pages[i + 1 :], epochs=20), found)
-        right += sum(b.main == x for b, x in zip(found, labels, strict=True))
-        total += len(found)
-    assert right / total > 0.9
+    for part in range(3):
+        model = extract.fit([p for i, p in enumerate(pages) if i % 3 != part])
+        for page in pages[part::3]:
+            found = extract.blocks(page)
+            right += sum(b.main == x for b, x in zip(found, extract.decode(model, found), strict=True))
+            total += len(found)
+    assert right / total > 0.97
     html = "<nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two.<p>Three <b>four</b></article><script>x='<p>'</script><footer>© us</footer>"
     table = spark.createDataFrame([(1, "u", html), (2, "u", None), (3, "u", "")], "page_id long, url string, html string")
     assert [r.text for r in extract.extract_pages(table).orderBy("page_id").collect()] == ["A & B\nOne two.\nThree four", "", ""]
 
 
+def test_articles_without_telling_tags_are_kept_and_notices_inside_articles_go():
+    model = extract.fit(html_samples.labelled_pages())
+    boats, cape = "Three boats left the port at dawn, and two of them came back by night.", "The third was seen near the cape."
+    assert extract.main_text(model, f"{boats} {cape}") == f"{boats} {cape}"
+    assert extract.main_text(model, f"<nav><a href=/>Home</a></nav><div>{boats}</div><footer>&copy; us</footer>") == boats
+    notice = "<div class='gdpr-consent'><p>We value your privacy and use cookies.</p></div>"
+    assert extract.main_text(model, f"<article><p>{boats}</p>{notice}<p>{cape}</p></article>") == f"{boats}\n{cape}"
+    assert extract.main_text(model, f"<article><p><a href=/x title=don't>{boats}</a></p><p>{cape}</p></article>") == f"{boats}\n{cape}"
+
+
+@pytest.mark.parametrize("part", ["<p ", '<a href="x ', "<b>x", "<div class=q>x", "<i><u></b>", "<script ", "</script ", "<a b='", "<!-", "<"])
+def test_broken_markup_takes_linear_time(part):
+    model = extract.fit(html_samples.labelled_pages(10), epochs=1)
+    began = time.monotonic()
+    extract.main_text(model, part * (1_000_000 // len(part)))
+    assert time.monotonic() - began < 15
+
+
 def test_edited_benchmark_items_are_found_and_others_left(spark, docs, empty):
     rng = random.Random(4)
     items = [(i, sentence(rng, 40)) for i in range(5)] + [(8, None), (9, "")]
