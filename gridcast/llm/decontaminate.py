@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import SIGNS, groups, mix, word_hashes
 
-RESULT = "doc_id long, item_id long, score double, n_aligned int, first_word int, last_word int"
+RESULT = "doc_id string, item_id long, score double, n_aligned int, first_word int, last_word int"
 
 
 def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -175,7 +175,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5, most
     nothing; repeated rows give repeated pairs; a pair of ids whose rows differ appears once for each row.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    # As strings, ids keep all their digits beside a null in pandas.
+    docs = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text")
     out = spark.createDataFrame([], RESULT)
     for seeds in _blocks(items, least_score, most_chars):
         if not len(seeds.key):
@@ -205,7 +206,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_score: float = 0.5, most
                     yield pd.DataFrame(found, columns=[c.split()[0] for c in RESULT.split(", ")])
 
         out = out.unionByName(docs.mapInPandas(search, RESULT))
-    return out
+    return out.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _aligned(seeds: Seeds, texts: list[str | None], least_score: float) -> Iterator[tuple]:

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.llm.columns import bring_back, set_aside
 from gridcast.llm.components import components
 from gridcast.session import work_dir
 
@@ -104,11 +105,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
     """The row of each near-duplicate group with the smallest doc_id, with all its columns.
 
-    Rows are told apart by doc_id and text, so texts that share a doc_id are judged apart.
+    Rows are told apart by doc_id and text, so texts that share a doc_id are judged apart. Null, empty and
+    blank texts form one group, of which one row stays. Of repeated rows one stays; a null doc_id comes first.
     """
     row = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     groups = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, radius)
     first = groups.where("doc_id = component_id").select("doc_id.*").distinct()
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    keyed = set_aside(docs, ["doc_id", "text"]).withColumn("text_key", F.xxhash64("text"))
     chosen = keyed.join(first, keyed["doc_id"].eqNullSafe(first["id"]) & (keyed["text_key"] == first["key"]), "left_semi")
-    return chosen.dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
+    return bring_back(chosen.dropDuplicates(["doc_id", "text_key"]), docs.columns, ["doc_id", "text"], {})

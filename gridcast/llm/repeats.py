@@ -179,7 +179,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     from one text goes from all.
     """
     spans = repeated_spans(docs, width).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    keyed = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("id"), "text")
+    # As strings, ids keep all their digits beside a null in pandas.
+    keyed = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("id"), "text")
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -189,7 +190,8 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             yield out
 
     joined = keyed.join(spans, "id", "left").select("doc_id", "text", "starts", "ends")
-    return joined.mapInPandas(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    whole = joined.mapInPandas(cut, "doc_id string, kept binary, n_bytes long, n_removed long, n_spans long")
+    return whole.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _without(text: str | None, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple[bytes, int, int, int]:

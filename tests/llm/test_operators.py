@@ -319,6 +319,16 @@ def test_every_copy_that_scores_enough_holds_a_seed():
         assert (score >= 0.5) == bool(list(decontaminate._aligned(seeds, [text], 0.5))), (item, copy)
 
 
+def test_large_ids_keep_their_digits_beside_a_null_id(spark):
+    rng = random.Random(10)
+    made = [(2**60 + i, sentence(rng, 60)) for i in range(4)] + [(None, sentence(rng, 60))]
+    table = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(1, made[1][1])], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.find_leaks(table, items).collect()] == [2**60 + 1]
+    ids = {i for i, _ in made}
+    assert {r.doc_id for r in repeats.remove_repeats(table).collect()} == {r.doc_id for r in scoring.score_documents(table).collect()} == ids
+
+
 def test_suffixes_are_sorted_and_equal_ones_marked():
     rng = random.Random(6)
     data = "".join(rng.choice(["ab" * 20, "abab" * 9 + "c", "b", "a" * 30]) for _ in range(200)).encode()
