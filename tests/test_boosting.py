@@ -242,3 +242,14 @@ def test_gaussian_interval_and_metrics(spark):
     assert m["b"]["coverage"] == pytest.approx(100.0)
     with pytest.raises(ValueError):
         E.gaussian_interval(df, 70)
+
+
+def test_the_first_of_equal_splits_is_taken():
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 8, 3000)
+    y = x + rng.normal(size=3000)
+    levels = np.stack([x, 7 - x], 1).astype(np.uint8) + np.uint8(1)  # both columns part the rows alike
+    quantiles = np.array([0.05, 0.95])
+    s = T.Settings(rounds=40, depth=3, min_weight=20)
+    trees, _ = M.last(T.boost(levels, y, np.ones(3000), np.zeros((3000, 2)), T.pinball(quantiles), s, T.quantile_leaves(quantiles, 5)))
+    assert not any(tree.feature.any() for grown in trees for tree in grown)
