@@ -94,3 +94,10 @@ def test_a_stopped_feed_stream_resumes_without_loss(spark, tmp_path, monkeypatch
         # Files that arrive later are merged by the next call; nothing new changes nothing.
         assert job(spark, str(tmp_path), store).count() == want.count()
 
+
+
+def test_a_feed_batch_writes_few_files(spark, tmp_path):
+    rows = [("x", "load", START + dt.timedelta(days=i), i, float(i)) for i in range(200)]
+    spark.createDataFrame(rows, "area string, feed string, ts timestamp, seq long, value double").coalesce(1).write.parquet(f"{tmp_path}/feed_extracts.parquet")
+    assert feeds.stream_hourly_feeds(spark, str(tmp_path), f"{tmp_path}/store").count() == 200
+    assert len(list(tmp_path.glob("store/latest/batch=0/**/*.parquet"))) <= 8
