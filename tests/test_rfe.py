@@ -83,3 +83,13 @@ def test_contiguous_fold_sizes(spark):
     df = spark.range(1, 24).select((F.col("id")).alias("pos"), F.lit(23).alias("n"))
     folds = [r["f"] for r in df.select(L.contiguous_fold(F.col("pos"), F.col("n"), 5).alias("f")).orderBy("pos").collect()]
     assert folds == [0] * 5 + [1] * 5 + [2] * 5 + [3] * 4 + [4] * 4
+
+
+def test_hundreds_of_inputs_are_tested_and_added_up_in_shallow_expressions(spark):
+    names = [f"x{i}" for i in range(300)]
+    row = [float(i) for i in range(300)]
+    table = spark.createDataFrame([[1, *row], [2, *row[:-1], None], [3, *row[:-1], float("nan")]], ", ".join(["id int", *[f"{n} double" for n in names]]))
+    kept = table.filter(L.complete(names)).withColumn("coef", F.array(*[F.lit(float(i % 5)) for i in range(301)]))
+    found = kept.select("id", L.gram.predict("coef", names).alias("y"))
+    assert [tuple(r) for r in found.collect()] == [(1, float(sum((i + 1) % 5 * i for i in range(300))))]
+    assert len(str(found._jdf.queryExecution().analyzed().treeString()).split("AND")) < 10
