@@ -101,3 +101,9 @@ def test_a_feed_batch_writes_few_files(spark, tmp_path):
     spark.createDataFrame(rows, "area string, feed string, ts timestamp, seq long, value double").coalesce(1).write.parquet(f"{tmp_path}/feed_extracts.parquet")
     assert feeds.stream_hourly_feeds(spark, str(tmp_path), f"{tmp_path}/store").count() == 200
     assert len(list(tmp_path.glob("store/latest/batch=0/**/*.parquet"))) <= 8
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark):
+    rows = spark.range(5000).select((F.col("id") % 700).alias("key"), "id")
+    assert ingest.spread(rows, ["key"], per_task=50).rdd.getNumPartitions() == 100
+    assert ingest.spread(rows, ["key"], per_task=50).groupBy("key").count().count() == 700
