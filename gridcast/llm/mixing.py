@@ -20,6 +20,8 @@ CELLS = [1 << bits for _, bits in TABLES]
 OFFSETS = np.cumsum([0, *CELLS])
 SIZE = int(OFFSETS[-1])
 STEPS, REACH = 32, 8.0
+#: How many numbers ``learn`` returns.
+LESSONS = 256 * (1 + len(TABLES) + 2 * (STEPS + 1))
 
 
 def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,17 +84,28 @@ def bit_events(data: np.ndarray, places: np.ndarray, code: tuple[np.ndarray, np.
         yield alive, node, bits[symbols], cells
 
 
-def count_bits(texts: list[bytes], code: tuple[np.ndarray, np.ndarray], into: np.ndarray) -> None:
-    """Adds how often each cell saw a 0 and a 1 to ``into``, of shape (SIZE, 2)."""
-    data, places = join(texts)
-    for part in np.array_split(places, len(places) // 100_000 + 1):
-        for _, _, bit, cells in bit_events(data, part, code):
-            for k, cell in enumerate(cells):
-                flat = into[OFFSETS[k] : OFFSETS[k + 1]].reshape(-1)
-                if len(cell) * 4 > len(flat):
-                    flat += np.bincount(2 * cell + bit, minlength=len(flat)).astype(into.dtype)
-                else:
-                    np.add.at(flat, 2 * cell + bit, into.dtype.type(1))
+def count_bytes(parts: Iterator[list[bytes]]) -> np.ndarray:
+    """How often each byte occurs, ends of texts included."""
+    total = np.zeros(256)
+    for texts in parts:
+        total += np.bincount(np.frombuffer(b"\0".join([*texts, b""]), np.uint8), minlength=256)
+    return total
+
+
+def count_bits(parts: Iterator[list[bytes]], code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often each cell saw a 0 and a 1, one after the other."""
+    seen = np.zeros(2 * SIZE, np.uint32)
+    for texts in parts:
+        data, places = join(texts)
+        for part in np.array_split(places, len(places) // 100_000 + 1):
+            for _, _, bit, cells in bit_events(data, part, code):
+                for k, cell in enumerate(cells):
+                    flat = seen[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]]
+                    if len(cell) * 4 > len(flat):
+                        flat += np.bincount(2 * cell + bit, minlength=len(flat)).astype(np.uint32)
+                    else:
+                        np.add.at(flat, 2 * cell + bit, np.uint32(1))
+    return seen
 
 
 def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -100,43 +113,55 @@ def stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05))).astype(np.float32)
 
 
+def without_one(counts: np.ndarray) -> np.ndarray:
+    """Log-odds of each cell as a text finds them that gave it one 0 itself, and one 1; ``counts`` has shape (SIZE, 2)."""
+    zeros, ones = counts.astype(np.float32).T
+    return np.stack([stretch(np.maximum(zeros - 1, 0), ones), stretch(zeros, np.maximum(ones - 1, 0))], 1).ravel()
+
+
+def _step(mixed: np.ndarray) -> np.ndarray:
+    return ((np.clip(mixed, -REACH, REACH) + np.float32(REACH)) * np.float32(STEPS / 2 / REACH) + np.float32(0.5)).astype(np.int32)
+
+
+def learn(parts: Iterator[list[bytes]], code: tuple[np.ndarray, np.ndarray], odds: np.ndarray, stretch_size: int = 10_000) -> np.ndarray:
+    """Refines the mixing weights along the texts, each bit predicted without its own count (``odds`` of ``without_one``).
+
+    Returns numbers that add up over tasks: the bits of each code node, its weights times these bits, and how often
+    each mixed prediction was followed by a 0 and a 1.
+    """
+    weights = np.full((len(TABLES), 256), 1 / len(TABLES), np.float32)
+    share, hits = np.zeros(256), np.zeros(256 * (STEPS + 1) * 2)
+    tables = [odds[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]] for k in range(len(TABLES))]
+    for texts in parts:
+        data, places = join(texts)
+        for a in range(0, len(places), stretch_size):
+            for _, node, bit, cells in bit_events(data, places[a : a + stretch_size], code):
+                inputs = [table.take(2 * cell + bit, mode="wrap") for table, cell in zip(tables, cells, strict=True)]
+                mixed = sum(x * w.take(node, mode="wrap") for x, w in zip(inputs, weights, strict=True))
+                error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+                own = np.bincount(node, minlength=256)
+                rate = np.minimum(0.02 * np.sqrt(own), 1) / np.maximum(own, 1)
+                for k, x in enumerate(inputs):
+                    weights[k] += rate * np.bincount(node, error * x, 256)
+                share += own
+                hits += np.bincount((node * np.int32(STEPS + 1) + _step(mixed)) * 2 + bit, minlength=len(hits))
+    return np.concatenate([share, (weights * share).ravel(), hits])
+
+
 class Mixer:
-    """Log-odds of all cells with the mixing weights and corrections of each code node."""
+    """Log-odds of all cells with the mixing weights and corrections of each code node, from the sums of ``learn``."""
 
-    def __init__(self, counts: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> None:
+    def __init__(self, counts: np.ndarray, code: tuple[np.ndarray, np.ndarray], lessons: np.ndarray) -> None:
         self.code = code
         self.odds = stretch(counts[:, 0].astype(np.float32), counts[:, 1].astype(np.float32))
-        self.weights = np.full((len(TABLES), 256), 1 / len(TABLES), np.float32)
-        grid = (np.arange(STEPS + 1) / STEPS * 2 - 1) * REACH
-        self.corrected = np.tile(grid.astype(np.float32), (256, 1))
-
-    def learn(self, texts: list[bytes], counts: np.ndarray, rate: float = 0.02) -> None:
-        """Refines weights and corrections on ``texts`` in order, each without its own share of ``counts``."""
-        hits = np.ones((256, STEPS + 1, 2)) * 0.5
-        hits[..., 1] = 1 / (1 + np.exp(-self.corrected))
-        hits[..., 0] = 1 - hits[..., 1]
-        hits *= 20
-        for text in texts:
-            data, places = join([text])
-            for _, node, bit, cells in bit_events(data, places, self.code):
-                inputs = []
-                for k, cell in enumerate(cells):
-                    _, which = np.unique(cell, return_inverse=True)
-                    own = np.bincount(2 * which + bit, minlength=2 * (which.max() + 1)).reshape(-1, 2)[which]
-                    inputs.append(stretch(*np.maximum(counts[OFFSETS[k] + cell] - own, 0).astype(np.float32).T))
-                x = np.stack(inputs)
-                mixed = (x * self.weights[:, node]).sum(axis=0)
-                error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-                share = np.bincount(node, minlength=256)
-                for k in range(len(x)):
-                    self.weights[k] += rate * np.bincount(node, error * x[k], 256) / np.sqrt(np.maximum(share, 1))
-                np.add.at(hits, (node, self._step(mixed), bit), 1)
+        share, weights, hits = np.split(lessons, [256, 256 * (1 + len(TABLES))])
+        weights = np.where(share > 0, weights.reshape(-1, 256) / np.maximum(share, 1), 1 / len(TABLES))
+        self.weights = weights.astype(np.float32)
+        # Where little was seen, a prediction stays as it is.
+        sure = 1 / (1 + np.exp(-(np.arange(STEPS + 1) / STEPS * 2 - 1) * REACH))
+        hits = hits.reshape(256, STEPS + 1, 2) + 20 * np.stack([1 - sure, sure], 1)
         self.corrected = np.log(hits[..., 1] / hits[..., 0]).astype(np.float32)
 
-    @staticmethod
-    def _step(mixed: np.ndarray) -> np.ndarray:
-        return ((np.clip(mixed, -REACH, REACH) + np.float32(REACH)) * np.float32(STEPS / 2 / REACH) + np.float32(0.5)).astype(np.int32)
-
     def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text with its end."""
         data, places = join(texts)
@@ -148,7 +173,7 @@ class Mixer:
                 mixed = np.zeros(len(alive), np.float32)
                 for k, cell in enumerate(cells):
                     mixed += self.odds[OFFSETS[k] : OFFSETS[k + 1]].take(cell, mode="wrap") * self.weights[k].take(node, mode="wrap")
-                final = (mixed + flat[node * np.int32(width) + self._step(mixed)]) * np.float32(0.5)
+                final = (mixed + flat[node * np.int32(width) + _step(mixed)]) * np.float32(0.5)
                 # -log P(bit): softplus of the log-odds against it.
                 against = np.where(bit == 1, -final, final)
                 part[alive] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))

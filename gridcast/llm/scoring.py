@@ -7,7 +7,7 @@ hashes; there the corpus counts meet, and sums per document come back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.hashing import ASCII_SPACE, groups, mix, word_hashes
-from gridcast.llm.mixing import SIZE, Mixer, count_bits, prefix_code
+from gridcast.llm.mixing import LESSONS, SIZE, Mixer, count_bits, count_bytes, learn, prefix_code, without_one
 from gridcast.session import work_dir
 
 CHUNK = 1 << 16
@@ -39,23 +39,18 @@ def _lowered(texts: pd.Series) -> list[bytes]:
     return [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
 
 
-def fit_mixer(train: DataFrame, sample: int = 400) -> Mixer:
-    """The text model: bit counts of all texts in ``train`` (doc_id, text), mixed by weights from ``sample`` texts.
+def _add_up(train: DataFrame, count: Callable[[Iterator[list[bytes]]], np.ndarray], size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers that ``count`` makes of the lower-cased texts of each task, added up over all tasks."""
 
-    The sample is the texts with the smallest hashes; it also shapes the byte code.
-    The tables have a fixed size, which bounds what is sent to the tasks.
-    """
-    rows = train.where(F.length("text") > 0).select(F.xxhash64("text").alias("h"), "text").orderBy("h").limit(sample)
-    texts = _lowered(rows.toPandas()["text"])
-    code = prefix_code(np.bincount(np.frombuffer(b"\0".join([*texts, b""]), np.uint8), minlength=256))
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros((SIZE, 2), np.uint32)
+    def parts(frames: Iterator[pd.DataFrame]) -> Iterator[list[bytes]]:
         for frame in frames:
             own = _lowered(frame["text"])
             for a, b in groups(own, 1_000_000):
-                count_bits(own[a:b], code, seen)
-        for i in range(0, SIZE, CHUNK):
+                yield own[a:b]
+
+    def own(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = count(parts(frames)).astype(kind, copy=False)
+        for i in range(0, size, CHUNK):
             if seen[i : i + CHUNK].any():
                 yield pd.DataFrame({"chunk": [i // CHUNK], "counts": [_pack(seen[i : i + CHUNK])]})
 
@@ -63,17 +58,29 @@ def fit_mixer(train: DataFrame, sample: int = 400) -> Mixer:
         total: dict[int, np.ndarray] = {}
         for frame in frames:
             for chunk, counts in zip(frame["chunk"], frame["counts"], strict=True):
-                total[chunk] = total.get(chunk, 0) + _read(counts, np.uint32).astype(np.uint64)
+                total[chunk] = total.get(chunk, 0) + _read(counts, kind).astype(np.float64)
         yield pd.DataFrame({"chunk": list(total), "counts": [_pack(c) for c in total.values()]})
 
-    kind = "chunk int, counts binary"
-    summed = train.select("text").mapInPandas(count, kind).repartition("chunk").mapInPandas(add, kind).toPandas()
-    counts = np.zeros((SIZE, 2), np.uint64)
+    row = "chunk int, counts binary"
+    summed = train.select("text").mapInPandas(own, row).repartition("chunk").mapInPandas(add, row).toPandas()
+    out = np.zeros(size)
     for chunk, blob in zip(summed["chunk"], summed["counts"], strict=True):
-        counts[chunk * CHUNK : (chunk + 1) * CHUNK] = _read(blob, np.uint64).reshape(-1, 2)
-    mixer = Mixer(counts, code)
-    mixer.learn(texts, counts.astype(np.int64))
-    return mixer
+        out[chunk * CHUNK : (chunk + 1) * CHUNK] = _read(blob, np.float64)
+    return out
+
+
+def fit_mixer(train: DataFrame) -> Mixer:
+    """The text model, learnt from all texts in ``train``: the byte code, the bit counts, and how to mix them.
+
+    Every task learns mixing weights along its own texts, and their means count by the bits behind them.
+    The tables have a fixed size, which bounds what is sent to the tasks.
+    """
+    code = prefix_code(_add_up(train, count_bytes, 256, np.float64))
+    counts = _add_up(train, lambda texts: count_bits(texts, code), 2 * SIZE, np.uint32).reshape(-1, 2)
+    known = train.sparkSession.sparkContext.broadcast(without_one(counts))
+    lessons = _add_up(train, lambda texts: learn(texts, code, known.value), LESSONS, np.float64)
+    known.destroy()
+    return Mixer(counts, code, lessons)
 
 
 def _send(frames: Iterator[pd.DataFrame], mixer: Mixer, buckets: int) -> Iterator[pd.DataFrame]:

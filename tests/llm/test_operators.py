@@ -7,15 +7,18 @@ import math
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from gridcast.llm import chat, decontaminate, extract, html_samples, neardup, pii, quality, queries, repeats, scoring, segment, suffixes, urlrules
+from gridcast.llm import chat, decontaminate, extract, html_samples, mixing, neardup, pii, quality, queries, repeats, scoring, segment, suffixes, urlrules
 
 SCHEMA = "doc_id long, text string, source string, frequent string, host string, words string"
 
@@ -403,3 +406,16 @@ def test_word_scores_match_a_plain_count_and_the_mixer_beats_uniform_bytes(docs,
         assert got[i].held_out == held[i] and math.isclose(got[i].base_score, want, rel_tol=1e-9)
     assert got[1].score > -len(rows[1][1]) * math.log10(256)
     assert scoring.score_documents(empty).count() == 0
+
+
+def test_every_training_text_shapes_the_text_model(spark):
+    # Made up for the test: each text repeats one letter, so leaving any out changes how long the codes are.
+    texts = [chr(97 + i % 26) * (1 + i) for i in range(600)]
+    found = scoring.fit_mixer(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    wanted = mixing.prefix_code(np.bincount(np.frombuffer("\0".join([*texts, ""]).encode(), np.uint8), minlength=256))
+    assert all(np.array_equal(a, b) for a, b in zip(found.code, wanted, strict=True))
+    parts = [[t.encode() for t in texts[a : a + 300]] for a in (0, 300)]
+    odds = mixing.without_one(mixing.count_bits(iter(parts), wanted).reshape(-1, 2))
+    lessons = sum(mixing.learn(iter([part]), wanted, odds) for part in parts)
+    lengths = (wanted[0] >= 0).sum(axis=0)
+    assert lessons[:256].sum() == sum(lengths[list(t.encode())].sum() + lengths[0] for t in texts)
