@@ -118,7 +118,7 @@ def _part(bucket: int, docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 
 def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
     """Where a hash may occur twice: all places whose slot in a table is taken by another place, too."""
-    slot, place = hashes >> np.uint64(40), np.arange(len(hashes), dtype=np.int32)
+    slot, place = (hashes >> np.uint64(40)).astype(np.int32), np.arange(len(hashes), dtype=np.int32)
     last = np.zeros(1 << 24, np.int32)
     last[slot] = place
     crowded = np.zeros(1 << 24, bool)
@@ -126,36 +126,77 @@ def _maybe_repeated(hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero(crowded[slot])
 
 
-def _covered(part: pd.DataFrame, width: int, familiar: bytes = b"") -> pd.DataFrame:
-    """Spans of one bucket's windows that an earlier document holds."""
+def _slabs(size: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of stretches with about ``most`` bytes together."""
+    ends = np.cumsum(size)
+    cuts = np.flatnonzero(np.diff(ends // most, prepend=0, append=-1))
+    first = 0
+    for cut in (cuts + 1).tolist():
+        last = min(cut, len(size))
+        if last > first:
+            yield first, last
+        first = last
+
+
+def _smallest_hashes(data: np.ndarray, size: np.ndarray, width: int, most: int) -> np.ndarray:
+    """The hash that named the bucket of each stretch; ``data`` holds the stretches one after the other."""
+    at, out = np.cumsum(size) - size, []
+    for a, b in _slabs(size, most):
+        hashes = np.append(window_hashes(data[at[a] : at[b - 1] + size[b - 1]], SEED), np.zeros(SEED, np.uint64))
+        start = at[a:b] - at[a]
+        out.append(np.minimum.reduceat(hashes, np.stack([start, start + width - SEED + 1], axis=1).ravel())[::2])
+    return np.concatenate(out)
+
+
+def _covered(part: pd.DataFrame, width: int, familiar: bytes = b"", most: int = 1_000_000) -> pd.DataFrame:
+    """Spans of one bucket's windows that an earlier document holds.
+
+    Hashes and suffixes are worked on for about ``most`` bytes at a time. Besides, a bucket takes its text and one hash a byte.
+    """
     docs = np.concatenate([np.cumsum(d) for d in _unpack(part["docs"], np.int64)])
     begin, size = (np.concatenate(_unpack(part[c], np.int32)).astype(np.int64) for c in ("starts", "sizes"))
     if part["bucket"].iloc[0] < 0:
         return pd.DataFrame({"id": docs, "start": begin, "end": begin + size})
+    none = pd.DataFrame({"id": [], "start": [], "end": []})
     unpacker = zstandard.ZstdDecompressor(dict_data=_dictionary(familiar))
     data = np.frombuffer(b"".join(map(unpacker.decompress, part["text"])), np.uint8)
-    at = np.cumsum(size) - size
     # Stretches whose smallest hash no other document has can't share a window.
-    hashes = np.append(window_hashes(data, SEED), np.zeros(SEED, np.uint64))
-    bounds = np.stack([at, at + width - SEED + 1], axis=1).ravel()
-    key = np.minimum.reduceat(hashes, bounds)[::2]
+    key = _smallest_hashes(data, size, width, most)
     order = np.argsort(key, kind="stable")
     head = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]) != 0)
     shared = np.minimum.reduceat(docs[order], head) < np.maximum.reduceat(docs[order], head)
-    keep = np.sort(order[np.repeat(shared, np.diff(head, append=len(order)))])
-    if not len(keep):
-        return pd.DataFrame({"id": [], "start": [], "end": []})
-    windows = size[keep] - width + 1
-    starts, doc, place = _ranges(at[keep], windows), np.repeat(docs[keep], windows), _ranges(begin[keep], windows)
-    repeated = _maybe_repeated(_stretches(data, starts, starts + width))
-    starts, doc, place = starts[repeated], doc[repeated], place[repeated]
-    if not len(starts):
-        return pd.DataFrame({"id": [], "start": [], "end": []})
-    order, new = sort_suffixes(data, starts, width)
-    head = np.flatnonzero(new)
-    low = np.repeat(np.minimum.reduceat(doc[order], head), np.diff(head, append=len(order)))
-    gone = np.sort(order[doc[order] > low])
-    doc, place = doc[gone], place[gone]
+    keep = np.zeros(len(order), bool)
+    keep[order] = np.repeat(shared, np.diff(head, append=len(order)))
+    if not keep.any():
+        return none
+    data = data[np.repeat(keep, size)]
+    docs, begin, size = docs[keep], begin[keep], size[keep]
+    at, windows = np.cumsum(size) - size, size - width + 1
+    hashes = np.empty(int(windows.sum()), np.uint64)
+    ends = np.cumsum(windows)
+    for a, b in _slabs(size, most):
+        starts = _ranges(at[a:b] - at[a], windows[a:b])
+        hashes[ends[a] - windows[a] : ends[b - 1]] = _stretches(data[at[a] : at[b - 1] + size[b - 1]], starts, starts + width)
+    repeated = _maybe_repeated(hashes)
+    if not len(repeated):
+        return none
+    # Equal windows have equal hashes, so they are in the same lot.
+    lots = -(-len(repeated) // most)
+    lot = (hashes[repeated] % np.uint64(lots)).astype(np.int32)
+    del hashes
+    gone = []
+    for k in range(lots):
+        window = repeated[lot == k]
+        owner = np.searchsorted(ends, window, "right")
+        place = window - (ends - windows)[owner]
+        doc = docs[owner]
+        order, new = sort_suffixes(data, at[owner] + place, width)
+        head = np.flatnonzero(new)
+        low = np.repeat(np.minimum.reduceat(doc[order], head), np.diff(head, append=len(order)))
+        gone.append(window[order[doc[order] > low]])
+    window = np.sort(np.concatenate(gone))
+    owner = np.searchsorted(ends, window, "right")
+    doc, place = docs[owner], begin[owner] + window - (ends - windows)[owner]
     cut = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(place, prepend=-2) != 1))
     return pd.DataFrame({"id": doc[cut], "start": place[cut], "end": place[np.append(cut[1:], len(place)) - 1] + width if len(cut) else []})
 

@@ -419,3 +419,20 @@ def test_every_training_text_shapes_the_text_model(spark):
     lessons = sum(mixing.learn(iter([part]), wanted, odds) for part in parts)
     lengths = (wanted[0] >= 0).sum(axis=0)
     assert lessons[:256].sum() == sum(lengths[list(t.encode())].sum() + lengths[0] for t in texts)
+
+
+def test_a_bucket_of_repeats_takes_bounded_memory():
+    rng = np.random.default_rng(5)
+    # Random letters made up for the test; every second text holds a part of the one before it.
+    texts = ["".join(map(chr, rng.integers(97, 123, 100_000))) for _ in range(60)]
+    texts[1::2] = [t[:60_000] + before[:40_000] for t, before in zip(texts[1::2], texts[::2], strict=True)]
+    parts = pd.concat(repeats._split(iter([pd.DataFrame({"id": range(60), "text": texts})]), 50, 1))
+    part = parts[parts["bucket"] == 0].reset_index(drop=True)
+    held = sum(np.frombuffer(zstandard.decompress(b), np.int32).sum() for b in part["sizes"])
+    tracemalloc.start()
+    found = repeats._covered(part, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 * held, peak / held
+    assert set(found["id"]) == set(range(1, 60, 2))
+    pd.testing.assert_frame_equal(found, repeats._covered(part, 50, most=70_000))
