@@ -14,7 +14,6 @@ import os
 import re
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,6 +56,67 @@ class Vocabulary:
         return out
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+class Finder:
+    """Finds all pieces in a text at once, by the hashes of its stretches of one length after the other."""
+
+    SLOTS = 20
+
+    def __init__(self, pieces: list[str]) -> None:
+        self.tables = []
+        sizes = np.array([len(p) for p in pieces])
+        for size in range(1, int(sizes.max(initial=0)) + 1):
+            own = np.flatnonzero(sizes == size)
+            codes = _code_points("".join(pieces[k] for k in own)).reshape(-1, size)
+            hashes = np.zeros(len(own), np.uint64)
+            for column in codes.T:
+                hashes = self._longer(hashes, column)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.full(1 << self.SLOTS, -1, np.int32)
+            slots = self._slot(hashes)
+            first[slots[::-1]] = np.arange(len(own))[::-1]
+            # A last hash that no stretch has ends every search.
+            self.tables.append((first, np.append(hashes, np.uint64(2**64 - 1)), own[order]))
+
+    @staticmethod
+    def _longer(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return (hashes + codes + np.uint64(1)) * np.uint64(BASE)
+
+    def _slot(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(64 - self.SLOTS)
+
+    def find(self, codes: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and number of every piece in ``codes`` that is no longer than the ``room`` at its start."""
+        starts, found = [], []
+        at, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+        for size, (first, known, number) in enumerate(self.tables, 1):
+            go = np.flatnonzero(room[at] >= size)
+            at = at[go]
+            hashes = self._longer(hashes[go], codes[at + (size - 1)])
+            k = first[self._slot(hashes)]
+            some = np.flatnonzero(k >= 0)
+            k, wanted = k[some], hashes[some]
+            while len(low := np.flatnonzero(known[k] < wanted)):
+                k[low] += 1
+            same = known[k] == wanted
+            starts.append(at[some[same]])
+            found.append(number[k[same]])
+        return np.concatenate(starts), np.concatenate(found)
+
+
+def _put(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``array`` with ``more`` behind its first ``used`` values, and with room to spare if it had to grow."""
+    end = used + len(more)
+    if end > len(array):
+        array = np.concatenate([array[:used], np.empty(2 * end - used, array.dtype)])
+    array[used:end] = more
+    return array
+
+
 class Lattices:
     """Lattices of all chunks met so far, as flat arrays of nodes and edges.
 
@@ -67,11 +127,9 @@ class Lattices:
     """
 
     def __init__(self, vocabulary: Vocabulary, most_nodes: int = 2_000_000) -> None:
-        self.finder = ahocorasick.Automaton()
-        for k, (text, _, _) in enumerate(vocabulary.pieces):
-            self.finder.add_word(text, k)
-        self.finder.make_automaton()
-        self.single = {text for text, _, _ in vocabulary.pieces if len(text) == 1}
+        self.finder = Finder([text for text, _, _ in vocabulary.pieces])
+        self.single = np.zeros(0x110000, bool)
+        self.single[[ord(text) for text, _, _ in vocabulary.pieces if len(text) == 1]] = True
         self.length = np.array([len(t) for t, _, _ in vocabulary.pieces])
         self.id = np.array([i for _, i, _ in vocabulary.pieces])
         self.log_p = np.array([p for _, _, p in vocabulary.pieces])
@@ -81,34 +139,35 @@ class Lattices:
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
+        self.nodes = self.edges = 0
         self.first = np.zeros(0, np.int32)
         self.cost, self.sum = np.zeros(0), np.zeros(0)
         self.end, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def add(self, chunks: set[str]) -> None:
         """Makes sure that all ``chunks`` are there; starts afresh when the arrays have grown too large."""
-        if len(self.first) > self.most_nodes:
+        if self.nodes > self.most_nodes:
             self.clear()
         new = [c for c in chunks if c not in self.start]
         if not new:
             return
-        text = BORDER.join(new) + BORDER
-        hits = np.fromiter(self.finder.iter(text), dtype=[("last", np.int64), ("k", np.int64)])
-        lacking = [(i, c) for i, c in enumerate(text) if c not in self.single and c != BORDER]
-        at = np.array([i for i, _ in lacking], np.int64)
-        width = np.array([len(SPACE.encode() if c == LITERAL else c.encode("utf-8", "surrogatepass")) for _, c in lacking])
-        source = np.concatenate([hits["last"] + 1 - self.length[hits["k"]], at])
-        target = np.concatenate([hits["last"] + 1, at + 1])
-        piece = np.concatenate([self.id[hits["k"]], np.array([-ord(SPACE if c == LITERAL else c) for _, c in lacking], np.int64)])
-        weight = np.concatenate([self.log_p[hits["k"]], self.rare * width])
-        sizes = np.array([len(c) + 1 for c in new])
+        codes = _code_points(BORDER.join(new) + BORDER)
+        sizes = np.fromiter(map(len, new), np.int64, len(new)) + 1
         borders = np.cumsum(sizes) - 1
         close = np.repeat(borders, sizes)
+        begin, k = self.finder.find(codes, close - np.arange(len(codes)))
+        at = np.flatnonzero(~self.single[codes] & (codes != ord(BORDER)))
+        lacking = np.where(codes[at] == ord(LITERAL), ord(SPACE), codes[at]).astype(np.int64)
+        width = 1 + (lacking > 0x7F) + (lacking > 0x7FF) + (lacking > 0xFFFF)
+        source = np.concatenate([begin, at])
+        target = np.concatenate([begin + self.length[k], at + 1])
+        piece = np.concatenate([self.id[k], -lacking])
+        weight = np.concatenate([self.log_p[k], self.rare * width])
         # Shorter rests first: an edge's end is always done before its start.
-        order = np.argsort((close[source] - source) * len(text) + source)
+        order = np.argsort((close[source] - source) * len(codes) + source)
         source, target, piece, weight = source[order], target[order], piece[order], weight[order]
         rest = close[source] - source
-        total = np.zeros(len(text))
+        total = np.zeros(len(codes))
         steps = np.flatnonzero(np.diff(rest, prepend=-1, append=-1))
         for a, b in zip(steps[:-1], steps[1:], strict=True):
             own = source[a:b]
@@ -120,16 +179,17 @@ class Lattices:
         cost = np.maximum(0.0, total[source] - weight - total[target])
         order = np.argsort(source + cost / (1 + cost.max()))
         source, target, piece, cost = source[order], target[order], piece[order], cost[order]
-        base, edges = len(self.first), len(self.cost)
-        first = np.searchsorted(source, np.arange(len(text)))
+        base, edges = self.nodes, self.edges
+        first = np.searchsorted(source, np.arange(len(codes)))
         running = np.cumsum(np.exp(-cost))
         before = np.concatenate([[0.0], running])[first[source]]
         last = np.diff(source, append=-1) != 0
-        self.sum = np.concatenate([self.sum, np.where(last, 2.0, running - before)])
-        self.first = np.concatenate([self.first, (first + edges).astype(np.int32)])
-        self.cost = np.concatenate([self.cost, cost])
-        self.end = np.concatenate([self.end, np.where(target == close[source], -1, target + base).astype(np.int32)])
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
+        self.sum = _put(self.sum, edges, np.where(last, 2.0, running - before))
+        self.first = _put(self.first, base, first + edges)
+        self.cost = _put(self.cost, edges, cost)
+        self.end = _put(self.end, edges, np.where(target == close[source], -1, target + base))
+        self.piece = _put(self.piece, edges, piece)
+        self.nodes, self.edges = base + len(codes), edges + len(cost)
         self.start.update(zip(new, (borders + 1 - sizes + base).tolist(), strict=True))
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,19 +272,21 @@ class Search:
     def grow(self, tail: np.ndarray, count: np.ndarray) -> None:
         """Completes the path and opens the subtrees that it passes by."""
         at = max(0, len(self.kept) - 1)
-        edges = np.concatenate([self.kept, tail])
-        self.paths.append((edges, np.concatenate([self.ends, len(self.kept) + np.cumsum(count)])))
-        cost = self.lattices.cost[edges[at:]]
-        way = self.spent + np.cumsum(cost)
+        edges = np.concatenate([self.kept, tail]) if len(self.kept) else tail
+        self.paths.append((edges, np.concatenate([self.ends, len(self.kept) + count.cumsum()])))
+        cost = self.lattices.cost.take(edges[at:])
+        way = cost.cumsum()
+        way += self.spent
         self.costs.append(float(way[-1]))
-        near = int(np.searchsorted(way, self.spent + self.FAR)) + 1
-        before = np.append(self.spent, way[: near - 1])[: len(way)]
-        left = -np.expm1(-cost[:near])
+        near = int(way.searchsorted(self.spent + self.FAR)) + 1
+        cost, before = cost[:near], way[: near - 1]
+        before = np.concatenate([[self.spent], before])[: len(cost)]
+        left = -np.expm1(-cost)
         if self.barred:
             left[0] = 1 - np.exp(-self.lattices.cost[list(self.barred)]).sum()
-        some = np.flatnonzero(left > 1e-12)
+        some = (left > 1e-12).nonzero()[0]
         noisy = _below(np.log(left[some]) - before[some], self.value, self.draw)
-        for i in np.argsort(-noisy)[: self.k].tolist():
+        for i in (-noisy).argsort()[: self.k].tolist():
             place = int(some[i])
             barred = self.barred if self.barred and not place else (int(edges[at + place]),)
             heapq.heappush(self.open, (-float(noisy[i]), len(self.paths) - 1, at + place, float(before[place]), barred))
@@ -238,8 +300,7 @@ class Search:
 
 def _below(location: np.ndarray, bound: float, draw: np.random.Generator) -> np.ndarray:
     """Gumbel noise around ``location``, given that it stays below ``bound``."""
-    with np.errstate(divide="ignore", over="ignore"):
-        return location - np.logaddexp(location - bound, np.log(draw.exponential(size=len(location))))
+    return location - np.logaddexp(location - bound, np.log(draw.exponential(size=len(location))))
 
 
 def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int]) -> list[list[tuple[np.ndarray, float, float]]]:
@@ -258,8 +319,10 @@ def sample(lattices: Lattices, texts: list[list[str]], k: int, seeds: list[int])
         keys = mix(np.repeat(own, sizes) + np.arange(sizes.sum(), dtype=np.uint64) - np.repeat(first, sizes).astype(np.uint64))
         edges, count = lattices.walk(np.concatenate([begin for _, begin, _ in going]), keys)
         place = np.concatenate([[0], np.cumsum(count)])
-        for (search, _, _), a, size in zip(going, first.tolist(), sizes.tolist(), strict=True):
-            search.grow(edges[place[a] : place[a + size]], count[a : a + size])
+        begin, end = place[first].tolist(), place[first + sizes].tolist()
+        with np.errstate(divide="ignore", over="ignore"):
+            for (search, _, _), a, b, c, size in zip(going, begin, end, first.tolist(), sizes.tolist(), strict=True):
+                search.grow(edges[a:b], count[c : c + size])
     return [s.results() if s else [(np.zeros(0, np.int64), 0.0, 1.0)] for s in searches]
 
 
@@ -281,36 +344,48 @@ def encode_samples(docs: DataFrame, vocabulary: Vocabulary, k: int = 3, seed: in
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, meaning = shared.value
-        lattices, byte_ids = Lattices(own), np.array(own.byte_ids)
-
-        def ids(pieces: np.ndarray) -> np.ndarray:
-            odd = np.flatnonzero(pieces < 0)
-            if not len(odd):
-                return pieces
-            parts, last = [], 0
-            for i in odd.tolist():
-                parts += [pieces[last:i], byte_ids[list(chr(-pieces[i]).encode("utf-8", "surrogatepass"))]]
-                last = i + 1
-            return np.concatenate([*parts, pieces[last:]])
+        lattices, byte_ids, meaning = Lattices(own), np.array(own.byte_ids), np.array(meaning, object)
 
         for keys, texts in _groups(batches):
             cut = [split(t) for t in texts]
             lattices.add({c for chunks in cut for c in chunks})
             drawn = sample(lattices, cut, k, [hash((seed, key or 0)) % 2**63 for key in keys])
-            rows = [(key, n, ids(pieces), log_p, q) for key, found in zip(keys, drawn, strict=True) for n, (pieces, log_p, q) in enumerate(found)]
-            offsets = np.cumsum([0, *[len(r[2]) for r in rows]])
-            pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([r[2] for r in rows]), pa.int32()))
+            rows = [(key, n, pieces, log_p, q) for key, found in zip(keys, drawn, strict=True) for n, (pieces, log_p, q) in enumerate(found)]
+            pieces, offsets = _with_bytes([r[2] for r in rows], byte_ids)
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in ((0, pa.int64()), (1, pa.int32()), (3, pa.float64()), (4, pa.float64()))]
             names = ["doc_id", "sample", "pieces", "log_prob", "inclusion"]
             if verify:
-                wanted = [text or "" for text, found in zip(texts, drawn, strict=True) for _ in found]
-                columns.append(pa.array([text_of(r[2].tolist(), meaning) == text for r, text in zip(rows, wanted, strict=True)], pa.bool_()))
+                wanted = [f" {text}".encode() if text else b"" for text in texts]
+                wanted = [text for text, found in zip(wanted, drawn, strict=True) for _ in found]
+                columns.append(pa.array([read == text for read, text in zip(_read(pieces, offsets, meaning), wanted, strict=True)], pa.bool_()))
                 names.append("exact")
-            yield pa.RecordBatch.from_arrays([*columns[:2], pieces, *columns[2:]], names)
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pieces, pa.int32()))
+            yield pa.RecordBatch.from_arrays([*columns[:2], lists, *columns[2:]], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, RESULT + ", exact boolean" * verify)
 
 
+def _with_bytes(paths: list[np.ndarray], byte_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all paths, with bytes for characters that the vocabulary lacks, and where each path begins and the last ends."""
+    pieces = np.concatenate(paths)
+    offsets = np.cumsum([0, *map(len, paths)])
+    odd = np.flatnonzero(pieces < 0)
+    if not len(odd):
+        return pieces, offsets
+    written = [chr(-c).encode("utf-8", "surrogatepass") for c in pieces[odd].tolist()]
+    count = np.ones(len(pieces), np.int64)
+    count[odd] = [len(w) for w in written]
+    out = np.repeat(pieces, count)
+    out[out < 0] = byte_ids[np.frombuffer(b"".join(written), np.uint8)]
+    return out, np.concatenate([[0], np.cumsum(count)])[offsets]
+
+
+def _read(pieces: np.ndarray, offsets: np.ndarray, meaning: np.ndarray) -> Iterator[bytes]:
+    """What the pieces of each path decode to."""
+    parts, ends = meaning[pieces].tolist(), offsets.tolist()
+    return (b"".join(parts[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True))
+
+
 def _groups(batches: Iterator[pa.RecordBatch], most_chars: int = 1_000_000) -> Iterator[tuple[list, list]]:
     """Rows in groups of about ``most_chars`` characters, so that working arrays stay small."""
     for batch in batches:

@@ -436,3 +436,13 @@ def test_a_bucket_of_repeats_takes_bounded_memory():
     assert peak < 20 * held, peak / held
     assert set(found["id"]) == set(range(1, 60, 2))
     pd.testing.assert_frame_equal(found, repeats._covered(part, 50, most=70_000))
+
+
+def test_all_pieces_are_found():
+    # Random letters made up for the test.
+    rng = random.Random(3)
+    pieces = sorted({"".join(rng.choices("ab\u2581é😀", k=rng.randint(1, 5))) for _ in range(300)})
+    text = "".join(rng.choices("abc\u2581é😀", k=500))
+    starts, found = segment.Finder(pieces).find(segment._code_points(text), len(text) - np.arange(len(text)))
+    wanted = {(i, k) for k, p in enumerate(pieces) for i in range(len(text)) if text.startswith(p, i)}
+    assert len(starts) == len(wanted) and set(zip(starts.tolist(), found.tolist(), strict=True)) == wanted
