@@ -29,20 +29,29 @@ def _power(base: int, n: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(32))
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(32)
+    return h
 
 
-def _stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def _running(data: np.ndarray) -> np.ndarray:
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(BASE, len(data)), out=total[1:])
+    terms = np.add(data, 1, dtype=np.uint64)
+    terms *= _power(BASE, len(data))
+    np.cumsum(terms, out=total[1:])
+    return total
+
+
+def _stretches(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    total = _running(data)
     return mix((total[end] - total[start]) * _power(_INVERSE, len(data) + 1)[start])
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """One hash for each start of a ``width``-byte window in ``data`` (bytes)."""
-    start = np.arange(max(0, len(data) - width + 1))
-    return _stretches(data, start, start + width)
+    total, n = _running(data), max(0, len(data) - width + 1)
+    return mix((total[width:] - total[:n]) * _power(_INVERSE, n))
 
 
 def word_hashes(texts: list[bytes], between: bytes) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,7 @@ def stretches(ids: np.ndarray, texts: list[bytes], width: int) -> tuple[np.ndarr
 
 
 def _split(frames: Iterator[pd.DataFrame], width: int, buckets: int, familiar: bytes = b"") -> Iterator[pd.DataFrame]:
-    packer = zstandard.ZstdCompressor(level=6, dict_data=_dictionary(familiar))
+    packer = zstandard.ZstdCompressor(level=5, dict_data=_dictionary(familiar))
     for frame in frames:
         encoded = [(t or "").encode("utf-8", "surrogatepass") for t in frame["text"]]
         all_ids = frame["id"].to_numpy(np.int64)

@@ -63,8 +63,9 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int, shallow: int
     from the one before. ``width`` is at least ``shallow``, a multiple of eight.
     """
     data = np.concatenate([data, np.zeros(SYMBOL, np.uint8)])
-    order = np.argsort(_symbols(data, starts), kind="stable")
-    first = _symbols(data, starts[order])
+    first = _symbols(data, starts)
+    order = np.argsort(first)
+    first = first[order]
     new = np.ones(len(order), bool)
     new[1:] = first[1:] != first[:-1]
     for depth in range(SYMBOL, shallow, SYMBOL):
@@ -74,6 +75,11 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, width: int, shallow: int
             return order, new
         own = order[tied]
         key, group = _symbols(data, starts[own] + depth), np.cumsum(new[tied])
+        # Only groups whose next symbols differ need sorting.
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[group[1:][(key[1:] != key[:-1]) & (group[1:] == group[:-1])]] = True
+        mixed = np.flatnonzero(mixed[group])
+        tied, own, key, group = tied[mixed], own[mixed], key[mixed], group[mixed]
         by = np.lexsort((key, group))
         order[tied] = own[by]
         key = key[by]

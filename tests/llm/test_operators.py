@@ -18,7 +18,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from gridcast.llm import chat, decontaminate, extract, html_samples, mixing, neardup, pii, quality, queries, repeats, scoring, segment, suffixes, urlrules
+from gridcast.llm import chat, decontaminate, extract, hashing, html_samples, mixing, neardup, pii, quality, queries, repeats, scoring, segment, suffixes, urlrules
 
 SCHEMA = "doc_id long, text string, source string, frequent string, host string, words string"
 
@@ -438,6 +438,20 @@ def test_a_bucket_of_repeats_takes_bounded_memory():
     pd.testing.assert_frame_equal(found, repeats._covered(part, 50, most=70_000))
 
 
+def test_window_hashes_tell_windows_apart_in_little_memory():
+    # Random letters made up for the test.
+    data = np.random.default_rng(4).integers(97, 99, 200_000).astype(np.uint8)
+    found = hashing.window_hashes(data, 10)
+    windows = [data[i : i + 10].tobytes() for i in range(len(data) - 9)]
+    assert len(found) == len(windows) and len(set(found.tolist())) == len(set(windows)) == len(set(zip(windows, found.tolist(), strict=True)))
+    assert [len(hashing.window_hashes(data[:n], 10)) for n in (0, 8, 9, 10, 11)] == [0, 0, 0, 1, 2]
+    tracemalloc.start()
+    hashing.window_hashes(data, 10)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 * len(data), peak / len(data)
+
+
 def test_all_pieces_are_found():
     # Random letters made up for the test.
     rng = random.Random(3)
