@@ -103,6 +103,14 @@ def test_a_feed_batch_writes_few_files(spark, tmp_path):
     assert len(list(tmp_path.glob("store/latest/batch=0/**/*.parquet"))) <= 8
 
 
+def test_the_latest_feed_values_are_found_without_sorting(spark):
+    rows = [("x", START, 1, 5.0), ("x", START, 3, None), ("x", START, 3, None), ("x", START, 2, 9.0), ("y", START, 2, float("nan")), ("y", START, 1, 4.0), ("z", START, None, 7.0)]
+    table = spark.createDataFrame(rows, "area string, ts timestamp, seq long, value double")
+    latest = ingest.latest_values(table, ["area", "ts"])
+    assert {(r.area, r.seq, r.value) for r in latest.collect()} == {("x", 3, None), ("y", 2, None), ("z", None, 7.0)}
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_large_tables_are_dealt_over_more_tasks(spark):
     rows = spark.range(5000).select((F.col("id") % 700).alias("key"), "id")
     assert ingest.spread(rows, ["key"], per_task=50).rdd.getNumPartitions() == 100
