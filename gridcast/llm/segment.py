@@ -63,7 +63,7 @@ def _code_points(text: str) -> np.ndarray:
 class Finder:
     """Finds all pieces in a text at once, by the hashes of its stretches of one length after the other."""
 
-    SLOTS = 20
+    SLOTS = 16
 
     def __init__(self, pieces: list[str]) -> None:
         self.tables = []
@@ -109,16 +109,20 @@ class Finder:
 
 
 def _put(array: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
-    """``array`` with ``more`` behind its first ``used`` values, and with room to spare if it had to grow."""
+    """``array`` with ``more`` behind its first ``used`` values, and with a quarter more room if it had to grow."""
     end = used + len(more)
     if end > len(array):
-        array = np.concatenate([array[:used], np.empty(2 * end - used, array.dtype)])
+        grown = np.empty(end + end // 4, array.dtype)
+        grown[:used] = array[:used]
+        array = grown
     array[used:end] = more
     return array
 
 
 class Lattices:
-    """Lattices of all chunks met so far, as flat arrays of nodes and edges.
+    """Lattices of chunks, as flat arrays of nodes and edges.
+
+    Most chunks are rare, so they stay for one group of texts only. Those met again in a later group are kept.
 
     ``first`` is a node's first edge; likely edges come first. An edge has its cost (the negative logarithm of its
     probability given all ways to finish the chunk), the probabilities' running sum within the node (2 at its last
@@ -126,7 +130,7 @@ class Lattices:
     written as bytes).
     """
 
-    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 2_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, most_nodes: int = 500_000) -> None:
         self.finder = Finder([text for text, _, _ in vocabulary.pieces])
         self.single = np.zeros(0x110000, bool)
         self.single[[ord(text) for text, _, _ in vocabulary.pieces if len(text) == 1]] = True
@@ -139,16 +143,26 @@ class Lattices:
 
     def clear(self) -> None:
         self.start: dict[str, int] = {}
+        self.met: set[str] = set()
+        self.passing: list[str] = []
         self.nodes = self.edges = 0
+        self.kept = 0, 0
         self.first = np.zeros(0, np.int32)
         self.cost, self.sum = np.zeros(0), np.zeros(0)
         self.end, self.piece = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def add(self, chunks: set[str]) -> None:
-        """Makes sure that all ``chunks`` are there; starts afresh when the arrays have grown too large."""
-        if self.nodes > self.most_nodes:
+        """Makes sure that all ``chunks`` are there until the next call; starts afresh when too much has been kept."""
+        for c in self.passing:
+            del self.start[c]
+        self.nodes, self.edges = self.kept
+        if self.nodes > self.most_nodes or len(self.met) > self.most_nodes // 5:
             self.clear()
         new = [c for c in chunks if c not in self.start]
+        again, self.passing = [c for c in new if c in self.met], [c for c in new if c not in self.met]
+        self.met.difference_update(again)
+        self.met.update(self.passing)
+        new = again + self.passing
         if not new:
             return
         codes = _code_points(BORDER.join(new) + BORDER)
@@ -190,6 +204,8 @@ class Lattices:
         self.end = _put(self.end, edges, np.where(target == close[source], -1, target + base))
         self.piece = _put(self.piece, edges, piece)
         self.nodes, self.edges = base + len(codes), edges + len(cost)
+        stay = sum(map(len, again)) + len(again)
+        self.kept = base + stay, edges + int(np.searchsorted(source, stay))
         self.start.update(zip(new, (borders + 1 - sizes + base).tolist(), strict=True))
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -386,7 +402,7 @@ def _read(pieces: np.ndarray, offsets: np.ndarray, meaning: np.ndarray) -> Itera
     return (b"".join(parts[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True))
 
 
-def _groups(batches: Iterator[pa.RecordBatch], most_chars: int = 1_000_000) -> Iterator[tuple[list, list]]:
+def _groups(batches: Iterator[pa.RecordBatch], most_chars: int = 250_000) -> Iterator[tuple[list, list]]:
     """Rows in groups of about ``most_chars`` characters, so that working arrays stay small."""
     for batch in batches:
         keys, texts, size = [], [], 0

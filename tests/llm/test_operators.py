@@ -393,6 +393,15 @@ def test_sampled_segmentations_follow_their_probabilities():
     assert all(abs(first[k] / 4000 - w / 0.208) < 0.03 for k, w in weights.items())
 
 
+def test_rare_chunks_of_a_text_are_not_kept():
+    lattices = segment.Lattices(segment.Vocabulary([(c, i, -3.0) for i, c in enumerate("▁abcdefghij")], list(range(11, 267)), 267))
+    words = ["".join("abcdefghij"[int(d)] for d in f"{n:05}") for n in range(20_000)]
+    for a in range(0, len(words), 1000):
+        lattices.add({"▁often", *words[a : a + 1000]})
+    assert lattices.nodes < 10_000 and len(lattices.start) == 1001
+    assert segment.sample(lattices, [["▁often", words[-1]]], 1, [3])[0][0][0].size == 11
+
+
 def test_word_scores_match_a_plain_count_and_the_mixer_beats_uniform_bytes(docs, rows, empty):
     def tokens(text: str | None) -> list:
         return [*(text or "").encode().lower().split(), None]
