@@ -62,26 +62,47 @@ def join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.flatnonzero(real)
 
 
-def bit_events(data: np.ndarray, places: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
-    """Per level of the code: which of ``places`` have a bit there, its node, the bit, and its cell in each table."""
-    contexts, h = [], np.zeros(len(places), np.uint32)
+def by_code(code: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Each byte's place in the order of the codes, and each node's first place there, its first place with a 1, and its end."""
+    nodes, bits = code
+    place = np.zeros(256, np.uint8)
+    place[np.lexsort(bits[::-1])] = np.arange(256)
+    inside = nodes >= 0
+    first = np.full(256, 256)
+    np.minimum.at(first, nodes[inside], np.broadcast_to(place, nodes.shape)[inside])
+    zeros = np.bincount(nodes[inside & (bits == 0)], minlength=256)
+    return place, first, first + zeros, first + np.bincount(nodes[inside], minlength=256)
+
+
+def bit_events(data: np.ndarray, places: np.ndarray, order: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All bits of the bytes at ``places``, node after node of the code whose ``by_code`` is ``order``.
+
+    Returns which of ``places`` each bit belongs to, the number of bits of each node, the bits, and their cells in each table.
+    """
+    place, *ranges = order
+    ranks = place[data[places]]
+    sorted_bytes = np.argsort(ranks, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(ranks, minlength=256))])
+    first, middle, last = (ends[r] for r in ranges)
+    size = last - first
+    bit = np.repeat(np.tile(np.array([0, 1], np.uint8), 256), np.stack([middle - first, last - middle], 1).ravel())
+    salt = np.repeat(np.arange(256, dtype=np.uint32) * np.uint32(0x85EBCA6B), size)
+    pieces = [slice(a, b) for a, b in zip(first.tolist(), last.tolist(), strict=True) if a < b]
+
+    def by_node(values: np.ndarray) -> np.ndarray:
+        return np.concatenate([values[p] for p in pieces])
+
+    cells = []
+    begin, end = int(places[0]), int(places[-1]) + 1
+    own = places[sorted_bytes] - begin
+    h = np.zeros(end - begin, np.uint32)
+    tables = dict(TABLES)
     for back in range(1, len(PAD) + 1):
-        h = (h + data[places - back] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        h = (h + data[begin - back : end - back] + np.uint32(1)) * np.uint32(0x9E3779B1)
         h ^= h >> np.uint32(15)
-        if any(back == n for n, _ in TABLES):
-            contexts.append(h)
-    symbols, alive = data[places], np.arange(len(places))
-    for nodes, bits in zip(*code, strict=True):
-        node = nodes[symbols]
-        go = node >= 0
-        if not go.all():
-            alive, symbols, node = alive[go], symbols[go], node[go]
-            contexts = [c[go] for c in contexts]
-        if not len(alive):
-            return
-        salt = node.astype(np.uint32) * np.uint32(0x85EBCA6B)
-        cells = [((c ^ salt) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - b) for c, (_, b) in zip(contexts, TABLES, strict=True)]
-        yield alive, node, bits[symbols], cells
+        if back in tables:
+            cells.append(((by_node(h[own]) ^ salt) * np.uint32(0xC2B2AE35)) >> np.uint32(32 - tables[back]))
+    return by_node(sorted_bytes), size, bit, cells
 
 
 def count_bytes(parts: Iterator[list[bytes]]) -> np.ndarray:
@@ -94,17 +115,13 @@ def count_bytes(parts: Iterator[list[bytes]]) -> np.ndarray:
 
 def count_bits(parts: Iterator[list[bytes]], code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """How often each cell saw a 0 and a 1, one after the other."""
-    seen = np.zeros(2 * SIZE, np.uint32)
+    seen, order = np.zeros(2 * SIZE, np.uint32), by_code(code)
     for texts in parts:
         data, places = join(texts)
-        for part in np.array_split(places, len(places) // 100_000 + 1):
-            for _, _, bit, cells in bit_events(data, part, code):
-                for k, cell in enumerate(cells):
-                    flat = seen[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]]
-                    if len(cell) * 4 > len(flat):
-                        flat += np.bincount(2 * cell + bit, minlength=len(flat)).astype(np.uint32)
-                    else:
-                        np.add.at(flat, 2 * cell + bit, np.uint32(1))
+        for a in range(0, len(places), 20_000):
+            _, _, bit, cells = bit_events(data, places[a : a + 20_000], order)
+            for k, cell in enumerate(cells):
+                np.add.at(seen[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]], 2 * cell + bit, np.uint32(1))
     return seen
 
 
@@ -130,21 +147,25 @@ def learn(parts: Iterator[list[bytes]], code: tuple[np.ndarray, np.ndarray], odd
     each mixed prediction was followed by a 0 and a 1.
     """
     weights = np.full((len(TABLES), 256), 1 / len(TABLES), np.float32)
+    order = by_code(code)
     share, hits = np.zeros(256), np.zeros(256 * (STEPS + 1) * 2)
     tables = [odds[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]] for k in range(len(TABLES))]
     for texts in parts:
         data, places = join(texts)
         for a in range(0, len(places), stretch_size):
-            for _, node, bit, cells in bit_events(data, places[a : a + stretch_size], code):
-                inputs = [table.take(2 * cell + bit, mode="wrap") for table, cell in zip(tables, cells, strict=True)]
-                mixed = sum(x * w.take(node, mode="wrap") for x, w in zip(inputs, weights, strict=True))
-                error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
-                own = np.bincount(node, minlength=256)
-                rate = np.minimum(0.02 * np.sqrt(own), 1) / np.maximum(own, 1)
-                for k, x in enumerate(inputs):
-                    weights[k] += rate * np.bincount(node, error * x, 256)
-                share += own
-                hits += np.bincount((node * np.int32(STEPS + 1) + _step(mixed)) * 2 + bit, minlength=len(hits))
+            # A node's weights serve its own bits only, so all nodes learn at once.
+            _, size, bit, cells = bit_events(data, places[a : a + stretch_size], order)
+            some = np.flatnonzero(size)
+            own = size[some]
+            heads = np.cumsum(own) - own
+            inputs = [table.take(2 * cell + bit, mode="clip") for table, cell in zip(tables, cells, strict=True)]
+            mixed = sum(x * np.repeat(w[some], own) for x, w in zip(inputs, weights, strict=True))
+            error = bit - 1 / (1 + np.exp(-np.clip(mixed, -30, 30)))
+            rate = np.minimum(0.02 * np.sqrt(own), 1) / own
+            for k, x in enumerate(inputs):
+                weights[k, some] += rate * np.add.reduceat(error * x, heads, dtype=np.float64)
+            share += size
+            hits += np.bincount(np.repeat(some * (STEPS + 1) * 2, own) + (2 * _step(mixed) + bit), minlength=len(hits))
     return np.concatenate([share, (weights * share).ravel(), hits])
 
 
@@ -152,7 +173,7 @@ class Mixer:
     """Log-odds of all cells with the mixing weights and corrections of each code node, from the sums of ``learn``."""
 
     def __init__(self, counts: np.ndarray, code: tuple[np.ndarray, np.ndarray], lessons: np.ndarray) -> None:
-        self.code = code
+        self.code, self.order = code, by_code(code)
         self.odds = stretch(counts[:, 0].astype(np.float32), counts[:, 1].astype(np.float32))
         share, weights, hits = np.split(lessons, [256, 256 * (1 + len(TABLES))])
         weights = np.where(share > 0, weights.reshape(-1, 256) / np.maximum(share, 1), 1 / len(TABLES))
@@ -165,17 +186,20 @@ class Mixer:
     def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text with its end."""
         data, places = join(texts)
-        cost = np.zeros(len(places), np.float32)
+        cost = np.zeros(len(places))
         flat, width = self.corrected.ravel(), STEPS + 1
-        for a in range(0, len(places), 50_000):
-            part = cost[a : a + 50_000]
-            for alive, node, bit, cells in bit_events(data, places[a : a + 50_000], self.code):
-                mixed = np.zeros(len(alive), np.float32)
-                for k, cell in enumerate(cells):
-                    mixed += self.odds[OFFSETS[k] : OFFSETS[k + 1]].take(cell, mode="wrap") * self.weights[k].take(node, mode="wrap")
-                final = (mixed + flat[node * np.int32(width) + _step(mixed)]) * np.float32(0.5)
-                # -log P(bit): softplus of the log-odds against it.
-                against = np.where(bit == 1, -final, final)
-                part[alive] += np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+        for a in range(0, len(places), 10_000):
+            part = places[a : a + 10_000]
+            at, size, bit, cells = bit_events(data, part, self.order)
+            mixed = np.zeros(len(at), np.float32)
+            for k, cell in enumerate(cells):
+                known = self.odds[OFFSETS[k] : OFFSETS[k + 1]].take(cell, mode="clip")
+                known *= np.repeat(self.weights[k], size)
+                mixed += known
+            final = (mixed + flat.take(np.repeat(np.arange(256) * width, size) + _step(mixed), mode="clip")) * np.float32(0.5)
+            # -log P(bit): softplus of the log-odds against it.
+            against = final * (1 - 2 * bit.astype(np.float32))
+            loss = np.log(1 + np.exp(-np.abs(against)))
+            cost[a : a + 10_000] = np.bincount(at, np.maximum(against, 0) + loss, len(part))
         sizes = np.array([len(t) + 1 for t in texts])
-        return -np.add.reduceat(cost.astype(np.float64), np.cumsum(sizes) - sizes) / np.log(10)
+        return -np.add.reduceat(cost, np.cumsum(sizes) - sizes) / np.log(10)

@@ -402,6 +402,16 @@ def test_rare_chunks_of_a_text_are_not_kept():
     assert segment.sample(lattices, [["▁often", words[-1]]], 1, [3])[0][0][0].size == 11
 
 
+def test_all_bits_of_a_code_are_listed_once_node_after_node():
+    text = b"a bad cab, a faded cafe"
+    nodes, bits = code = mixing.prefix_code(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
+    data, places = mixing.join([text])
+    at, size, bit, _ = mixing.bit_events(data, places, mixing.by_code(code))
+    found = sorted(zip(at.tolist(), np.repeat(np.arange(256), size).tolist(), bit.tolist(), strict=True))
+    wanted = [(i, n, b) for i, byte in enumerate([*text, 0]) for n, b in zip(nodes[:, byte].tolist(), bits[:, byte].tolist(), strict=True) if n >= 0]
+    assert found == sorted(wanted)
+
+
 def test_word_scores_match_a_plain_count_and_the_mixer_beats_uniform_bytes(docs, rows, empty):
     def tokens(text: str | None) -> list:
         return [*(text or "").encode().lower().split(), None]
