clean_panel_outliers: find next values without rereading all later rows

Symptom: Filling gaps from the next known value took most of the CPU time of clean_panel_outliers.
Evidence: The window's frame ran from each row to the end of its block, and Spark goes through such a frame again for every row; that stage took 74 of about 83 JVM CPU seconds.
Fix: The next present value now comes from a lead that skips nulls, in the same window and sort as the previous value.
Effect: at 1 GB of input CPU 1020 -> 545 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 74 -> 10 s, peak JVM execution memory of a task 256 -> 256 MB; at 6 GB of input CPU 4944 -> 1506 s, shuffle 3.38 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 442 -> 54 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1192 -> 504 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 81 -> 10 s, peak JVM execution memory of a task 256 -> 256 MB.

@@ -151,15 +151,18 @@ def neighbours(
     keys = list(keys)
     own = own_rows(g)
     up = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*keys, "_blk").orderBy(idx).rowsBetween(0, Window.unboundedFollowing)
 
     def pair(c):
         return F.when(F.col(c).isNotNull(), F.struct(F.col(idx).alias("i"), F.col(c).alias("v")))
 
+    def later_pair(c):
+        # A frame up to the partition's end is gone through again for every row; this lead moves on row by row.
+        return F.expr(f"lead(CASE WHEN `{c}` IS NOT NULL THEN struct(`{idx}` AS i, `{c}` AS v) END) IGNORE NULLS")
+
     local = own.select(
         "*",
         *[F.last(pair(c), ignorenulls=True).over(up).alias(f"_lp_{c}") for c in cols],
-        *[F.first(pair(c), ignorenulls=True).over(down).alias(f"_ln_{c}") for c in cols],
+        *[F.coalesce(pair(c), later_pair(c).over(block_window(keys, idx))).alias(f"_ln_{c}") for c in cols],
     )
     summary = own.groupBy(*keys, "_blk").agg(
         *[F.max(pair(c)).alias(f"_bl_{c}") for c in cols], *[F.min(pair(c)).alias(f"_bf_{c}") for c in cols]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import evaluate, profile
+from gridcast.operators import evaluate, grid, profile
 from gridcast.plans import models
 from gridcast.streaming import feeds
 from gridcast.sources import ingest
@@ -115,3 +115,13 @@ def test_large_tables_are_dealt_over_more_tasks(spark):
     rows = spark.range(5000).select((F.col("id") % 700).alias("key"), "id")
     assert ingest.spread(rows, ["key"], per_task=50).rdd.getNumPartitions() == 100
     assert ingest.spread(rows, ["key"], per_task=50).groupBy("key").count().count() == 700
+
+
+def test_next_values_are_found_without_going_through_all_later_rows(spark):
+    blocks = [("a", 0, True, 0, None), ("a", 0, True, 1, 5.0), ("a", 0, True, 2, None), ("a", 1, True, 3, None), ("a", 1, True, 4, None), ("a", 2, True, 5, 7.0), ("a", 2, True, 6, None), (None, 0, True, 1, None), (None, 0, True, 2, 3.0), ("b", 0, True, 0, None)]
+    found = grid.neighbours(spark.createDataFrame(blocks, "series_id string, _blk long, _own boolean, _h long, x double"), ["series_id"], ["x"])
+    nearest = {(r.series_id, r._h): (r._pi_x, r._ni_x, r._nv_x) for r in found.collect()}
+    later = {("a", 0): (None, 1, 5.0), ("a", 1): (1, 1, 5.0), ("a", 2): (1, 5, 7.0), ("a", 3): (1, 5, 7.0), ("a", 4): (1, 5, 7.0), ("a", 5): (5, 5, 7.0), ("a", 6): (5, None, None)}
+    assert nearest == later | {(None, 1): (None, 2, 3.0), (None, 2): (2, 2, 3.0), ("b", 0): (None, None, None)}
+    rows = next(line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Window" in line and "_lp_x" in line)
+    assert "unboundedfollowing" not in rows
