fold_metrics: shuffle fewer sums and no repeated test rows

Symptom: fold_metrics shuffled about 390 MB for an hourly panel of 210,000 rows.
Evidence: Spark's event log showed wide sums for every day and horizon shuffled three times (197 MB), and test rows repeated for each horizon before they met their coefficients (67 MB).
Fix: Sums are kept between the bounds of training windows instead of for every day, and test rows are joined to their fold's coefficients before they are repeated for each horizon.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 997 -> 731 s, shuffle 4.57 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 261 MB; at 6 GB of input CPU 3868 -> 2104 s, shuffle 27.55 -> 12.13 GB, spill 3.63 -> 0.77 GB, read 5.23 -> 5.22 GB, longest task 63 -> 35 s, peak JVM execution memory of a task 1522 -> 923 MB; with hot keys, at 1 GB of input CPU 1013 -> 680 s, shuffle 4.57 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 470 -> 261 MB.

@@ -8,7 +8,7 @@ cut and scored on the origins at or after it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.session import fresh_dir
@@ -161,31 +161,41 @@ def rolling_folds(spark: SparkSession, data_dir: str, window_days: int = 365, st
 
 
 def _backtest(spark: SparkSession, data_dir: str, window_days: int, step_days: int, test_days: int, tz: str) -> tuple[DataFrame, DataFrame]:
-    """Calendar regression refitted per fold: day-bucket Gram totals, one difference per fold."""
+    """Calendar regression refitted per fold: Gram totals between fold bounds, one difference per fold.
+
+    Test rows meet their fold's coefficients before they are repeated for each horizon, so that few rows are shuffled.
+    """
     panel = read_panel(spark, data_dir)
-    long = _calendar_long(spark, data_dir, tz)
     first = panel.groupBy(*KEYS).agg(F.min("ts").alias("_start"))
-    long = long.join(first, KEYS).withColumn(
+    origins = TB.origin_features(spark, data_dir, tz).join(first, KEYS).withColumn(
         "_d", F.floor((F.unix_seconds("ts") - F.unix_seconds("_start")) / 86400).cast("bigint")
     )
-    prefix = L.day_gram_prefix(long, KEYS, TB.CALENDAR_INPUTS, F.col("_d"))
+
+    def bucket(day: Column) -> Column:
+        """Training windows that began plus those that ended by ``day``: all days between two bounds share a bucket."""
+        return (F.floor(day / step_days) + F.floor((day - window_days) / step_days)).cast("bigint")
+
+    long = L.long_by_horizon(origins, KEYS, HORIZONS)
+    prefix = L.day_gram_prefix(long, KEYS, TB.CALENDAR_INPUTS, bucket(F.col("_d")))
     folds = E.rolling_folds(panel, KEYS, window_days=window_days, step_days=step_days, test_days=test_days)
     fw = folds.select(
         *KEYS,
         "fold",
-        (F.col("fold") * step_days).cast("bigint").alias("_ws"),
-        (F.col("fold") * step_days + window_days).cast("bigint").alias("_we"),
+        bucket(F.col("fold") * step_days).alias("_ws"),
+        bucket(F.col("fold") * step_days + window_days).alias("_we"),
         F.explode(F.sequence(F.lit(1), F.lit(FT.HORIZON))).alias("horizon"),
     )
     p1 = len(TB.CALENDAR_INPUTS) + 1
     stats = L.window_stats(prefix, fw, KEYS, p1, "_ws", "_we", ["fold"])
     coefs = gram.solve(stats, [*KEYS, "horizon", "fold"], min_rows=1)
     last = folds.groupBy(*KEYS).agg(F.max("fold").alias("_last"))
-    test = long.filter(L.complete([*TB.CALENDAR_INPUTS, "label"])).join(last, KEYS)
+    labels = F.array(*[f"target_t{h}" for h in HORIZONS]).alias("_labels")
+    test = origins.filter(L.complete(TB.CALENDAR_INPUTS)).select(*KEYS, "ts", "_d", *TB.CALENDAR_INPUTS, labels).join(last, KEYS)
     lo = F.greatest(F.floor((F.col("_d") - window_days - test_days) / step_days) + 1, F.lit(0))
     hi = F.least(F.floor((F.col("_d") - window_days) / step_days), F.col("_last"))
     test = test.filter(lo <= hi).withColumn("fold", F.explode(F.sequence(lo.cast("int"), hi.cast("int"))))
-    pred = test.join(coefs.select(*KEYS, "horizon", "fold", "coef"), [*KEYS, "horizon", "fold"])
+    pred = test.join(coefs.select(*KEYS, "horizon", "fold", "coef"), [*KEYS, "fold"])
+    pred = pred.withColumn("label", F.get("_labels", F.col("horizon") - 1)).filter(L.complete(["label"]))
     out = pred.select(
         *KEYS,
         F.col("ts").alias("origin"),

@@ -120,6 +120,13 @@ def test_folds_of_a_year_match_refits(spark, year):
         assert r.n == n and r.rmse == pytest.approx(rmse, rel=1e-6)
 
 
+def test_folds_keep_totals_between_their_bounds_only(spark, year, monkeypatch):
+    kept, totals = [], PM.L.day_gram_prefix
+    monkeypatch.setattr(PM.L, "day_gram_prefix", lambda *given: kept.append(totals(*given)) or kept[0])
+    PM.mean_importance(spark, year[0])
+    assert 0 < kept[0].where("horizon = 1").count() <= 2 * (DAYS // 7 + 1)
+
+
 def test_window_sweep_of_a_year_matches_refits(spark, year):
     path, rows = year
     first, last = rows["hour"].min(), rows["hour"].max()
